@@ -8,11 +8,15 @@ returns the report; nothing is collected.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.plans import audits, dashboard, lookups, reports
+from transitlake.plans import audits, dashboard, lookups, publish, reports, snapshot
 from transitlake.plans.network import Network
+from transitlake.session import new_run_dir, shared_dir
 from transitlake.sources.feed import Feed
+from transitlake.sources.store import SnapshotStore
 
 
 def _net(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> Network:
@@ -227,3 +231,65 @@ def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def audit_types(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
     return audits.audit_types(Feed(spark, feed_dir, fmt))
+
+
+# -- snapshots and publishing ---------------------------------------------------------
+
+def default_store(spark: SparkSession, feed_dir: str) -> str:
+    """The store a feed is loaded into when none is named: a folder under the
+    shared work folder, stable per feed so reloads replace the snapshot."""
+    digest = hashlib.sha1(feed_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    return f"{shared_dir(spark)}/stores/{digest}"
+
+
+def load_feed_snapshot(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """Full refresh of the stored snapshot; returns the written tables' row counts."""
+    return snapshot.load_feed_snapshot(spark, feed_dir, store_root or default_store(spark, feed_dir),
+                                       fmt)
+
+
+def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slice_id: str,
+                      fmt: str = "parquet") -> DataFrame:
+    """Append one feed slice to the stored snapshot; returns the changed tables' totals."""
+    return snapshot.append_feed_slice(spark, slice_dir, store_root, slice_id, fmt)
+
+
+# A default ad-hoc statement: line rows of one type per operator, type bound as a parameter.
+DEFAULT_ADHOC_SQL = """
+SELECT c.nome_consorcio, count(*) AS linhas
+FROM linha l JOIN consorcio c ON c.id_consorcio = l.fk_id_consorcio
+WHERE l.tipo = :tipo
+GROUP BY c.nome_consorcio
+"""
+DEFAULT_ADHOC_ARGS = {"tipo": "regular"}
+
+
+def adhoc_sql_over_snapshot(spark: SparkSession, feed_dir: str, statement: str = DEFAULT_ADHOC_SQL,
+                            args: dict | None = None, store_root: str | None = None) -> DataFrame:
+    """Run a parameterised SQL statement over the stored snapshot of a feed,
+    loading the feed first when the store holds no snapshot yet."""
+    root = store_root or default_store(spark, feed_dir)
+    if not SnapshotStore(spark, root).manifest():
+        snapshot.load_feed_snapshot(spark, feed_dir, root)
+    return snapshot.run_sql(spark, root, statement, DEFAULT_ADHOC_ARGS if args is None else args)
+
+
+def export_query_records(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the unserved stops as JSON records and return them read back."""
+    out = out_dir or new_run_dir(spark, "exports")
+    return publish.export_query_records(spark, reports.unserved_stops(_net(spark, feed_dir)),
+                                        f"{out}/unserved_stops")
+
+
+def dashboard_snapshot(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the eleven parameterless dashboard reports as JSON records."""
+    return publish.dashboard_snapshot(spark, _net(spark, feed_dir),
+                                      out_dir or new_run_dir(spark, "dashboard"))
+
+
+def validate_feed(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
+                  fmt: str = "parquet") -> DataFrame:
+    """Run the four audits, writing reports and a quarantine of offending rows."""
+    return publish.validate_feed(spark, _net(spark, feed_dir, fmt), Feed(spark, feed_dir, fmt),
+                                 out_dir or new_run_dir(spark, "validation"))
