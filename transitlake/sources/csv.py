@@ -12,7 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BOM = "﻿"
+BOM = "\ufeff"
+# The parser reports an unquoted empty field with this marker, which no real
+# text contains; the reader then turns exactly that marker into null, while a
+# quoted empty field ("") stays the empty string.
+NULL_MARK = "\u0000null\u0000"
 
 
 def csv_options(multiline: bool = False) -> dict[str, str]:
@@ -27,6 +31,8 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "enforceSchema": "false",
+        "nullValue": NULL_MARK,
+        "emptyValue": "",
     }
 
 
