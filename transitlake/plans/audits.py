@@ -111,35 +111,45 @@ def audit_types(feed: Feed) -> DataFrame:
     return _union(frames)
 
 
-def quarantine_rows(net: Network, feed: Feed) -> DataFrame:
+def _as_json(df: DataFrame) -> Column:
+    return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
+
+
+def quarantine_rows(net: Network, feed: Feed, primary_keys: DataFrame | None = None,
+                    agency_names: DataFrame | None = None,
+                    foreign_keys: DataFrame | None = None) -> DataFrame:
     """The offending rows behind each audit as JSON text, tagged with the audit
     and table: rows with a repeated or null key, rows of a repeated agency name,
-    child rows with a dangling reference, raw rows with an ill-typed value."""
+    child rows with a dangling reference, raw rows with an ill-typed value.
+
+    Pass the audits' results (for example as written) to match offenders
+    against them instead of recomputing the audits."""
+    primary_keys = primary_keys if primary_keys is not None else audit_primary_keys(net)
+    agency_names = agency_names if agency_names is not None else audit_unique_agency_names(net)
+    foreign_keys = foreign_keys if foreign_keys is not None else audit_foreign_keys(net)
     frames = []
     for table, keys in PRIMARY_KEYS.items():
         df = net.table(table)
-        bad = primary_key_violations(df, keys).select(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(keys)])
-        cond = reduce(lambda a, b: a & b, [df[k].eqNullSafe(bad[f"_b{i}"]) for i, k in enumerate(keys)])
-        rows = df.join(bad, cond, "left_semi")
-        frames.append(rows.select(F.lit("audit_primary_keys").alias("audit"),
-                                  F.lit(table).alias("table_name"),
-                                  F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
-    names = audit_unique_agency_names(net).select(F.col("nome_consorcio").alias("_name"))
+        bad = primary_keys.where(F.col("table_name") == table).select("key_1", "key_2")
+        cond = df[keys[0]].cast("string").eqNullSafe(bad["key_1"])
+        if len(keys) > 1:
+            cond = cond & df[keys[1]].cast("string").eqNullSafe(bad["key_2"])
+        frames.append(df.join(bad, cond, "left_semi").select(
+            F.lit("audit_primary_keys").alias("audit"), F.lit(table).alias("table_name"), _as_json(df)))
     c = net.consorcio
+    names = agency_names.select(F.col("nome_consorcio").alias("_name"))
     frames.append(c.join(names, c["nome_consorcio"] == names["_name"], "left_semi").select(
         F.lit("audit_unique_agency_names").alias("audit"), F.lit("consorcio").alias("table_name"),
-        F.to_json(F.struct(*c.columns), {"ignoreNullFields": "false"}).alias("row")))
-    for child, child_col, parent, parent_col in FOREIGN_KEYS:
+        _as_json(c)))
+    for child, child_col, _, _ in FOREIGN_KEYS:
         df = net.table(child)
-        missing = missing_references(df, child_col, net.table(parent), parent_col) \
-            .select(F.col(child_col).alias("_missing"))
-        frames.append(df.join(missing, df[child_col] == missing["_missing"], "left_semi").select(
-            F.lit("audit_foreign_keys").alias("audit"), F.lit(child).alias("table_name"),
-            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")))
+        missing = foreign_keys.where(F.col("child") == f"{child}.{child_col}").select("missing_value")
+        frames.append(df.join(missing, df[child_col].cast("string") == missing["missing_value"],
+                              "left_semi").select(
+            F.lit("audit_foreign_keys").alias("audit"), F.lit(child).alias("table_name"), _as_json(df)))
     for table, checks in _type_checks().items():
         raw = feed.raw(table)
         any_bad = reduce(lambda a, b: a | b, [bad for _, bad in checks])
         frames.append(raw.where(any_bad).select(
-            F.lit("audit_types").alias("audit"), F.lit(table).alias("table_name"),
-            F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"}).alias("row")))
+            F.lit("audit_types").alias("audit"), F.lit(table).alias("table_name"), _as_json(raw)))
     return _union(frames)

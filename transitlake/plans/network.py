@@ -28,6 +28,7 @@ from transitlake.functions.times import clock_time
 from transitlake.operators.first_seen import keep_first
 from transitlake.operators.positional import patch_nth_row
 from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
+from transitlake.session import ensure_checkpoint_dir
 from transitlake.sources.feed import POSITION, Feed
 
 
@@ -227,6 +228,14 @@ class Network:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}
 
+    def checkpointed(self) -> "Network":
+        """The same tables materialised once in the session's checkpoint folder
+        (``spark.checkpoint.dir``), for jobs that read each table several times.
+        Lineage is cut there, so a lost executor costs a re-read, not a rebuild."""
+        ensure_checkpoint_dir(self.spark)
+        tables = {name: self.table(name).checkpoint(eager=True) for name in LOAD_ORDER}
+        return Network.from_tables(self.spark, tables)
+
     def trip_rows(self) -> DataFrame:
         if self._trip_rows is not None:
             return self._trip_rows()

@@ -59,25 +59,28 @@ def dashboard_snapshot(spark: SparkSession, net: Network, out_dir: str,
 def validate_feed(spark: SparkSession, net: Network, feed: Feed, out_dir: str) -> DataFrame:
     """Run the four audits on one snapshot without changing it.
 
-    Each audit's rows are written as a report table (``out_dir/reports/<audit>``)
-    and the offending rows behind them to a quarantine table
-    (``out_dir/quarantine``, partitioned by audit) holding each row as JSON
-    text with its table name.  Returns one row per audit with its number of
-    findings."""
+    The network tables are checkpointed once (the audits read each several
+    times), each audit's rows are written as a report table
+    (``out_dir/reports/<audit>``), and the offending rows are matched against
+    the written reports into a quarantine table (``out_dir/quarantine``,
+    partitioned by audit) holding each row as JSON text with its table name.
+    Returns one row per audit with its number of findings."""
     out = out_dir.rstrip("/")
+    net = net.checkpointed()
     results = {
         "audit_primary_keys": audits.audit_primary_keys(net),
         "audit_unique_agency_names": audits.audit_unique_agency_names(net),
         "audit_foreign_keys": audits.audit_foreign_keys(net),
         "audit_types": audits.audit_types(feed),
     }
-    counts = {}
+    written = {}
     for name, df in results.items():
         df.write.mode("errorifexists").parquet(f"{out}/reports/{name}")
-        counts[name] = spark.read.parquet(f"{out}/reports/{name}").count()
-    (audits.quarantine_rows(net, feed)
+        written[name] = spark.read.schema(df.schema).parquet(f"{out}/reports/{name}")
+    (audits.quarantine_rows(net, feed, written["audit_primary_keys"],
+                            written["audit_unique_agency_names"], written["audit_foreign_keys"])
      .write.mode("errorifexists").partitionBy("audit").parquet(f"{out}/quarantine"))
-    return spark.createDataFrame([(n, counts[n]) for n in audits.AUDITS],
+    return spark.createDataFrame([(n, written[n].count()) for n in audits.AUDITS],
                                  "audit string, findings bigint")
 
 
