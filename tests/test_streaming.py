@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from transitlake.plans import reports
@@ -22,8 +23,9 @@ def land(spark, src_table, landing, parts, pieces=4):
          .drop("_row").coalesce(1).write.parquet(os.path.join(landing, f"part-{i:05d}")))
 
 
-def test_stream_stop_visits_equals_batch(spark, scratch):
-    feed = feed_dir("sf0.01")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stream_stop_visits_equals_batch(spark, scratch, scale):
+    feed = feed_dir(scale)
     landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
     land(spark, f"{feed}/stop_times.parquet", landing, [0, 1])
     stop_visits.stream_load_stop_visits(spark, landing, out, ckpt, max_files_per_trigger=1)

@@ -1,71 +1,86 @@
 """Loading stop visits incrementally as stop-time files land.
 
 Stop-time files land in export order and Spark's file source takes them
-oldest first, so micro-batches follow the export.  Each micro-batch keeps the
-first row per (trip, stop) within itself (by file path, then row index in the
-file), drops pairs already stored by earlier batches, and appends the rest to
-the stored pontos_de_parada.  A kept visit is never replaced by a later one.
-
-The already-stored check scans the stored pairs (two columns) and broadcasts
-nothing that grows with the store: the batch's candidates are reduced to
-distinct keys first and the join is planned by adaptive execution.
+oldest first, so micro-batches follow the export.  Rows are grouped by trip
+and handed to a stateful operator (``applyInPandasWithState``) whose state,
+kept in Spark's state store, is the set of stops already kept for that trip.
+Each micro-batch keeps, per trip, the first row of every stop not kept before
+(by file path, then row index in the file) and appends those rows through
+Spark's file sink.  A kept visit is never replaced by a later one.
+
+Checkpointed state and the file sink's commit log make the job exactly-once:
+stopping it at any point and running it again neither loses nor repeats a
+visit.  State grows with the number of (trip, stop) pairs; for large feeds
+run the session with the RocksDB state store provider.  Grouping by trip
+spreads a hub stop's visits over all trips, so no key is hot.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from transitlake.operators.first_seen import keep_first
 from transitlake.schema import NETWORK_SCHEMAS
-from transitlake.sources.feed import POSITION
-from transitlake.streaming.batches import read_batches, write_batch_once
 
 VISITS = NETWORK_SCHEMAS["pontos_de_parada"]
 STOP_TIME_SCHEMA = "trip_id string, stop_id string, stop_sequence int"
-
-
-def _first_visits(batch: DataFrame) -> DataFrame:
-    firsts = keep_first(batch, ["trip_id", "stop_id"], ["stop_sequence"])
-    return firsts.select(F.col("trip_id").alias("fk_id_viagem"),
-                         F.col("stop_id").alias("fk_id_ponto"),
-                         F.col("stop_sequence").cast("int").alias("sequencia"))
-
-
-def new_visits(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> DataFrame:
-    """First visits of a micro-batch that earlier batches did not store."""
-    firsts = _first_visits(batch)
-    stored = read_batches(spark, out_dir, VISITS, before=batch_id).select(
-        F.col("fk_id_viagem").alias("_t"), F.col("fk_id_ponto").alias("_s"))
-    cond = firsts["fk_id_viagem"].eqNullSafe(stored["_t"]) & firsts["fk_id_ponto"].eqNullSafe(stored["_s"])
-    return firsts.join(stored, cond, "left_anti")
-
-
-def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the landing folder of Parquet stop-time files into the stored
-    visits at ``out_dir`` (``availableNow``), then return every stored visit.
-
-    Rerun after more files land or after a stop: the checkpoint resumes at the
-    first unprocessed file and replayed batches are written once."""
+STATE_SCHEMA = "stops array<string>"
+
+
+def keep_new_visits(key: tuple, batches: Iterator[pd.DataFrame],
+                    state: GroupState) -> Iterator[pd.DataFrame]:
+    """One trip's rows in this micro-batch → its visits to stops not kept before."""
+    seen = set(state.get[0]) if state.exists else set()
+    rows = pd.concat(list(batches), ignore_index=True)
+    rows = rows.sort_values(["_file", "_row"], kind="stable")
+    firsts = rows.drop_duplicates(subset=["stop_id"], keep="first")
+    new = firsts[~firsts["stop_id"].isin(seen)]
+    if len(new):
+        seen.update(new["stop_id"].tolist())
+        state.update((sorted(seen, key=lambda s: (s is None, s or "")),))
+    yield pd.DataFrame({
+        "fk_id_viagem": new["trip_id"].astype(object),
+        "fk_id_ponto": new["stop_id"].astype(object),
+        "sequencia": new["stop_sequence"].astype("Int32"),
+    })
+
+
+def first_visit_stream(spark: SparkSession, landing_dir: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """The streaming plan: landed stop times → first visits not kept before."""
     reader = spark.readStream.schema(STOP_TIME_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(landing_dir).select(
         "trip_id", "stop_id", "stop_sequence",
-        F.struct(F.col("_metadata.file_path").alias("file"),
-                 F.col("_metadata.row_index").alias("row")).alias(POSITION))
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"))
+    return rows.groupBy("trip_id").applyInPandasWithState(
+        keep_new_visits, VISITS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(new_visits(spark, batch, out_dir, batch_id), out_dir, batch_id)
+def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
+                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the landing folder of Parquet stop-time files into the stored
+    visits at ``out_dir`` (``availableNow``), then return every stored visit.
 
-    query = (rows.writeStream.foreachBatch(process)
+    Run it again after more files land or after a stop: the checkpoint resumes
+    at the first unprocessed file with the state of every trip so far."""
+    query = (first_visit_stream(spark, landing_dir, max_files_per_trigger).writeStream
+             .format("parquet")
+             .option("path", out_dir)
              .option("checkpointLocation", checkpoint_dir)
-             .trigger(availableNow=True).start())
+             .outputMode("append")
+             .trigger(availableNow=True)
+             .start())
     query.awaitTermination()
     return stored_visits(spark, out_dir)
 
 
 def stored_visits(spark: SparkSession, out_dir: str) -> DataFrame:
-    """pontos_de_parada as stored by the stream so far."""
-    return read_batches(spark, out_dir, VISITS)
+    """pontos_de_parada as committed by the stream so far."""
+    return spark.read.schema(VISITS).parquet(out_dir)
