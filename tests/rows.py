@@ -18,11 +18,3 @@ def row_key(row):
 
 def as_multiset(rows):
     return sorted((tuple(normalise(v) for v in r) for r in rows), key=row_key)
-
-
-def duck_rows(con, sql):
-    return con.execute(sql).fetchall()
-
-
-def duck_columns(con, sql):
-    return [d[0] for d in con.execute(sql).description]

@@ -55,6 +55,10 @@ CASES = [
     (jobs.audit_unique_agency_names, ref.AUDIT_UNIQUE_AGENCY_NAMES),
     (jobs.audit_foreign_keys, ref.AUDIT_FOREIGN_KEYS),
     (jobs.audit_types, ref.AUDIT_TYPES),
+    (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
+    (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
+    (jobs.validate_feed, ref.VALIDATE_FEED),
+    (jobs.adhoc_sql_over_snapshot, ref.ADHOC_REGULAR_LINES_PER_OPERATOR),
 ]
 
 SCALES = ["sf0.01", "odd"]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.plans import audits, dashboard, lookups, reports
 from transitlake.plans.network import Network
 from transitlake.sources.feed import Feed
-from transitlake.sources.records import export_records, read_records
+from transitlake.sources.records import export_records, read_records, write_counted
 
 # The reports a dashboard load asks for, in the order it asks.  Three of them
 # carry their chart shares.
@@ -46,9 +46,7 @@ def dashboard_snapshot(spark: SparkSession, net: Network, out_dir: str,
     at once.  Returns one row per report: its name and row count."""
     def publish(name):
         path = f"{out_dir.rstrip('/')}/{name}"
-        report = DASHBOARD_REPORTS[name](net)
-        export_records(report, path)
-        return name, read_records(spark, path, report.schema).count()
+        return name, export_records(DASHBOARD_REPORTS[name](net), path)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         counts = dict(pool.map(publish, DASHBOARD_REPORTS))
@@ -73,14 +71,14 @@ def validate_feed(spark: SparkSession, net: Network, feed: Feed, out_dir: str) -
         "audit_foreign_keys": audits.audit_foreign_keys(net),
         "audit_types": audits.audit_types(feed),
     }
-    written = {}
+    written, counts = {}, {}
     for name, df in results.items():
-        df.write.mode("errorifexists").parquet(f"{out}/reports/{name}")
+        counts[name] = write_counted(df, f"{out}/reports/{name}")
         written[name] = spark.read.schema(df.schema).parquet(f"{out}/reports/{name}")
     (audits.quarantine_rows(net, feed, written["audit_primary_keys"],
                             written["audit_unique_agency_names"], written["audit_foreign_keys"])
      .write.mode("errorifexists").partitionBy("audit").parquet(f"{out}/quarantine"))
-    return spark.createDataFrame([(n, written[n].count()) for n in audits.AUDITS],
+    return spark.createDataFrame([(n, counts[n]) for n in audits.AUDITS],
                                  "audit string, findings bigint")
 
 

@@ -11,9 +11,6 @@ order.  The calendar's second-row patch relies on ``row_number() OVER ()``
 following file order, which holds for the small calendar file.
 """
 
-# Case- and accent-insensitive text, as the jobs compare user input.
-_FOLD = "lower(strip_accents({0}))"
-
 # The eight network tables as common table expressions.
 NETWORK_CTES = r"""
 consorcio AS (
@@ -315,3 +312,53 @@ AUDIT_TYPES = " UNION ALL ".join(
        CAST(count(*) FILTER (WHERE {c} IS NOT NULL
          AND NOT regexp_matches({c}, '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')) AS BIGINT) AS bad_values
        FROM frequencies""" for c in ("start_time", "end_time")])
+
+
+def _count_of(sql: str) -> str:
+    return f"(SELECT CAST(count(*) AS BIGINT) FROM ({sql}))"
+
+
+# Rows each snapshot table receives in a full load, in load order.
+LOAD_FEED_SNAPSHOT = _with("""
+SELECT 'consorcio' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM consorcio
+UNION ALL SELECT 'escala', CAST(count(*) AS BIGINT) FROM escala
+UNION ALL SELECT 'pontos_de_onibus', CAST(count(*) AS BIGINT) FROM pontos_de_onibus
+UNION ALL SELECT 'tarifa', CAST(count(*) AS BIGINT) FROM tarifa
+UNION ALL SELECT 'linha', CAST(count(*) AS BIGINT) FROM linha
+UNION ALL SELECT 'viagem', CAST(count(*) AS BIGINT) FROM viagem
+UNION ALL SELECT 'pontos_de_parada', CAST(count(*) AS BIGINT) FROM visit_pairs
+UNION ALL SELECT 'tarifa_consorcio', CAST(count(*) AS BIGINT) FROM tarifa_consorcio""")
+
+# After the last slice is appended: stored totals of the six per-slice tables.
+APPENDED_SLICE_TOTALS = "SELECT * FROM (" + LOAD_FEED_SNAPSHOT + \
+    ") WHERE table_name NOT IN ('consorcio', 'escala')"
+
+# Rows of each dashboard report, in the order a dashboard load asks for them.
+DASHBOARD_SNAPSHOT = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, {_count_of(sql)} AS row_count"
+    for name, sql in [
+        ("lines_per_agency", LINES_PER_AGENCY), ("lines_per_price", LINES_PER_PRICE),
+        ("line_status", LINE_STATUS), ("lines_without_weekend", LINES_WITHOUT_WEEKEND),
+        ("stop_status", STOP_STATUS), ("trips_per_agency", TRIPS_PER_AGENCY),
+        ("average_fare", AVERAGE_FARE), ("fares_by_line_type", FARES_BY_LINE_TYPE),
+        ("experimental_lines", EXPERIMENTAL_LINES),
+        ("partial_service_lines", PARTIAL_SERVICE_LINES),
+        ("variant_service_lines", VARIANT_SERVICE_LINES)])
+
+# Findings of each audit.
+VALIDATE_FEED = " UNION ALL ".join(
+    f"SELECT '{name}' AS audit, {_count_of(sql)} AS findings"
+    for name, sql in [
+        ("audit_primary_keys", AUDIT_PRIMARY_KEYS),
+        ("audit_unique_agency_names", AUDIT_UNIQUE_AGENCY_NAMES),
+        ("audit_foreign_keys", AUDIT_FOREIGN_KEYS), ("audit_types", AUDIT_TYPES)])
+
+# The stop columns an exported stops file carries, exactly as stored.
+READ_FEED_CSV = "SELECT stop_id, stop_name, parent_station, platform_code FROM stops"
+
+# The default ad-hoc statement (regular line rows per operator) over the stored tables.
+ADHOC_REGULAR_LINES_PER_OPERATOR = _with("""
+SELECT c.nome_consorcio, count(*) AS linhas
+FROM linha l JOIN consorcio c ON c.id_consorcio = l.fk_id_consorcio
+WHERE l.tipo = 'regular'
+GROUP BY c.nome_consorcio""")

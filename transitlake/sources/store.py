@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
+from transitlake.sources.records import write_counted
 
 MANIFEST_SCHEMA = ("version bigint, table_name string, paths array<string>, row_count bigint, "
                    "slices array<string>, run_id string")
@@ -94,6 +95,4 @@ class StoreRun:
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in NETWORK_SCHEMAS[table].fields])
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        out.write.mode("errorifexists").parquet(path)
-        count = self.store.spark.read.schema(NETWORK_SCHEMAS[table]).parquet(path).count()
-        return path, count
+        return path, write_counted(out, path)
