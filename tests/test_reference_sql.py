@@ -55,6 +55,8 @@ CASES = [
     (jobs.audit_unique_agency_names, ref.AUDIT_UNIQUE_AGENCY_NAMES),
     (jobs.audit_foreign_keys, ref.AUDIT_FOREIGN_KEYS),
     (jobs.audit_types, ref.AUDIT_TYPES),
+    (jobs.stops_per_line, ref.STOPS_PER_LINE),
+    (jobs.busiest_stops, ref.BUSIEST_STOPS),
     (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
     (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
     (jobs.validate_feed, ref.VALIDATE_FEED),

@@ -293,3 +293,15 @@ def validate_feed(spark: SparkSession, feed_dir: str, out_dir: str | None = None
     """Run the four audits, writing reports and a quarantine of offending rows."""
     return publish.validate_feed(spark, _net(spark, feed_dir, fmt), Feed(spark, feed_dir, fmt),
                                  out_dir or new_run_dir(spark, "validation"))
+
+
+# -- further network reports -------------------------------------------------------------
+
+def stops_per_line(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Distinct stops each line number serves in each direction."""
+    return reports.stops_per_line(_net(spark, feed_dir))
+
+
+def busiest_stops(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFrame:
+    """The stops served by the most lines."""
+    return reports.busiest_stops(_net(spark, feed_dir), top)

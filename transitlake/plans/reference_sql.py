@@ -362,3 +362,23 @@ SELECT c.nome_consorcio, count(*) AS linhas
 FROM linha l JOIN consorcio c ON c.id_consorcio = l.fk_id_consorcio
 WHERE l.tipo = 'regular'
 GROUP BY c.nome_consorcio""")
+
+STOPS_PER_LINE = _with("""
+SELECT l.numero_linha, v.sentido, CAST(count(DISTINCT p.fk_id_ponto) AS BIGINT) AS total_pontos
+FROM visit_pairs p
+JOIN (SELECT DISTINCT id_viagem, fk_id_linha, sentido FROM viagem) v ON v.id_viagem = p.fk_id_viagem
+JOIN (SELECT DISTINCT id_linha, numero_linha FROM linha) l ON l.id_linha = v.fk_id_linha
+WHERE p.fk_id_ponto IS NOT NULL
+GROUP BY l.numero_linha, v.sentido
+ORDER BY l.numero_linha NULLS FIRST, v.sentido NULLS FIRST""")
+
+BUSIEST_STOPS = _with("""
+SELECT r.fk_id_ponto AS id_ponto, n.nome_ponto, r.total_linhas FROM (
+  SELECT p.fk_id_ponto, CAST(count(DISTINCT v.fk_id_linha) AS BIGINT) AS total_linhas
+  FROM visit_pairs p JOIN viagem v ON v.id_viagem = p.fk_id_viagem
+  WHERE p.fk_id_ponto IS NOT NULL AND v.fk_id_linha IS NOT NULL
+  GROUP BY p.fk_id_ponto
+  ORDER BY total_linhas DESC, p.fk_id_ponto LIMIT 20) r
+LEFT JOIN (SELECT id_ponto, min(nome_ponto) AS nome_ponto FROM pontos_de_onibus GROUP BY id_ponto) n
+  ON n.id_ponto = r.fk_id_ponto
+ORDER BY r.total_linhas DESC, r.fk_id_ponto""")

@@ -182,3 +182,40 @@ def lines_with_unscheduled_trips(net: Network) -> DataFrame:
     ids = net.trip_rows().where(F.col("fk_id_escala").isNull()).select("fk_id_linha").distinct()
     return net.linha.join(ids, net.linha["id_linha"] == ids["fk_id_linha"], "left_semi") \
         .select("id_linha", "nome_linha").distinct()
+
+
+def stops_per_line(net: Network) -> DataFrame:
+    """Distinct stops served by each line number in each direction.
+
+    Visits are joined to their trips on the trip id (uniform keys), the line
+    number comes from a join on the route id, and the (number, direction,
+    stop) triples are de-duplicated map-side before the count, so a hub stop
+    on every line costs one row per task and line."""
+    visits = net.visit_pairs().where(F.col("fk_id_ponto").isNotNull())
+    trips = net.trip_rows().select("id_viagem", "fk_id_linha", "sentido").distinct()
+    lines = net.linha.select("id_linha", "numero_linha").distinct()
+    served = visits.join(trips, visits["fk_id_viagem"] == trips["id_viagem"]) \
+        .join(lines, F.col("fk_id_linha") == lines["id_linha"]) \
+        .select("numero_linha", "sentido", "fk_id_ponto").distinct()
+    return served.groupBy("numero_linha", "sentido").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total_pontos")) \
+        .orderBy(F.col("numero_linha").asc_nulls_first(), F.col("sentido").asc_nulls_first())
+
+
+def busiest_stops(net: Network, top: int = 20) -> DataFrame:
+    """The ``top`` stops served by the most distinct line ids, with their names.
+
+    A top-k report: distinct (stop, line) pairs are counted per stop, then
+    Spark keeps the k largest per partition before one final merge.  Ties are
+    broken by stop id so the cut is deterministic."""
+    visits = net.visit_pairs().where(F.col("fk_id_ponto").isNotNull())
+    trips = net.trip_rows().select("id_viagem", "fk_id_linha").where(
+        F.col("fk_id_linha").isNotNull()).distinct()
+    served = visits.join(trips, visits["fk_id_viagem"] == trips["id_viagem"]) \
+        .select("fk_id_ponto", "fk_id_linha").distinct()
+    counts = served.groupBy("fk_id_ponto").agg(F.count(F.lit(1)).cast("bigint").alias("total_linhas"))
+    ranked = counts.orderBy(F.col("total_linhas").desc(), F.col("fk_id_ponto")).limit(int(top))
+    names = net.pontos_de_onibus.groupBy("id_ponto").agg(F.min("nome_ponto").alias("nome_ponto"))
+    return ranked.join(names, ranked["fk_id_ponto"] == names["id_ponto"], "left").select(
+        F.col("fk_id_ponto").alias("id_ponto"), "nome_ponto", "total_linhas") \
+        .orderBy(F.col("total_linhas").desc(), F.col("id_ponto"))
