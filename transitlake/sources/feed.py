@@ -10,16 +10,22 @@ Some jobs depend on the order rows appear in the export ("first in the file").
 Spark has no row order, so that order is captured at the scan as a ``_pos``
 column, before any shuffle can lose it:
 
-* Parquet: ``_metadata.row_index`` (the row's index in its file), prefixed by
-  the file path when a table spans several files.
-* CSV: the file path, the split's start offset and
-  ``monotonically_increasing_id()``, which increases along each split.
+* Parquet: one ``bigint``, ``file ordinal << 40 | _metadata.row_index``.  The
+  ordinal is the file's rank among the table's files in path order, taken
+  from the file listing Spark already holds on the driver and attached with a
+  join on the file path (broadcast while the listing is small).  A single
+  ``bigint`` keeps "first by position" a plain hash aggregate.
+* CSV: one ``decimal(38,0)`` built from the file ordinal, the split's start
+  offset and ``monotonically_increasing_id()``, which increases along each
+  split.
 
 ``_pos`` is only ever compared, never shown.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,21 +33,60 @@ from transitlake.schema import RAW_TABLES, RAW_TYPES
 from transitlake.sources.csv import read_csv_table
 
 POSITION = "_pos"
-
-
-def parquet_position(df: DataFrame) -> Column:
-    """File-order key of a Parquet scan."""
-    if len(df.inputFiles()) <= 1:
-        return F.col("_metadata.row_index")
-    return F.struct(F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.row_index").alias("row"))
-
-
-def csv_position() -> Column:
-    """File-order key of a CSV scan (must be taken straight after the scan)."""
-    return F.struct(F.col("_metadata.file_path").alias("file"),
-                    F.col("_metadata.file_block_start").alias("block"),
-                    F.monotonically_increasing_id().alias("row"))
+ROW_BITS = 40
+# Listings up to this many files are broadcast to number the files; larger
+# listings are joined without a hint, so adaptive execution decides.
+BROADCAST_FILES = 200_000
+
+
+def _same_path_form(path: str) -> str:
+    """``file:///x`` and ``file:/x`` name the same file; use the short form."""
+    return re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):///", r"\1:/", path)
+
+
+def _file_ordinals(df: DataFrame, scan: DataFrame) -> DataFrame:
+    """``scan`` (which carries ``_path``) with ``_file_ord``, the rank of its
+    file among ``df``'s files in path order."""
+    files = sorted({_same_path_form(f) for f in df.inputFiles()})
+    if len(files) <= 1:
+        return scan.withColumn("_file_ord", F.lit(0).cast("bigint"))
+    ordinals = df.sparkSession.createDataFrame(list(zip(files, range(len(files)))),
+                                               "_file string, _file_ord bigint")
+    if len(files) <= BROADCAST_FILES:
+        ordinals = F.broadcast(ordinals)
+    joined = scan.join(ordinals, scan["_path"] == ordinals["_file"], "left")
+    return joined.withColumn("_file_ord", F.when(
+        F.col("_file_ord").isNull(),
+        F.raise_error(F.concat(F.lit("unlisted file "), F.col("_path")))).otherwise(F.col("_file_ord")))
+
+
+def _path_column() -> Column:
+    return F.regexp_replace(F.col("_metadata.file_path"),
+                            r"^([A-Za-z][A-Za-z0-9+.-]*):///", "$1:/").alias("_path")
+
+
+def with_position(df: DataFrame, columns: list[str], fmt: str) -> DataFrame:
+    """``columns`` of a file scan plus its file-order key ``_pos``.
+
+    Parquet: ``bigint`` file ordinal << 40 | row index in the file.
+    CSV: ``decimal(38,0)`` ((file ordinal << 40) + split offset) << 33 | row in
+    the split's partition, the low bits of ``monotonically_increasing_id()``,
+    which is taken in the projection right above the scan."""
+    if fmt == "parquet":
+        if len(df.inputFiles()) <= 1:
+            return df.select(*columns, F.col("_metadata.row_index").alias(POSITION))
+        scan = df.select(*columns, _path_column(), F.col("_metadata.row_index").alias("_row"))
+        numbered = _file_ordinals(df, scan)
+        position = F.shiftleft(F.col("_file_ord"), ROW_BITS) + F.col("_row")
+        return numbered.select(*columns, position.alias(POSITION))
+    scan = df.select(*columns, _path_column(),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_mono"))
+    numbered = _file_ordinals(df, scan)
+    split = (F.shiftleft(F.col("_file_ord"), ROW_BITS) + F.col("_block")).cast("decimal(38,0)")
+    row = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)).cast("decimal(38,0)")
+    position = (split * F.lit(1 << 33).cast("decimal(38,0)") + row).cast("decimal(38,0)")
+    return numbered.select(*columns, position.alias(POSITION))
 
 
 class Feed:
@@ -81,8 +126,7 @@ class Feed:
         columns = list(columns or RAW_TABLES[name][1])
         df = self.raw(name)
         if position:
-            pos = parquet_position(df) if self.fmt == "parquet" else csv_position()
-            df = df.select(*columns, pos.alias(POSITION))
+            df = with_position(df, columns, self.fmt)
         else:
             df = df.select(*columns)
         if self.fmt == "csv":
