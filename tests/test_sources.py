@@ -78,3 +78,10 @@ def test_relational_round_trip_in_slices(spark):
     assert as_multiset(back.collect()) == as_multiset(linha.collect())
     q = jdbc.read_relational_table(spark, url, query='SELECT * FROM LINHA WHERE "tipo" IS NOT NULL')
     assert q.count() == linha.where(F.col("tipo").isNotNull()).count()
+
+
+def test_unpack_refuses_a_used_output_folder(spark, scratch):
+    import pytest
+    os.makedirs(os.path.join(scratch, "out", "old"))
+    with pytest.raises(ValueError):
+        archives.unpack_feed_archives(spark, os.path.join(scratch, "*.zip"), os.path.join(scratch, "out"))

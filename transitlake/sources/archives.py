@@ -80,7 +80,14 @@ def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str,
     Returns one row per (archive, member): the archive's file name, the member
     name as stored and its data rows (lines after the header; fields are
     assumed not to contain line breaks).  The unpacking runs when the result
-    is evaluated; evaluate it once (for example by writing it)."""
+    is evaluated; evaluate it once (for example by writing it).  ``out_dir``
+    must be new or empty, so every file under it belongs to this run (a
+    retried task rewrites only its own members)."""
+    from pyarrow import fs
+    out_fs, out_root = _filesystem(out_dir)
+    info = out_fs.get_file_info(out_root)
+    if info.type != fs.FileType.NotFound and out_fs.get_file_info(fs.FileSelector(out_root)):
+        raise ValueError(f"output folder {out_dir} is not empty")
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
              .load(archives).select("path"))
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
