@@ -61,7 +61,8 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
     same tables as one load of all slices together.  Operators and calendars
     are written by the first append only.  A slice id already appended is
     refused: nothing is written and no rows are returned.  Otherwise returns
-    one row per changed table with its stored total after the append.
+    one row per changed table (one that received rows) with its stored total
+    after the append.
     """
     store = SnapshotStore(spark, store_root)
     current = store.manifest()
@@ -71,11 +72,15 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
     tables = [t for t in LOAD_ORDER if t not in SHARED_TABLES or t not in current]
     run, written = write_tables(store, Network.from_feed(spark, slice_dir, fmt), tables)
     entries = {name: (list(row["paths"]), row["row_count"]) for name, row in current.items()}
+    changed = []
     for name, (path, count) in written.items():
         paths, total = entries.get(name, ([], 0))
-        entries[name] = (paths + [path], total + count)
+        if count or name not in entries:
+            entries[name] = (paths + [path], total + count)
+        if count:
+            changed.append(name)
     store.commit(run, entries, slices + [slice_id])
-    return spark.createDataFrame([(n, entries[n][1]) for n in LOAD_ORDER if n in written],
+    return spark.createDataFrame([(n, entries[n][1]) for n in LOAD_ORDER if n in changed],
                                  RESULT_SCHEMA)
 
 
