@@ -1,12 +1,15 @@
 """Loading stop visits incrementally as stop-time files land.
 
 Stop-time files land in export order and Spark's file source takes them
-oldest first, so micro-batches follow the export.  Rows are grouped by trip
-and handed to a stateful operator (``applyInPandasWithState``) whose state,
-kept in Spark's state store, is the set of stops already kept for that trip.
-Each micro-batch keeps, per trip, the first row of every stop not kept before
-(by file path, then row index in the file) and appends those rows through
-Spark's file sink.  A kept visit is never replaced by a later one.
+oldest first, so micro-batches follow the export.  Each partition first keeps
+only its first row per (trip, stop) (a stateless map-side combine, so copies
+of one pair cost one row per chunk in the shuffle).  Rows are then grouped by
+trip and handed to a stateful operator (``applyInPandasWithState``) whose
+state, kept in Spark's state store, is the set of stops already kept for that
+trip.  Each micro-batch keeps, per trip, the first row of every stop not kept
+before (by file modification time, file path, then row index in the file) and
+appends those rows through Spark's file sink.  A kept visit is never replaced
+by a later one.
 
 Checkpointed state and the file sink's commit log make the job exactly-once:
 stopping it at any point and running it again neither loses nor repeats a
@@ -31,13 +34,30 @@ STOP_TIME_SCHEMA = "trip_id string, stop_id string, stop_sequence int"
 STATE_SCHEMA = "stops array<string>"
 
 
+ORDER = ["_mtime", "_file", "_row"]
+
+
+def _first_per_pair(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    return rows.sort_values(ORDER, kind="stable").drop_duplicates(subset=keys, keep="first")
+
+
+def combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Map-side combine: within each Arrow chunk of a partition keep only the
+    first row per (trip, stop), so copies of one pair never travel together
+    through the shuffle."""
+    for rows in batches:
+        yield _first_per_pair(rows, ["trip_id", "stop_id"])
+
+
 def keep_new_visits(key: tuple, batches: Iterator[pd.DataFrame],
                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """One trip's rows in this micro-batch → its visits to stops not kept before."""
+    """One trip's rows in this micro-batch → its visits to stops not kept before.
+
+    Chunks are reduced one at a time, so memory holds at most one row per
+    stop per chunk, whatever the trip's row count."""
     seen = set(state.get[0]) if state.exists else set()
-    rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["_file", "_row"], kind="stable")
-    firsts = rows.drop_duplicates(subset=["stop_id"], keep="first")
+    reduced = [_first_per_pair(chunk, ["stop_id"]) for chunk in batches]
+    firsts = _first_per_pair(pd.concat(reduced, ignore_index=True), ["stop_id"])
     new = firsts[~firsts["stop_id"].isin(seen)]
     if len(new):
         seen.update(new["stop_id"].tolist())
@@ -51,15 +71,20 @@ def keep_new_visits(key: tuple, batches: Iterator[pd.DataFrame],
 
 def first_visit_stream(spark: SparkSession, landing_dir: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming plan: landed stop times → first visits not kept before."""
+    """The streaming plan: landed stop times → first visits not kept before.
+
+    Files are ordered as the file source takes them (modification time, then
+    path) and rows by their index in the file."""
     reader = spark.readStream.schema(STOP_TIME_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(landing_dir).select(
         "trip_id", "stop_id", "stop_sequence",
+        F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
-    return rows.groupBy("trip_id").applyInPandasWithState(
+    combined = rows.mapInPandas(combine_in_partition, rows.schema)
+    return combined.groupBy("trip_id").applyInPandasWithState(
         keep_new_visits, VISITS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

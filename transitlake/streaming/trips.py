@@ -26,11 +26,20 @@ WINDOW_SCHEMA = "trip_id string, start_time string, end_time string"
 
 
 def windowed_trips(trips: DataFrame, windows: DataFrame) -> DataFrame:
-    """viagem rows of trips that have windows: one per (trips row, window)."""
+    """viagem rows of trips that have windows: one per (trips row, window).
+
+    Streaming joins get no adaptive skew splitting, so repeated trips rows
+    (exact copies) are first collapsed into one row with a copy count; the
+    copies are restored after the join by a generator, and the output is
+    spread round-robin before it is written."""
     t = trip_columns(trips)
+    distinct_trips = t.groupBy(*t.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = window_clock(windows)
-    joined = w.join(t, w["_window_trip"] == t["id_viagem"], "inner")
-    return joined.select(*VIAGEM.fieldNames())
+    joined = w.join(distinct_trips, w["_window_trip"] == distinct_trips["id_viagem"], "inner")
+    restored = joined.select(*VIAGEM.fieldNames(),
+                             F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))).alias("_copy"))
+    return restored.select(*VIAGEM.fieldNames()).repartition(
+        max(1, joined.sparkSession.sparkContext.defaultParallelism))
 
 
 def start_trip_stream(spark: SparkSession, trips: DataFrame, landing_dir: str, out_dir: str,
