@@ -155,3 +155,9 @@ def test_audits(net):
         ("linha", "R3", None, 2), ("viagem", "V1", None, 2)]
     assert rows(audits.audit_unique_agency_names(net)) == []
     assert rows(audits.audit_foreign_keys(net)) == []
+
+
+def test_weekend_calendars_by_id(spark, net):
+    alt = Network.from_feed(spark, net.feed.path, fmt="csv", weekend_ids=["D"])
+    assert rows(alt.escala) == [("U", 1, 0), ("S", 0, 0), ("D", 0, 1)]
+    assert sorted(rows(reports.weekend_lines(alt))) == [("SP20", "Praia")]

@@ -117,12 +117,17 @@ def unserved_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
     return reports.unserved_stops(_net(spark, feed_dir))
 
 
-def weekend_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.weekend_lines(_net(spark, feed_dir))
+def weekend_lines(spark: SparkSession, feed_dir: str,
+                  weekend_ids: list[str] | None = None) -> DataFrame:
+    """Lines with a weekend trip; ``weekend_ids`` names the weekend calendars
+    for feeds whose calendar rows are not in the usual order."""
+    return reports.weekend_lines(Network.from_feed(spark, feed_dir, weekend_ids=weekend_ids))
 
 
-def lines_without_weekend(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return reports.lines_without_weekend(_net(spark, feed_dir))
+def lines_without_weekend(spark: SparkSession, feed_dir: str,
+                          weekend_ids: list[str] | None = None) -> DataFrame:
+    """Line rows without a weekend trip; ``weekend_ids`` as for weekend_lines."""
+    return reports.lines_without_weekend(Network.from_feed(spark, feed_dir, weekend_ids=weekend_ids))
 
 
 def lines_with_unscheduled_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
