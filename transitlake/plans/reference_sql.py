@@ -329,10 +329,6 @@ UNION ALL SELECT 'viagem', CAST(count(*) AS BIGINT) FROM viagem
 UNION ALL SELECT 'pontos_de_parada', CAST(count(*) AS BIGINT) FROM visit_pairs
 UNION ALL SELECT 'tarifa_consorcio', CAST(count(*) AS BIGINT) FROM tarifa_consorcio""")
 
-# After the last slice is appended: stored totals of the six per-slice tables.
-APPENDED_SLICE_TOTALS = "SELECT * FROM (" + LOAD_FEED_SNAPSHOT + \
-    ") WHERE table_name NOT IN ('consorcio', 'escala')"
-
 # Rows of each dashboard report, in the order a dashboard load asks for them.
 DASHBOARD_SNAPSHOT = " UNION ALL ".join(
     f"SELECT '{name}' AS report, {_count_of(sql)} AS row_count"
@@ -353,9 +349,6 @@ VALIDATE_FEED = " UNION ALL ".join(
         ("audit_unique_agency_names", AUDIT_UNIQUE_AGENCY_NAMES),
         ("audit_foreign_keys", AUDIT_FOREIGN_KEYS), ("audit_types", AUDIT_TYPES)])
 
-# The stop columns an exported stops file carries, exactly as stored.
-READ_FEED_CSV = "SELECT stop_id, stop_name, parent_station, platform_code FROM stops"
-
 # The default ad-hoc statement (regular line rows per operator) over the stored tables.
 ADHOC_REGULAR_LINES_PER_OPERATOR = _with("""
 SELECT c.nome_consorcio, count(*) AS linhas
