@@ -310,3 +310,8 @@ def stops_per_line(spark: SparkSession, feed_dir: str) -> DataFrame:
 def busiest_stops(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFrame:
     """The stops served by the most lines."""
     return reports.busiest_stops(_net(spark, feed_dir), top)
+
+
+def lines_per_operator_and_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Line rows per operator name and line type label."""
+    return reports.lines_per_operator_and_type(_net(spark, feed_dir))

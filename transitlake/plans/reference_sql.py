@@ -375,3 +375,9 @@ SELECT r.fk_id_ponto AS id_ponto, n.nome_ponto, r.total_linhas FROM (
 LEFT JOIN (SELECT id_ponto, min(nome_ponto) AS nome_ponto FROM pontos_de_onibus GROUP BY id_ponto) n
   ON n.id_ponto = r.fk_id_ponto
 ORDER BY r.total_linhas DESC, r.fk_id_ponto""")
+
+LINES_PER_OPERATOR_AND_TYPE = _with(f"""
+SELECT c.nome_consorcio, {_TYPE_LABEL} AS tipo_formatado, CAST(count(*) AS BIGINT) AS total_linhas
+FROM linha l JOIN consorcio c ON c.id_consorcio = l.fk_id_consorcio
+GROUP BY c.nome_consorcio, tipo_formatado
+ORDER BY total_linhas DESC, c.nome_consorcio, tipo_formatado""")

@@ -219,3 +219,14 @@ def busiest_stops(net: Network, top: int = 20) -> DataFrame:
     return ranked.join(names, ranked["fk_id_ponto"] == names["id_ponto"], "left").select(
         F.col("fk_id_ponto").alias("id_ponto"), "nome_ponto", "total_linhas") \
         .orderBy(F.col("total_linhas").desc(), F.col("id_ponto"))
+
+
+def lines_per_operator_and_type(net: Network) -> DataFrame:
+    """Line rows per operator name and line type label (the dashboard's type
+    labels), largest first.  Lines are counted per (operator id, type) before
+    the operator join."""
+    per_id = net.linha.groupBy("fk_id_consorcio", "tipo").agg(F.count(F.lit(1)).alias("n"))
+    joined = net.consorcio.join(per_id, net.consorcio["id_consorcio"] == per_id["fk_id_consorcio"])
+    return (joined.groupBy("nome_consorcio", line_type_label("tipo").alias("tipo_formatado"))
+            .agg(F.sum("n").cast("bigint").alias("total_linhas"))
+            .orderBy(F.col("total_linhas").desc(), F.col("nome_consorcio"), F.col("tipo_formatado")))
