@@ -13,7 +13,8 @@ column, before any shuffle can lose it:
 * Parquet: one ``bigint``, ``file ordinal << 40 | _metadata.row_index``.  The
   ordinal is the file's rank among the table's files in path order, taken
   from the file listing Spark already holds on the driver and attached with a
-  join on the file path (broadcast while the listing is small).  A single
+  join on the file path (broadcast while the measured listing stays under
+  512 MB).  A single
   ``bigint`` keeps "first by position" a plain hash aggregate.
 * CSV: one ``decimal(38,0)`` built from the file ordinal, the split's start
   offset and ``monotonically_increasing_id()``, which increases along each
@@ -34,9 +35,11 @@ from transitlake.sources.csv import read_csv_table
 
 POSITION = "_pos"
 ROW_BITS = 40
-# Listings up to this many files are broadcast to number the files; larger
-# listings are joined without a hint, so adaptive execution decides.
-BROADCAST_FILES = 200_000
+# The file listing (path and ordinal per file) is broadcast to number the
+# files while its measured size stays under this bound -- about five million
+# files; a larger listing is joined without a hint.  Joining without a
+# broadcast would shuffle the whole scan by file, so the bound is generous.
+BROADCAST_LISTING_BYTES = 512 << 20
 
 
 def _same_path_form(path: str) -> str:
@@ -52,7 +55,8 @@ def _file_ordinals(df: DataFrame, scan: DataFrame) -> DataFrame:
         return scan.withColumn("_file_ord", F.lit(0).cast("bigint"))
     ordinals = df.sparkSession.createDataFrame(list(zip(files, range(len(files)))),
                                                "_file string, _file_ord bigint")
-    if len(files) <= BROADCAST_FILES:
+    listing_bytes = sum(len(f.encode("utf-8")) + 16 for f in files)
+    if listing_bytes <= BROADCAST_LISTING_BYTES:
         ordinals = F.broadcast(ordinals)
     joined = scan.join(ordinals, scan["_path"] == ordinals["_file"], "left")
     return joined.withColumn("_file_ord", F.when(
