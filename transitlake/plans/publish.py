@@ -71,10 +71,13 @@ def validate_feed(spark: SparkSession, net: Network, feed: Feed, out_dir: str) -
         "audit_foreign_keys": audits.audit_foreign_keys(net),
         "audit_types": audits.audit_types(feed),
     }
-    written, counts = {}, {}
-    for name, df in results.items():
-        counts[name] = write_counted(df, f"{out}/reports/{name}")
-        written[name] = spark.read.schema(df.schema).parquet(f"{out}/reports/{name}")
+    def write_report(name):
+        return name, write_counted(results[name], f"{out}/reports/{name}")
+
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        counts = dict(pool.map(write_report, results))
+    written = {name: spark.read.schema(df.schema).parquet(f"{out}/reports/{name}")
+               for name, df in results.items()}
     (audits.quarantine_rows(net, feed, written["audit_primary_keys"],
                             written["audit_unique_agency_names"], written["audit_foreign_keys"])
      .write.mode("errorifexists").partitionBy("audit").parquet(f"{out}/quarantine"))

@@ -56,11 +56,10 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{shared_dir(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``SparkContext.setCheckpointDir`` at the configured folder."""
+def checkpoint_table_dir(spark: SparkSession) -> str:
+    """A fresh folder under ``spark.checkpoint.dir`` for tables written to cut lineage."""
     checkpoint = spark.conf.get(CHECKPOINT_CONF, None) or \
         spark.sparkContext.getConf().get(CHECKPOINT_CONF, None)
     if not checkpoint:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-    spark.sparkContext.setCheckpointDir(checkpoint)
-    return checkpoint
+    return f"{checkpoint.rstrip('/')}/transitlake-tables/{uuid.uuid4().hex}"
