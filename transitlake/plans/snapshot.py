@@ -59,7 +59,7 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
     A slice's rows refer only to its own rows, the shared operator and calendar
     tables and the hub stop, so building it alone and appending gives the
     same tables as one load of all slices together.  Operators and calendars
-    are written by the first append only.  A slice id already appended is
+    are shared: they are written once, by the first slice that carries them.  A slice id already appended is
     refused: nothing is written and no rows are returned.  Otherwise returns
     one row per changed table (one that received rows) with its stored total
     after the append.
@@ -69,13 +69,17 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
     slices = list(next(iter(current.values()))["slices"]) if current else []
     if slice_id in slices:
         return spark.createDataFrame([], RESULT_SCHEMA)
-    tables = [t for t in LOAD_ORDER if t not in SHARED_TABLES or t not in current]
+    shared_missing = [t for t in SHARED_TABLES if t not in current or not current[t]["row_count"]]
+    tables = [t for t in LOAD_ORDER if t not in SHARED_TABLES or t in shared_missing]
     run, written = write_tables(store, Network.from_feed(spark, slice_dir, fmt), tables)
     entries = {name: (list(row["paths"]), row["row_count"]) for name, row in current.items()}
     changed = []
     for name, (path, count) in written.items():
         paths, total = entries.get(name, ([], 0))
-        if count or name not in entries:
+        if name in SHARED_TABLES:
+            if count or name not in entries:
+                entries[name] = ([path], count)
+        elif count or name not in entries:
             entries[name] = (paths + [path], total + count)
         if count:
             changed.append(name)
