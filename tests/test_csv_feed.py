@@ -12,11 +12,8 @@ from conftest import feed_dir
 from rows import as_multiset
 
 
-@pytest.fixture(scope="module")
-def text_feed(spark, tmp_path_factory):
-    """Every raw table written as one headed text file, in export order."""
-    out = str(tmp_path_factory.mktemp("text-feed"))
-    src = feed_dir("sf0.01")
+def write_text_feed(spark, src, out):
+    """Every raw table of ``src`` written as one headed text file, in export order."""
     for name, (file_name, _) in RAW_TABLES.items():
         df = spark.read.parquet(f"{src}/{name}.parquet")
         df = df.select([F.col(c).cast("string") for c in df.columns])
@@ -26,10 +23,22 @@ def text_feed(spark, tmp_path_factory):
     return out
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scaled_text_feed(spark, tmp_path_factory, request):
+    out = str(tmp_path_factory.mktemp(f"text-feed-{request.param}"))
+    return request.param, write_text_feed(spark, feed_dir(request.param), out)
+
+
+@pytest.fixture(scope="module")
+def text_feed(spark, tmp_path_factory):
+    return write_text_feed(spark, feed_dir("sf0.01"), str(tmp_path_factory.mktemp("text-feed")))
+
+
 @pytest.mark.parametrize("table", LOAD_ORDER)
-def test_text_feed_builds_the_same_tables(spark, text_feed, table):
-    from_text = Network.from_feed(spark, text_feed, fmt="csv").table(table)
-    from_parquet = Network.from_feed(spark, feed_dir("sf0.01")).table(table)
+def test_text_feed_builds_the_same_tables(spark, scaled_text_feed, table):
+    scale, folder = scaled_text_feed
+    from_text = Network.from_feed(spark, folder, fmt="csv").table(table)
+    from_parquet = Network.from_feed(spark, feed_dir(scale)).table(table)
     assert from_text.columns == from_parquet.columns
     assert as_multiset(from_text.collect()) == as_multiset(from_parquet.collect())
 
