@@ -64,12 +64,12 @@ def trips_per_agency(net: Network) -> DataFrame:
 
     Every repeat multiplies: a line row repeated by fare rules or types and a
     trip repeated by its windows each count.  Trips are counted per line id
-    before the join, lines per (line id, operator id).
+    before the join, so each line row meets one row per line id.
     """
     trips = net.viagem.groupBy("fk_id_linha").agg(F.count(F.lit(1)).alias("trips"))
-    lines = net.linha.groupBy("id_linha", "fk_id_consorcio").agg(F.count(F.lit(1)).alias("rows"))
+    lines = net.linha.select("id_linha", "fk_id_consorcio")
     per_line = lines.join(trips, lines["id_linha"] == trips["fk_id_linha"]).select(
-        "fk_id_consorcio", (F.col("rows") * F.col("trips")).alias("n"))
+        "fk_id_consorcio", F.col("trips").alias("n"))
     per_id = per_line.groupBy("fk_id_consorcio").agg(F.sum("n").alias("n"))
     joined = net.consorcio.join(per_id, net.consorcio["id_consorcio"] == per_id["fk_id_consorcio"])
     return (joined.groupBy("nome_consorcio")
