@@ -154,3 +154,17 @@ def test_price_label(spark, rows_in, expected):
     from transitlake.functions.money import brl_label, parse_price
     df = spark.createDataFrame([(r,) for r in rows_in], "p string")
     assert df.select(brl_label(parse_price("p"))).first()[0] == expected
+
+
+def test_reports_over_a_stored_snapshot_match_the_feed(spark, scratch):
+    from transitlake.plans import lookups
+    feed = feed_dir("odd")
+    store = os.path.join(scratch, "store")
+    snapshot.load_feed_snapshot(spark, feed, store)
+    stored = snapshot.stored_network(spark, store)
+    raw = Network.from_feed(spark, feed)
+    for job in [reports.line_status, reports.stop_status, reports.unserved_stops, reports.weekend_lines,
+                reports.lines_without_weekend, reports.lines_with_unscheduled_trips,
+                reports.trips_per_agency, reports.busiest_stops, lookups.lines_at_stop,
+                lookups.itinerary, lookups.destinations]:
+        assert as_multiset(job(stored).collect()) == as_multiset(job(raw).collect()), job.__name__
