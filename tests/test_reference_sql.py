@@ -58,6 +58,7 @@ CASES = [
     (jobs.stops_per_line, ref.STOPS_PER_LINE),
     (jobs.busiest_stops, ref.BUSIEST_STOPS),
     (jobs.lines_per_operator_and_type, ref.LINES_PER_OPERATOR_AND_TYPE),
+    (jobs.service_span_per_line, ref.SERVICE_SPAN_PER_LINE),
     (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
     (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
     (jobs.validate_feed, ref.VALIDATE_FEED),

@@ -35,6 +35,14 @@ def service_seconds(col: Column | str) -> Column:
     return F.when(is_service_time(c), total)
 
 
+def service_clock(seconds: Column | str) -> Column:
+    """Seconds after the service day's midnight as ``H:MM:SS`` (hours not wrapped)."""
+    s = _col(seconds)
+    return F.when(s.isNotNull(), F.format_string(
+        "%d:%02d:%02d", F.floor(s / 3600).cast("bigint"),
+        F.floor(F.pmod(s, F.lit(3600)) / 60).cast("int"), F.pmod(s, F.lit(60)).cast("int")))
+
+
 def clock_time(col: Column | str) -> Column:
     """``HH:MM`` with hours modulo 24; ``00:00`` for null or malformed text."""
     c = _col(col)

@@ -315,3 +315,8 @@ def busiest_stops(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFram
 def lines_per_operator_and_type(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Line rows per operator name and line type label."""
     return reports.lines_per_operator_and_type(_net(spark, feed_dir))
+
+
+def service_span_per_line(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Earliest start and latest end of each line's service windows per calendar."""
+    return reports.service_span_per_line(Feed(spark, feed_dir, fmt))

@@ -381,3 +381,27 @@ SELECT c.nome_consorcio, {_TYPE_LABEL} AS tipo_formatado, CAST(count(*) AS BIGIN
 FROM linha l JOIN consorcio c ON c.id_consorcio = l.fk_id_consorcio
 GROUP BY c.nome_consorcio, tipo_formatado
 ORDER BY total_linhas DESC, c.nome_consorcio, tipo_formatado""")
+
+SERVICE_SPAN_PER_LINE = r"""
+WITH w AS (
+  SELECT trip_id,
+         CASE WHEN regexp_matches(start_time, '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+              THEN CAST(split_part(start_time, ':', 1) AS BIGINT) * 3600
+                   + CAST(split_part(start_time, ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(start_time, ':', 3) AS BIGINT) END AS s,
+         CASE WHEN regexp_matches(end_time, '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+              THEN CAST(split_part(end_time, ':', 1) AS BIGINT) * 3600
+                   + CAST(split_part(end_time, ':', 2) AS BIGINT) * 60
+                   + CAST(split_part(end_time, ':', 3) AS BIGINT) END AS e
+  FROM frequencies),
+t AS (SELECT DISTINCT trip_id, route_id, service_id FROM trips),
+span AS (
+  SELECT t.route_id AS fk_id_linha, t.service_id AS fk_id_escala, min(w.s) AS f, max(w.e) AS l,
+         CAST(count(*) AS BIGINT) AS janelas
+  FROM w JOIN t ON t.trip_id = w.trip_id
+  GROUP BY t.route_id, t.service_id)
+SELECT fk_id_linha, fk_id_escala,
+       CASE WHEN f IS NOT NULL THEN printf('%d:%02d:%02d', f // 3600, (f % 3600) // 60, f % 60) END AS primeira_saida,
+       CASE WHEN l IS NOT NULL THEN printf('%d:%02d:%02d', l // 3600, (l % 3600) // 60, l % 60) END AS ultimo_fim,
+       janelas
+FROM span ORDER BY fk_id_linha NULLS FIRST, fk_id_escala NULLS FIRST"""

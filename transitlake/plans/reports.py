@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.labels import line_type_label
+from transitlake.functions.times import service_clock, service_seconds
 from transitlake.operators.activity import activity_counts
-from transitlake.plans.network import Network
+from transitlake.plans.network import Network, trip_columns
+from transitlake.sources.feed import Feed
 
 ACTIVE_LINE, INACTIVE_LINE = "Ativa", "Inativa"
 ACTIVE_STOP, INACTIVE_STOP = "Ativos", "Desativados"
@@ -230,3 +232,25 @@ def lines_per_operator_and_type(net: Network) -> DataFrame:
     return (joined.groupBy("nome_consorcio", line_type_label("tipo").alias("tipo_formatado"))
             .agg(F.sum("n").cast("bigint").alias("total_linhas"))
             .orderBy(F.col("total_linhas").desc(), F.col("nome_consorcio"), F.col("tipo_formatado")))
+
+
+def service_span_per_line(feed: Feed) -> DataFrame:
+    """Earliest window start and latest window end of each line and calendar,
+    on the service clock (``H:MM:SS``, hours past 24 kept, unlike the wrapped
+    clock text of viagem), with the number of windows.
+
+    Needs the raw service windows, so it reads the feed.  Repeated trips rows
+    are reduced to distinct (trip, line, calendar) first so copies do not
+    multiply windows; malformed times are left out of the span."""
+    trips = trip_columns(feed.table("trips")).select("id_viagem", "fk_id_linha", "fk_id_escala").distinct()
+    windows = feed.table("frequencies").select(
+        F.col("trip_id").alias("_trip"),
+        service_seconds("start_time").alias("_start"), service_seconds("end_time").alias("_end"))
+    joined = windows.join(trips, windows["_trip"] == trips["id_viagem"])
+    span = joined.groupBy("fk_id_linha", "fk_id_escala").agg(
+        F.min("_start").alias("_first"), F.max("_end").alias("_last"),
+        F.count(F.lit(1)).cast("bigint").alias("janelas"))
+    return span.select("fk_id_linha", "fk_id_escala",
+                       service_clock("_first").alias("primeira_saida"),
+                       service_clock("_last").alias("ultimo_fim"), "janelas") \
+        .orderBy(F.col("fk_id_linha").asc_nulls_first(), F.col("fk_id_escala").asc_nulls_first())
