@@ -102,3 +102,11 @@ def test_folded_comparisons(spark):
     assert df.where(equals_folded("s", "   ")).count() == 0
     assert [r[0] for r in df.where(startswith_folded("s", "PRAÇA U")).collect()] == [
         "Praça Um", "PRACA UM", "praca um "]
+
+
+def test_service_clock_keeps_hours_past_midnight(spark):
+    from transitlake.functions.times import service_clock
+    values = [0, 59, 3600, 25 * 3600 + 15 * 60 + 7, 29 * 3600 + 59 * 60 + 59, None]
+    df = spark.createDataFrame([(v,) for v in values], "s bigint")
+    expected = [None if v is None else f"{v // 3600}:{v % 3600 // 60:02d}:{v % 60:02d}" for v in values]
+    assert [r[0] for r in df.select(service_clock("s")).collect()] == expected
