@@ -300,9 +300,10 @@ AUDIT_TYPES = " UNION ALL ".join(
         ("agency", "agency_name"), ("agency", "agency_url"), ("calendar", "service_id"),
         ("routes", "route_id"), ("routes", "route_short_name"), ("routes", "route_long_name"),
         ("routes", "route_desc"), ("routes", "route_type"), ("fare_attributes", "fare_id"),
-        ("fare_rules", "fare_id"), ("trips", "trip_id"), ("trips", "trip_headsign"),
+        ("fare_rules", "fare_id"), ("fare_rules", "route_id"), ("trips", "trip_id"),
+        ("trips", "trip_headsign"), ("trips", "route_id"), ("trips", "service_id"),
         ("stops", "stop_id"), ("stops", "stop_name"), ("stops", "parent_station"),
-        ("stops", "platform_code")]]
+        ("stops", "platform_code"), ("stop_times", "stop_id")]]
     + [r"""SELECT 'fare_attributes' AS table_name, 'price' AS column_name,
        CAST(count(*) FILTER (WHERE price IS NOT NULL AND NOT coalesce(
          regexp_matches(regexp_replace(price, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]{0,2})?$')

@@ -83,7 +83,9 @@ FOREIGN_KEYS = [
 # Declared maximum text length of the stored character columns.
 MAX_TEXT_LENGTH = 255
 
-# Raw text columns that feed a 255-character column, per raw table.
+# Raw text columns that feed a 255-character column, per raw table.  Route,
+# calendar and stop ids are checked wherever they occur; fare ids only in the
+# fare tables (routes carry a stale copy) and trip ids only in trips.
 LENGTH_CHECKED = [
     ("agency", "agency_name"),
     ("agency", "agency_url"),
@@ -95,12 +97,16 @@ LENGTH_CHECKED = [
     ("routes", "route_type"),
     ("fare_attributes", "fare_id"),
     ("fare_rules", "fare_id"),
+    ("fare_rules", "route_id"),
     ("trips", "trip_id"),
     ("trips", "trip_headsign"),
+    ("trips", "route_id"),
+    ("trips", "service_id"),
     ("stops", "stop_id"),
     ("stops", "stop_name"),
     ("stops", "parent_station"),
     ("stops", "platform_code"),
+    ("stop_times", "stop_id"),
 ]
 # Raw columns that feed a DECIMAL(10,2) column.
 DECIMAL_CHECKED = [("fare_attributes", "price")]
