@@ -161,3 +161,12 @@ def test_weekend_calendars_by_id(spark, net):
     alt = Network.from_feed(spark, net.feed.path, fmt="csv", weekend_ids=["D"])
     assert rows(alt.escala) == [("U", 1, 0), ("S", 0, 0), ("D", 0, 1)]
     assert sorted(rows(reports.weekend_lines(alt))) == [("SP20", "Praia")]
+
+
+def test_refused_lookups(net):
+    with pytest.raises(ValueError):
+        lookups.lines_by_number_prefix(net, "")
+    assert rows(lookups.find_stops_by_name(net, "")) == []
+    assert rows(lookups.find_stops_by_name(net, None)) == []
+    assert rows(lookups.destinations(net, "999")) == []
+    assert rows(lookups.itinerary_search(net, "999")) == []
