@@ -21,7 +21,7 @@ from transitlake.llm.token_ids import read_text, shared_encoder, tokenizer_file
 
 WINDOW = 4096
 END_ID = 2
-GROUP_BYTES = 64 << 20
+GROUP_BYTES = 32 << 20
 """Text that is packed together in one task."""
 
 MOST_PADDING = 256
@@ -126,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, turn = shared_encoder(sent), TaskContext.get().partitionId()
         for batch in batches:
-            for part in text_slices(batch, "text", 4 << 20):
+            for part in text_slices(batch, "text"):
                 ids, ends = encoder.encode(part.column("text"))
                 ids = np.insert(ids, ends[1:], END_ID).astype("<u4").tobytes()
                 sizes = np.diff(ends) + 1

@@ -8,9 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 """Words whose ids an encoder remembers before it starts afresh."""
 
+WORDS_AT_ONCE = 20_000
+"""The tokenizer's own result for a word is a hundred times as large as its ids."""
+
 # Lower-casing first would change these: special tokens and combining marks.
 _AS_IS = "<\\||\\|>|[̀-ͯ]"
 
@@ -37,11 +40,11 @@ class WordEncoder:
             self._forget()
         new = [w for w in words if w not in self.place]
         if new:
-            found = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            found = [np.array(e.ids, np.uint32) for i in range(0, len(new), WORDS_AT_ONCE)
+                     for e in self.tokenizer.encode_batch(new[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
             ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
-            flat = np.fromiter((i for ids in found for i in ids), np.uint32)
-            self.ids, self.ends = np.concatenate([self.ids, flat]), np.concatenate([self.ends, ends])
+            self.ids, self.ends = np.concatenate([self.ids, *found]), np.concatenate([self.ends, ends])
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
