@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,8 @@ _AS_IS = "<\\||\\|>|[̀-ͯ]"
 class WordEncoder:
     """Encodes each distinct word once and assembles texts from word ids.
 
-    Right for tokenizers that lower-case, never join across white space and
-    drop it; the ids are then those of the whole text."""
+    Right for byte-pair tokenizers that lower-case, split words from punctuation
+    and drop white space; the ids are then those of the whole text."""
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -35,16 +36,37 @@ class WordEncoder:
         self.place: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def _encoded(self, words: list[str]) -> list[list[int]]:
+        """The ids of each word.  Plain lower-case words, with or without closing
+        points or commas, need none of the tokenizer's normalising and splitting."""
+        merge = self.tokenizer.model.tokenize
+        found: list = [None] * len(words)
+        others = []
+        for at, word in enumerate(words):
+            stem = word.rstrip(".,")
+            if stem.isascii() and stem.isalpha() and stem.islower():
+                found[at] = [t.id for t in merge(stem)]
+                if len(stem) < len(word):
+                    found[at] += [t.id for t in merge(word[len(stem):])]
+            else:
+                others.append(at)
+        for i in range(0, len(others), WORDS_AT_ONCE):
+            part = others[i:i + WORDS_AT_ONCE]
+            encoded = self.tokenizer.encode_batch([words[at] for at in part], add_special_tokens=False)
+            for at, one in zip(part, encoded, strict=True):
+                found[at] = one.ids
+        return found
+
     def _places(self, words: list[str]) -> np.ndarray:
         if len(self.place) > KNOWN_WORDS:
             self._forget()
         new = [w for w in words if w not in self.place]
         if new:
-            found = [np.array(e.ids, np.uint32) for i in range(0, len(new), WORDS_AT_ONCE)
-                     for e in self.tokenizer.encode_batch(new[i:i + WORDS_AT_ONCE], add_special_tokens=False)]
+            found = self._encoded(new)
             self.place.update(zip(new, range(len(self.place), len(self.place) + len(new)), strict=True))
-            ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
-            self.ids, self.ends = np.concatenate([self.ids, *found]), np.concatenate([self.ends, ends])
+            ends = self.ends[-1] + np.cumsum(list(map(len, found)))
+            flat = np.fromiter(chain.from_iterable(found), np.uint32, ends[-1] - self.ends[-1])
+            self.ids, self.ends = np.concatenate([self.ids, flat]), np.concatenate([self.ends, ends])
         return np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +77,7 @@ class WordEncoder:
         plain = pc.invert(pc.match_substring_regex(texts, _AS_IS))
         split = pc.ascii_split_whitespace(pc.if_else(plain, pc.ascii_lower(texts), texts))
         words = split.flatten().dictionary_encode()
-        place = self._places(words.dictionary.to_pylist())[words.indices.to_numpy()]
+        place = self._places(words.dictionary.to_numpy(zero_copy_only=False).tolist())[words.indices.to_numpy()]
         starts, sizes = self.ends[place], self.ends[place + 1] - self.ends[place]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
