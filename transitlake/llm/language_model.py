@@ -33,7 +33,7 @@ LANES, STEPS = 256, 16
 """Texts read side by side in training, and words between two updates."""
 
 RATE = 0.01
-SENT_WORDS = 1 << 20
+SENT_WORDS = 1 << 18
 """Largest number of word counts sent to every task; rarer words are joined instead."""
 
 SLICE_BYTES = 16 << 20
