@@ -36,12 +36,12 @@ RATE = 0.01
 SENT_WORDS = 1 << 18
 """Largest number of word counts sent to every task; rarer words are joined instead."""
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 12 << 20
 END = np.uint64(0)
 """Stands for the end of a text among the word hashes."""
 
 _GROUP = np.array([26 + b % 2 if b >= 128 else b - 97 if 97 <= b < 123 else b - 65 if 65 <= b < 91 else
-                   28 if 48 <= b < 58 else 29 + b % 3 for b in range(256)])
+                   28 if 48 <= b < 58 else 29 + b % 3 for b in range(256)], np.uint8)
 
 
 @dataclass
@@ -201,7 +201,7 @@ class Reader:
         hashes = np.insert(found.hashes, at, END)
         group = np.insert(_GROUP[found.last_byte], at, 0)
         place = self.index.get_indexer(hashes)
-        symbols = np.where((place >= 0) & (place < OWN), place, OWN + group)
+        symbols = np.where((place >= 0) & (place < OWN), place, OWN + group.astype(int)).astype(np.int32)
         counts = np.where(place >= 0, self.words.counts[place], -1)
         return symbols, group, counts, hashes, found.first + np.arange(len(found.first))
 
@@ -269,7 +269,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
                 words, first, n = np.unique(found.hashes, return_index=True, return_counts=True)
                 if not len(words):
                     continue
-                held.append(pa.record_batch([words.view(np.int64), _GROUP[found.last_byte[first]], n],
+                held.append(pa.record_batch([words.view(np.int64), _GROUP[found.last_byte[first]].astype(int), n],
                                             names=["word", "group", "n"]))
                 rows += len(words)
                 if rows > 2_000_000:

@@ -3,6 +3,9 @@ instead of recomputing them and a lost executor costs no more than its tasks."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -16,16 +19,21 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20):
-    """Cut a record batch into runs of rows holding about ``max_bytes`` of text,
-    so that working memory follows the text and not the number of rows.  A
-    single longer text forms a run of its own."""
-    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
-    offsets = pa.Array.from_buffers(pa.int64(), len(texts) + 1, [None, texts.buffers()[1]],
-                                    offset=texts.offset).to_numpy()
+def text_runs(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut texts into runs (first, end) of about ``max_bytes``, so that working
+    memory follows the text and not the number of rows.  A single longer text
+    forms a run of its own."""
     start = 0
-    while start < len(texts):
+    while start < len(offsets) - 1:
         end = int(offsets.searchsorted(offsets[start] + max_bytes, side="right")) - 1
-        end = min(max(end, start + 1), len(texts))
-        yield batch.slice(start, end - start)
+        end = max(end, start + 1)
+        yield start, end
         start = end
+
+
+def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch into runs of rows holding about ``max_bytes`` of text."""
+    texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    for start, end in text_runs(offsets, max_bytes):
+        yield batch.slice(start, end - start)

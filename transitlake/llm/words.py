@@ -12,6 +12,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from transitlake.llm.tables import text_runs
+
 SHINGLE_WORDS = 5
 
 _SPACE = np.zeros(256, bool)
@@ -22,6 +24,10 @@ _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _rng.integers(1, 2**62, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_INVERSE = np.uint64(pow(int(_STEP), -1, 2**64))
+_known_powers: dict[np.uint64, np.ndarray] = {}
+
+RUN_BYTES = 2 << 20
+"""Text hashed at once."""
 
 
 class Words(NamedTuple):
@@ -49,11 +55,34 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _powers(base: np.uint64, length: int) -> np.ndarray:
+    """base**0, base**1, ... modulo 2**64; kept for the next call."""
+    if len(_known_powers.get(base, ())) < length:
+        powers = np.full(max(length, RUN_BYTES + 1), base)
+        powers[0] = 1
+        _known_powers[base] = np.multiply.accumulate(powers)
+    return _known_powers[base][:length]
+
+
 def hash_words(texts: pa.Array) -> Words:
     """A 64-bit hash of every word: a polynomial over its bytes, read off running sums."""
     data, offsets = text_bytes(texts)
+    found, words = [(np.zeros(0, np.uint64), np.zeros(0, np.uint8))], 0
+    first = np.zeros(len(offsets), np.int64)
+    for start, end in text_runs(offsets, RUN_BYTES):
+        begin = offsets[start]
+        hashes, last_byte, starts = _hash_run(data[begin:offsets[end]], offsets[start:end + 1] - begin)
+        first[start:end + 1] = words + np.searchsorted(starts, offsets[start:end + 1] - begin)
+        found.append((hashes, last_byte))
+        words += len(hashes)
+    hashes, last_byte = map(np.concatenate, zip(*found, strict=True))
+    return Words(hashes, first, last_byte)
+
+
+def _hash_run(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, last byte and start of each word."""
     if not len(data):
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), np.zeros(0, np.uint8))
+        return np.zeros(0, np.uint64), data, np.zeros(0, np.int64)
     inside = ~_SPACE[data]
     starts, ends = inside.copy(), inside.copy()
     starts[1:] &= ~inside[:-1]
@@ -62,16 +91,10 @@ def hash_words(texts: pa.Array) -> Words:
     starts[edges] = inside[edges]
     ends[edges[1:] - 1] = inside[edges[1:] - 1]
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    powers = np.full(len(data) + 1, _STEP)
-    powers[0] = 1
-    np.multiply.accumulate(powers, out=powers)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * powers[:-1], out=sums[1:])
-    inverse = np.full(len(data), _STEP_INVERSE)
-    inverse[0] = 1
-    np.multiply.accumulate(inverse, out=inverse)
-    hashes = mixed((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
-    return Words(hashes, np.searchsorted(starts, offsets), data[ends - 1])
+    np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * _powers(_STEP_INVERSE, len(data))[starts]
+    return mixed(hashes + (ends - starts).astype(np.uint64)), data[ends - 1], starts
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
