@@ -26,7 +26,7 @@ _SPAN = re.compile(r"\scolspan\s*=\s*[\"']?(\d{1,3})", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
-UNSEEN = frozenset("head script style template noscript iframe noembed noframes datalist object audio video canvas".split())
+UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(("address article aside body center dd details dialog div dt fieldset figcaption footer "
                              "form header hr html legend li main menu nav option section summary tr caption").split())
