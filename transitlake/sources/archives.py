@@ -88,7 +88,7 @@ def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str,
     info = out_fs.get_file_info(out_root)
     if info.type != fs.FileType.NotFound and out_fs.get_file_info(fs.FileSelector(out_root)):
         raise ValueError(f"output folder {out_dir} is not empty")
-    paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
+    paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
              .load(archives).select("path"))
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     return paths.repartition(n, F.col("path")).mapInPandas(_unpack_batches(out_dir),

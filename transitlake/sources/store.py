@@ -44,8 +44,8 @@ class SnapshotStore:
         Manifests hold one row per table, so this is metadata, not data."""
         try:
             rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
-            latest = rows.select(F.max("version")).scalar()
-            current = rows.where(F.col("version") == latest).collect()
+            latest = rows.select(F.max(F.struct("version", "run_id"))).scalar()
+            current = rows.where(F.struct("version", "run_id") == latest).collect()
         except AnalysisException:
             return {}
         return {r["table_name"]: r for r in current}
@@ -55,13 +55,17 @@ class SnapshotStore:
         return max((r["version"] for r in rows.values()), default=0)
 
     def read(self, table: str) -> DataFrame:
-        rows = self.manifest()
+        return self._read(self.manifest(), table)
+
+    def _read(self, rows: dict, table: str) -> DataFrame:
         if table not in rows:
             return self.spark.createDataFrame([], NETWORK_SCHEMAS[table])
         return self.spark.read.schema(NETWORK_SCHEMAS[table]).parquet(*rows[table]["paths"])
 
     def tables(self) -> dict[str, DataFrame]:
-        return {name: self.read(name) for name in LOAD_ORDER}
+        """All tables of one version, even while another load commits."""
+        rows = self.manifest()
+        return {name: self._read(rows, name) for name in LOAD_ORDER}
 
     # -- writing ---------------------------------------------------------------------
     def begin(self) -> "StoreRun":
@@ -69,12 +73,15 @@ class SnapshotStore:
 
     def commit(self, run: "StoreRun", entries: dict, slices: list[str]) -> int:
         """Publish a new version whose tables are ``entries``
-        ({table: (paths, row_count)}); returns the version number."""
+        ({table: (paths, row_count)}); returns the version number.
+
+        The folder carries the run's id, so what a stopped commit left behind
+        is never in the way of the next."""
         version = self.version() + 1
         rows = [(version, name, list(paths), int(count), list(slices), run.run_id)
                 for name, (paths, count) in entries.items()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_manifests/v{version:020d}"))
+         .write.mode("errorifexists").json(f"{self.root}/_manifests/v{version:020d}-{run.run_id}"))
         return version
 
 
