@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -53,11 +54,15 @@ def build_tree(page: str) -> Element:
     """Parse a page, adding the end tags it leaves out."""
     root = Element("html")
     open_elements, at = [root], 0
+    count = Counter()  # open elements by tag, so that deep pages are not searched in vain
 
     def close(tags, scope) -> None:
+        if not any(count[tag] for tag in tags):
+            return
         for depth in range(len(open_elements) - 1, 0, -1):
             tag = open_elements[depth].tag
             if tag in tags:
+                count.subtract(element.tag for element in open_elements[depth:])
                 del open_elements[depth:]
                 return
             if tag in scope:
@@ -89,6 +94,7 @@ def build_tree(page: str) -> Element:
             at = end.end() if end else len(page)
         elif tag not in VOID:
             open_elements.append(element)
+            count[tag] += 1
     if at < len(page):
         open_elements[-1].children.append(html.unescape(page[at:]))
     return root
