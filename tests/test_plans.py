@@ -105,6 +105,19 @@ def test_itinerary_filters_visits_before_keeping_first(net):
     assert "Join type: LeftSemi" in below
 
 
+def test_search_filters_visits_before_keeping_first(net):
+    blocks = nodes(plan_text(lookups.itinerary_search(net)))
+    partial = [i for i, b in blocks.items() if "partial_min_by" in b]
+    assert partial and "Join type: LeftSemi" in blocks[partial[0] - 1]
+
+
+@pytest.mark.parametrize("job", [lookups.timetable, lookups.first_trips])
+def test_windows_are_reduced_to_the_trips_before_the_join(net, job):
+    text = plan_text(job(net))
+    assert re.search(r"Left keys \[1\]: \[trip_id#\d+\]\nRight keys \[1\]: \[_kept_trip#\d+\]\n"
+                     r"Join type: LeftSemi", text)
+
+
 def test_scans_read_only_needed_columns(net):
     text = plan_text(reports.stop_status(net))
     assert "ReadSchema: struct<trip_id:string,stop_id:string>" in text

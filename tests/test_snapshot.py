@@ -49,6 +49,39 @@ def test_interrupted_load_leaves_no_trace(spark, scratch):
         assert as_multiset(store.read(name).collect()) == as_multiset(net.table(name).collect())
 
 
+def test_a_stop_while_the_manifest_is_written_blocks_no_later_load(spark, scratch):
+    root = os.path.join(scratch, "store")
+    feed = feed_dir("odd")
+    snapshot.load_feed_snapshot(spark, feed, root)
+    os.makedirs(os.path.join(root, "_manifests", f"v{2:020d}-stopped", "_temporary", "0"))
+    snapshot.load_feed_snapshot(spark, feed, root)
+    os.makedirs(os.path.join(root, "_manifests", f"v{3:020d}-stopped", "_temporary", "0"))
+    assert SnapshotStore(spark, root).version() == 2
+    assert snapshot.append_feed_slice(spark, feed, root, "more").count() > 0
+    assert SnapshotStore(spark, root).version() == 3
+
+
+def test_a_folder_without_a_snapshot_is_refused(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        snapshot.stored_network(spark, os.path.join(scratch, "nothing"))
+
+
+def test_tables_come_from_one_version(spark, scratch, monkeypatch):
+    root = os.path.join(scratch, "store")
+    snapshot.load_feed_snapshot(spark, feed_dir("odd"), root)
+    store = SnapshotStore(spark, root)
+    before = {name: df.count() for name, df in store.tables().items()}
+    read = SnapshotStore._read
+
+    def load_between(self, rows, table):
+        if table == "linha" and self is store:
+            snapshot.load_feed_snapshot(spark, feed_dir("sf0.001"), root)
+        return read(self, rows, table)
+
+    monkeypatch.setattr(SnapshotStore, "_read", load_between)
+    assert {name: df.count() for name, df in store.tables().items()} == before
+
+
 def _write_ordered(df, path):
     """Write rows as one file in their export order."""
     df.orderBy("_row").drop("_row").coalesce(1).write.parquet(path)

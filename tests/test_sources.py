@@ -60,13 +60,28 @@ def test_unpack_archives_counts_rows_and_refuses_escapes(spark, scratch):
     out = os.path.join(scratch, "unpacked")
     got = archives.unpack_feed_archives(spark, os.path.join(zips, "*.zip"), out).collect()
     assert as_multiset(got) == as_multiset(expected)
-    assert os.path.exists(os.path.join(out, "feed-1", "agency.txt"))
+    assert os.path.exists(os.path.join(out, "feed-1.zip", "agency.txt"))
     for _, _, files in os.walk(scratch):
         assert "outside.txt" not in files and "abs.txt" not in files
     assert archives.safe_member_path("a/../../b") is None
     assert archives.safe_member_path("dir/./x.txt") == "dir/x.txt"
 
 
+def test_archives_of_equal_names_and_capital_endings_are_kept_apart(spark, scratch):
+    names = ["north/feed.zip", "south/feed.zip", "south/OTHER.ZIP", "south/other.zip"]
+    for rows, name in enumerate(names):
+        path = os.path.join(scratch, "landed", name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with zipfile.ZipFile(path, "w") as zf:
+            zf.writestr("agency.txt", "agency_id\n" + "1\n" * rows)
+    out = os.path.join(scratch, "unpacked")
+    got = archives.unpack_feed_archives(spark, os.path.join(scratch, "landed", "*"), out).collect()
+    assert as_multiset(got) == as_multiset([(name, "agency.txt", rows) for rows, name in enumerate(names)])
+    for rows, name in enumerate(names):
+        with open(os.path.join(out, name, "agency.txt"), encoding="utf-8") as member:
+            assert len(member.readlines()) == rows + 1
+
+
 def test_relational_round_trip_in_slices(spark):
     linha = Network.from_feed(spark, feed_dir("sf0.01")).linha
     # An embedded in-memory database inside this test's JVM.

@@ -2,8 +2,10 @@
 
 The feed folder holds the raw tables (``agency`` … ``frequencies`` and the
 itinerary list ``itinerario``) as Parquet, or as exported text with
-``fmt="csv"``.  Every job builds the network tables it needs as lazy plans and
-returns the report; nothing is collected.
+``fmt="csv"``.  In its place reports and lookups also take a ``Network``, for
+example one of a text feed or of a stored snapshot.  Every job builds the
+network tables it needs as lazy plans and returns the report; nothing is
+collected.
 """
 
 from __future__ import annotations
@@ -19,223 +21,236 @@ from transitlake.sources.feed import Feed
 from transitlake.sources.store import SnapshotStore
 
 
-def _net(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> Network:
-    return Network.from_feed(spark, feed_dir, fmt)
+def _net(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet",
+         weekend_ids: list[str] | None = None) -> Network:
+    if not isinstance(feed_dir, Network):
+        return Network.from_feed(spark, feed_dir, fmt, weekend_ids)
+    if weekend_ids is not None:
+        raise ValueError("weekend calendars are chosen when the network is built")
+    return feed_dir
+
+
+def _feed(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> Feed:
+    if not isinstance(feed_dir, Network):
+        return Feed(spark, feed_dir, fmt)
+    if feed_dir.feed is None:
+        raise ValueError("this job reads the raw feed, which a stored snapshot does not hold")
+    return feed_dir.feed
 
 
 # -- building the network tables -------------------------------------------------
 
-def build_agencies(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_agencies(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """consorcio, the operator table."""
     return _net(spark, feed_dir, fmt).consorcio
 
 
-def build_calendars(spark: SparkSession, feed_dir: str, fmt: str = "parquet",
+def build_calendars(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet",
                     weekend_ids: list[str] | None = None) -> DataFrame:
     """escala, the service calendars with weekday and weekend flags."""
-    return Network.from_feed(spark, feed_dir, fmt, weekend_ids=weekend_ids).escala
+    return _net(spark, feed_dir, fmt, weekend_ids).escala
 
 
-def build_fares(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_fares(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """tarifa, one row per fare with a decimal price."""
     return _net(spark, feed_dir, fmt).tarifa
 
 
-def build_agency_fares(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_agency_fares(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """tarifa_consorcio, operators to the fares they sell."""
     return _net(spark, feed_dir, fmt).tarifa_consorcio
 
 
-def build_stops(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_stops(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """pontos_de_onibus, the stop table."""
     return _net(spark, feed_dir, fmt).pontos_de_onibus
 
 
-def build_stop_visits(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_stop_visits(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """pontos_de_parada, the first visit of each trip to each stop."""
     return _net(spark, feed_dir, fmt).pontos_de_parada
 
 
-def build_lines(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_lines(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """linha, routes with their fares and line types."""
     return _net(spark, feed_dir, fmt).linha
 
 
-def build_trips(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def build_trips(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """viagem, one row per trip and service window."""
     return _net(spark, feed_dir, fmt).viagem
 
 
 # -- reports -----------------------------------------------------------------------
 
-def lines_per_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def lines_per_agency(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.lines_per_agency(_net(spark, feed_dir))
 
 
-def line_numbers_per_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def line_numbers_per_agency(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.line_numbers_per_agency(_net(spark, feed_dir))
 
 
-def approx_line_numbers_per_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def approx_line_numbers_per_agency(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.approx_line_numbers_per_agency(_net(spark, feed_dir))
 
 
-def trips_per_agency(spark: SparkSession, feed_dir: str) -> DataFrame:
+def trips_per_agency(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.trips_per_agency(_net(spark, feed_dir))
 
 
-def lines_per_price(spark: SparkSession, feed_dir: str) -> DataFrame:
+def lines_per_price(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.lines_per_price(_net(spark, feed_dir))
 
 
-def average_fare(spark: SparkSession, feed_dir: str) -> DataFrame:
+def average_fare(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.average_fare(_net(spark, feed_dir))
 
 
-def fares_by_line_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fares_by_line_type(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.fares_by_line_type(_net(spark, feed_dir))
 
 
-def lines_without_fare(spark: SparkSession, feed_dir: str) -> DataFrame:
+def lines_without_fare(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.lines_without_fare(_net(spark, feed_dir))
 
 
-def line_status(spark: SparkSession, feed_dir: str) -> DataFrame:
+def line_status(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.line_status(_net(spark, feed_dir))
 
 
-def inactive_line_count(spark: SparkSession, feed_dir: str) -> DataFrame:
+def inactive_line_count(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.inactive_line_count(_net(spark, feed_dir))
 
 
-def stop_status(spark: SparkSession, feed_dir: str, active: str = reports.ACTIVE_STOP,
+def stop_status(spark: SparkSession, feed_dir: str | Network, active: str = reports.ACTIVE_STOP,
                 inactive: str = reports.INACTIVE_STOP) -> DataFrame:
     return reports.stop_status(_net(spark, feed_dir), active, inactive)
 
 
-def unserved_stops(spark: SparkSession, feed_dir: str) -> DataFrame:
+def unserved_stops(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.unserved_stops(_net(spark, feed_dir))
 
 
-def weekend_lines(spark: SparkSession, feed_dir: str,
+def weekend_lines(spark: SparkSession, feed_dir: str | Network,
                   weekend_ids: list[str] | None = None) -> DataFrame:
     """Lines with a weekend trip; ``weekend_ids`` names the weekend calendars
     for feeds whose calendar rows are not in the usual order."""
-    return reports.weekend_lines(Network.from_feed(spark, feed_dir, weekend_ids=weekend_ids))
+    return reports.weekend_lines(_net(spark, feed_dir, weekend_ids=weekend_ids))
 
 
-def lines_without_weekend(spark: SparkSession, feed_dir: str,
+def lines_without_weekend(spark: SparkSession, feed_dir: str | Network,
                           weekend_ids: list[str] | None = None) -> DataFrame:
     """Line rows without a weekend trip; ``weekend_ids`` as for weekend_lines."""
-    return reports.lines_without_weekend(Network.from_feed(spark, feed_dir, weekend_ids=weekend_ids))
+    return reports.lines_without_weekend(_net(spark, feed_dir, weekend_ids=weekend_ids))
 
 
-def lines_with_unscheduled_trips(spark: SparkSession, feed_dir: str) -> DataFrame:
+def lines_with_unscheduled_trips(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return reports.lines_with_unscheduled_trips(_net(spark, feed_dir))
 
 
 # -- lookups -------------------------------------------------------------------------
 
-def fare_of_line(spark: SparkSession, feed_dir: str, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
+def fare_of_line(spark: SparkSession, feed_dir: str | Network, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
     return lookups.fare_of_line(_net(spark, feed_dir), number)
 
 
-def lines_at_price(spark: SparkSession, feed_dir: str, price=lookups.DEFAULT_PRICE) -> DataFrame:
+def lines_at_price(spark: SparkSession, feed_dir: str | Network, price=lookups.DEFAULT_PRICE) -> DataFrame:
     return lookups.lines_at_price(_net(spark, feed_dir), price)
 
 
-def itinerary(spark: SparkSession, feed_dir: str, number: str = lookups.DEFAULT_NUMBER,
+def itinerary(spark: SparkSession, feed_dir: str | Network, number: str = lookups.DEFAULT_NUMBER,
               direction: int = 0, limit: int | None = None) -> DataFrame:
     return lookups.itinerary(_net(spark, feed_dir), number, direction, limit)
 
 
-def destinations(spark: SparkSession, feed_dir: str, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
+def destinations(spark: SparkSession, feed_dir: str | Network, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
     return lookups.destinations(_net(spark, feed_dir), number)
 
 
-def itinerary_search(spark: SparkSession, feed_dir: str,
+def itinerary_search(spark: SparkSession, feed_dir: str | Network,
                      number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
     return lookups.itinerary_search(_net(spark, feed_dir), number)
 
 
-def lines_at_stop(spark: SparkSession, feed_dir: str, name: str = lookups.DEFAULT_STOP) -> DataFrame:
+def lines_at_stop(spark: SparkSession, feed_dir: str | Network, name: str = lookups.DEFAULT_STOP) -> DataFrame:
     return lookups.lines_at_stop(_net(spark, feed_dir), name)
 
 
-def timetable(spark: SparkSession, feed_dir: str, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
+def timetable(spark: SparkSession, feed_dir: str | Network, number: str = lookups.DEFAULT_NUMBER) -> DataFrame:
     return lookups.timetable(_net(spark, feed_dir), number)
 
 
-def first_trips(spark: SparkSession, feed_dir: str, line_id: str = lookups.DEFAULT_LINE_ID,
+def first_trips(spark: SparkSession, feed_dir: str | Network, line_id: str = lookups.DEFAULT_LINE_ID,
                 direction: int = 0, calendar_id: str = lookups.DEFAULT_CALENDAR,
                 limit: int = 100) -> DataFrame:
     return lookups.first_trips(_net(spark, feed_dir), line_id, direction, calendar_id, limit)
 
 
-def experimental_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+def experimental_lines(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return lookups.experimental_lines(_net(spark, feed_dir))
 
 
-def partial_service_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+def partial_service_lines(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return lookups.partial_service_lines(_net(spark, feed_dir))
 
 
-def variant_service_lines(spark: SparkSession, feed_dir: str) -> DataFrame:
+def variant_service_lines(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return lookups.variant_service_lines(_net(spark, feed_dir))
 
 
-def lines_by_number_prefix(spark: SparkSession, feed_dir: str,
+def lines_by_number_prefix(spark: SparkSession, feed_dir: str | Network,
                            prefix: str = lookups.PARTIAL_SERVICE_PREFIX) -> DataFrame:
     return lookups.lines_by_number_prefix(_net(spark, feed_dir), prefix)
 
 
-def find_stops_by_name(spark: SparkSession, feed_dir: str,
+def find_stops_by_name(spark: SparkSession, feed_dir: str | Network,
                        name: str = lookups.DEFAULT_STOP) -> DataFrame:
     return lookups.find_stops_by_name(_net(spark, feed_dir), name)
 
 
 # -- dashboard labels ------------------------------------------------------------------
 
-def agency_line_shares(spark: SparkSession, feed_dir: str) -> DataFrame:
+def agency_line_shares(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.agency_line_shares(_net(spark, feed_dir))
 
 
-def line_status_shares(spark: SparkSession, feed_dir: str) -> DataFrame:
+def line_status_shares(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.line_status_shares(_net(spark, feed_dir))
 
 
-def stop_status_shares(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stop_status_shares(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.stop_status_shares(_net(spark, feed_dir))
 
 
-def fare_price_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fare_price_labels(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.fare_price_labels(_net(spark, feed_dir))
 
 
-def average_fare_label(spark: SparkSession, feed_dir: str) -> DataFrame:
+def average_fare_label(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.average_fare_label(_net(spark, feed_dir))
 
 
-def fares_by_line_type_labels(spark: SparkSession, feed_dir: str) -> DataFrame:
+def fares_by_line_type_labels(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return dashboard.fares_by_line_type_labels(_net(spark, feed_dir))
 
 
 # -- audits ---------------------------------------------------------------------------
 
-def audit_primary_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+def audit_primary_keys(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return audits.audit_primary_keys(_net(spark, feed_dir))
 
 
-def audit_unique_agency_names(spark: SparkSession, feed_dir: str) -> DataFrame:
+def audit_unique_agency_names(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return audits.audit_unique_agency_names(_net(spark, feed_dir))
 
 
-def audit_foreign_keys(spark: SparkSession, feed_dir: str) -> DataFrame:
+def audit_foreign_keys(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     return audits.audit_foreign_keys(_net(spark, feed_dir))
 
 
-def audit_types(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
-    return audits.audit_types(Feed(spark, feed_dir, fmt))
+def audit_types(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    return audits.audit_types(_feed(spark, feed_dir, fmt))
 
 
 # -- snapshots and publishing ---------------------------------------------------------
@@ -280,14 +295,14 @@ def adhoc_sql_over_snapshot(spark: SparkSession, feed_dir: str, statement: str =
     return snapshot.run_sql(spark, root, statement, DEFAULT_ADHOC_ARGS if args is None else args)
 
 
-def export_query_records(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_query_records(spark: SparkSession, feed_dir: str | Network, out_dir: str | None = None) -> DataFrame:
     """Export the unserved stops as JSON records and return them read back."""
     out = out_dir or new_run_dir(spark, "exports")
     return publish.export_query_records(spark, reports.unserved_stops(_net(spark, feed_dir)),
                                         f"{out}/unserved_stops")
 
 
-def dashboard_snapshot(spark: SparkSession, feed_dir: str, out_dir: str | None = None) -> DataFrame:
+def dashboard_snapshot(spark: SparkSession, feed_dir: str | Network, out_dir: str | None = None) -> DataFrame:
     """Refresh the eleven parameterless dashboard reports as JSON records."""
     return publish.dashboard_snapshot(spark, _net(spark, feed_dir),
                                       out_dir or new_run_dir(spark, "dashboard"))
@@ -302,21 +317,21 @@ def validate_feed(spark: SparkSession, feed_dir: str, out_dir: str | None = None
 
 # -- further network reports -------------------------------------------------------------
 
-def stops_per_line(spark: SparkSession, feed_dir: str) -> DataFrame:
+def stops_per_line(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     """Distinct stops each line number serves in each direction."""
     return reports.stops_per_line(_net(spark, feed_dir))
 
 
-def busiest_stops(spark: SparkSession, feed_dir: str, top: int = 20) -> DataFrame:
+def busiest_stops(spark: SparkSession, feed_dir: str | Network, top: int = 20) -> DataFrame:
     """The stops served by the most lines."""
     return reports.busiest_stops(_net(spark, feed_dir), top)
 
 
-def lines_per_operator_and_type(spark: SparkSession, feed_dir: str) -> DataFrame:
+def lines_per_operator_and_type(spark: SparkSession, feed_dir: str | Network) -> DataFrame:
     """Line rows per operator name and line type label."""
     return reports.lines_per_operator_and_type(_net(spark, feed_dir))
 
 
-def service_span_per_line(spark: SparkSession, feed_dir: str, fmt: str = "parquet") -> DataFrame:
+def service_span_per_line(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """Earliest start and latest end of each line's service windows per calendar."""
-    return reports.service_span_per_line(Feed(spark, feed_dir, fmt))
+    return reports.service_span_per_line(_feed(spark, feed_dir, fmt))

@@ -89,8 +89,10 @@ def itinerary_search(net: Network, number: str = DEFAULT_NUMBER) -> DataFrame:
     ids = line_ids_with_number(net, number)
     trips = net.trip_rows().join(ids, F.col("fk_id_linha") == ids["id_linha"], "left_semi")
     trips = trips.join(directions, "sentido", "left_semi").select("id_viagem", "sentido").distinct()
-    visits = net.pontos_de_parada.join(
-        trips, net.pontos_de_parada["fk_id_viagem"] == trips["id_viagem"])
+    ids = trips.select(F.col("id_viagem").alias("_trip")).distinct()
+    # narrowed first, so that only these trips' visits are reduced to first ones
+    visits = net.pontos_de_parada.join(ids, F.col("fk_id_viagem") == ids["_trip"], "left_semi")
+    visits = visits.join(trips, visits["fk_id_viagem"] == trips["id_viagem"])
     stops = net.pontos_de_onibus.select("id_ponto", "nome_ponto")
     named = visits.join(stops, visits["fk_id_ponto"] == stops["id_ponto"])
     return named.select("sentido", "nome_ponto", "sequencia").distinct().orderBy(
@@ -118,7 +120,9 @@ def timetable(net: Network, number: str = DEFAULT_NUMBER) -> DataFrame:
     """Every trip window of the lines with that number, by direction and clock
     time (late windows wrap past midnight and sort first); repeats kept."""
     lines = net.linha.where(equals_folded("numero_linha", number)).select("id_linha", "numero_linha")
-    joined = lines.join(net.viagem, lines["id_linha"] == net.viagem["fk_id_linha"])
+    ids = line_ids_with_number(net, number)
+    trips = net.trips_where(lambda t: t.join(ids, t["fk_id_linha"] == ids["id_linha"], "left_semi"))
+    joined = lines.join(trips, lines["id_linha"] == trips["fk_id_linha"])
     return joined.select("numero_linha", "nome_destino", "sentido", "hora_inicio", "hora_fim") \
         .orderBy(F.col("sentido").asc_nulls_first(), F.col("hora_inicio").asc_nulls_first(),
                  F.col("hora_fim").asc_nulls_first())
@@ -130,9 +134,9 @@ def first_trips(net: Network, line_id: str = DEFAULT_LINE_ID, direction: int = 0
 
     Ordered by start ascending, end descending, then trip id, and cut at
     ``limit`` (a top-k, planned as ``TakeOrderedAndProject``)."""
-    v = net.viagem
-    rows = v.where((F.col("fk_id_linha") == F.lit(line_id)) & (F.col("sentido") == F.lit(int(direction)))
-                   & (F.col("fk_id_escala") == F.lit(calendar_id)))
+    rows = net.trips_where(lambda t: t.where(
+        (F.col("fk_id_linha") == F.lit(line_id)) & (F.col("sentido") == F.lit(int(direction)))
+        & (F.col("fk_id_escala") == F.lit(calendar_id))))
     return rows.orderBy(F.col("hora_inicio").asc_nulls_first(), F.col("hora_fim").desc_nulls_last(),
                         F.col("id_viagem").asc_nulls_first()).limit(int(limit))
 

@@ -18,7 +18,7 @@ the feed has them; the audits in ``transitlake.plans.audits`` report them.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,7 +153,11 @@ def build_trips(trips: DataFrame, frequencies: DataFrame) -> DataFrame:
     A trip with k windows yields k rows; one with none yields a single row
     whose times are ``00:00``, as are missing or malformed times.
     """
-    t = trip_columns(trips)
+    return with_windows(trip_columns(trips), frequencies)
+
+
+def with_windows(t: DataFrame, frequencies: DataFrame) -> DataFrame:
+    """Trip-level rows joined to their service windows, as viagem."""
     w = window_clock(frequencies)
     joined = t.join(w, t["id_viagem"] == w["_window_trip"], "left")
     return joined.select(
@@ -178,12 +182,15 @@ class Network:
       every pair.
     """
 
-    def __init__(self, spark: SparkSession, builders: dict, trip_rows=None, visit_pairs=None):
+    def __init__(self, spark: SparkSession, builders: dict, trip_rows=None, visit_pairs=None,
+                 windows=None):
         self.spark = spark
         self._builders = builders
         self._built: dict[str, DataFrame] = {}
         self._trip_rows = trip_rows
         self._visit_pairs = visit_pairs
+        self._windows = windows
+        self.feed: Feed | None = None
 
     @classmethod
     def from_feed(cls, spark: SparkSession, feed_dir: str, fmt: str = "parquet",
@@ -210,7 +217,7 @@ class Network:
             return feed.table("stop_times", ["trip_id", "stop_id"]).select(
                 F.col("trip_id").alias("fk_id_viagem"), F.col("stop_id").alias("fk_id_ponto"))
 
-        net = cls(spark, builders, trip_rows, visit_pairs)
+        net = cls(spark, builders, trip_rows, visit_pairs, lambda: feed.table("frequencies"))
         net.feed = feed
         return net
 
@@ -253,6 +260,20 @@ class Network:
         return self.table("viagem").select("id_viagem", "nome_destino", "sentido",
                                            "fk_id_linha", "fk_id_escala")
 
+    def trips_where(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """viagem's rows for the trips that ``narrow`` keeps.
+
+        ``narrow`` takes rows with the trip-level columns and returns fewer of
+        them.  From a feed, the trips are narrowed first and the service
+        windows are reduced to those trips before the two are joined."""
+        if self._windows is None:
+            return narrow(self.table("viagem"))
+        kept = narrow(self.trip_rows())
+        windows = self._windows()
+        ids = kept.select(F.col("id_viagem").alias("_kept_trip")).distinct()
+        windows = windows.join(ids, windows["trip_id"] == ids["_kept_trip"], "left_semi")
+        return with_windows(kept, windows)
+
     def visit_pairs(self) -> DataFrame:
         if self._visit_pairs is not None:
             return self._visit_pairs()

@@ -21,9 +21,10 @@ from transitlake.sources.store import RESULT_SCHEMA, SnapshotStore
 
 # Written once per store: the operator and calendar tables are shared by all slices.
 SHARED_TABLES = ["consorcio", "escala"]
-# Sorting the fact table by trip keeps Parquet row-group statistics selective
-# for the trip lookups that read it.
-SORT_KEYS = {"pontos_de_parada": ["fk_id_viagem", "fk_id_ponto"], "viagem": ["fk_id_linha"]}
+# Each file of the large tables holds one range of trips or lines, so that
+# lookups by them skip the other files.  The further columns split a hot key.
+SORT_KEYS = {"pontos_de_parada": ["fk_id_viagem", "fk_id_ponto"],
+             "viagem": ["fk_id_linha", "id_viagem", "hora_inicio"]}
 
 
 def write_tables(store: SnapshotStore, net: Network, tables: list[str]):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import posixpath
 import zipfile
+from os.path import commonprefix
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,10 +48,8 @@ def _unpack_batches(out_dir: str):
         out_fs, out_root = _filesystem(out_dir)
         for batch in batches:
             rows = []
-            for path in batch["path"]:
+            for path, archive in zip(batch["path"], batch["archive"], strict=True):
                 in_fs, in_path = _filesystem(path)
-                archive = posixpath.basename(in_path)
-                stem = archive[:-4] if archive.lower().endswith(".zip") else archive
                 with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(raw) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
@@ -58,7 +57,7 @@ def _unpack_batches(out_dir: str):
                         rel = safe_member_path(info.filename)
                         if rel is None:
                             continue
-                        target = f"{out_root}/{stem}/{rel}"
+                        target = f"{out_root}/{archive}/{rel}"
                         out_fs.create_dir(posixpath.dirname(target), recursive=True)
                         lines, last = 0, b"\n"
                         with zf.open(info) as src, out_fs.open_output_stream(target) as dst:
@@ -75,10 +74,11 @@ def _unpack_batches(out_dir: str):
 
 def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str,
                          partitions: int | None = None) -> DataFrame:
-    """Expand every zip matching ``archives`` under ``out_dir/<archive stem>/``.
+    """Expand every zip matching ``archives`` under ``out_dir/<archive>/``.
 
-    Returns one row per (archive, member): the archive's file name, the member
-    name as stored and its data rows (lines after the header; fields are
+    Returns one row per (archive, member): the archive's file name (with its
+    path below the folder that all archives share, if they lie in several), the
+    member name as stored and its data rows (lines after the header; fields are
     assumed not to contain line breaks).  The unpacking runs when the result
     is evaluated; evaluate it once (for example by writing it).  ``out_dir``
     must be new or empty, so every file under it belongs to this run (a
@@ -90,6 +90,9 @@ def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str,
         raise ValueError(f"output folder {out_dir} is not empty")
     paths = (spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
              .load(archives).select("path"))
+    ends = paths.agg(F.min("path"), F.max("path")).first()
+    shared = commonprefix([end or "" for end in ends]).rpartition("/")[0]
+    paths = paths.withColumn("archive", F.expr(f"substring(path, {len(shared) + 2})"))
     n = partitions or max(1, spark.sparkContext.defaultParallelism)
     return paths.repartition(n, F.col("path")).mapInPandas(_unpack_batches(out_dir),
                                                            MANIFEST_SCHEMA)

@@ -41,21 +41,32 @@ class SnapshotStore:
     def manifest(self) -> dict:
         """The current version's manifest as {table: row}; empty for a new store.
 
-        Manifests hold one row per table, so this is metadata, not data."""
+        Manifests hold one row per table, so this is metadata, not data.  The
+        files are listed by name and only the newest is opened."""
         try:
-            rows = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/_manifests/*")
-            latest = rows.select(F.max(F.struct("version", "run_id"))).scalar()
-            current = rows.where(F.struct("version", "run_id") == latest).collect()
-        except AnalysisException:
+            files = self.spark.read.format("binaryFile").load(f"{self.root}/_manifests/*")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return {}
-        return {r["table_name"]: r for r in current}
+        newest = files.where(F.col("path").endswith(".json")).agg(F.max("path")).first()[0]
+        if newest is None:
+            return {}
+        return {r["table_name"]: r for r in self.spark.read.schema(MANIFEST_SCHEMA).json(newest).collect()}
+
+    def current(self) -> dict:
+        """The current manifest; a folder that holds no snapshot is an error."""
+        rows = self.manifest()
+        if not rows:
+            raise FileNotFoundError(f"no snapshot is stored in {self.root}")
+        return rows
 
     def version(self) -> int:
         rows = self.manifest()
         return max((r["version"] for r in rows.values()), default=0)
 
     def read(self, table: str) -> DataFrame:
-        return self._read(self.manifest(), table)
+        return self._read(self.current(), table)
 
     def _read(self, rows: dict, table: str) -> DataFrame:
         if table not in rows:
@@ -64,7 +75,7 @@ class SnapshotStore:
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables of one version, even while another load commits."""
-        rows = self.manifest()
+        rows = self.current()
         return {name: self._read(rows, name) for name in LOAD_ORDER}
 
     # -- writing ---------------------------------------------------------------------
@@ -97,9 +108,12 @@ class StoreRun:
         return f"{self.store.root}/data/{self.run_id}/{table}"
 
     def write(self, table: str, df: DataFrame, sort_by: list[str] | None = None) -> tuple[str, int]:
-        """Write one table into this run's folder; returns (path, rows written)."""
+        """Write one table into this run's folder; returns (path, rows written).
+
+        With ``sort_by`` each file holds its own range of those columns, so a
+        lookup by them opens few files."""
         path = self.path(table)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in NETWORK_SCHEMAS[table].fields])
         if sort_by:
-            out = out.sortWithinPartitions(*sort_by)
+            out = out.orderBy(*sort_by)
         return path, write_counted(out, path)
