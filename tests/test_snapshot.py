@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from transitlake import jobs
 from transitlake.plans import publish, reports, snapshot
 from transitlake.plans.network import Network
-from transitlake.schema import LOAD_ORDER
+from transitlake.schema import LOAD_ORDER, RAW_TABLES
 from transitlake.sources.feed import Feed
 from transitlake.sources.store import SnapshotStore
 
@@ -182,6 +183,30 @@ def test_validate_feed_quarantines_offenders(spark, scratch):
         F.col("price").isNull()).count()
 
 
+def test_quarantined_rows_are_raw_rows(spark, scratch):
+    """A made-up feed with one repeated fare and one route of an unknown operator."""
+    source, feed = feed_dir("sf0.001"), os.path.join(scratch, "feed")
+    tables = {name: spark.read.parquet(f"{source}/{name}.parquet") for name in RAW_TABLES}
+    fares, routes = tables["fare_attributes"], tables["routes"]
+    twice = fares.orderBy("fare_id").limit(1)
+    fare_id = twice.first()["fare_id"]
+    tables["fare_attributes"] = fares.unionByName(twice)
+    stray = routes.limit(1).withColumn("route_id", F.lit("stray")).withColumn("agency_id", F.lit(7777).cast(
+        routes.schema["agency_id"].dataType))
+    tables["routes"] = routes.unionByName(stray)
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{feed}/{name}.parquet")
+    out, store = os.path.join(scratch, "validation"), os.path.join(scratch, "store")
+    jobs.validate_feed(spark, feed, out, store_root=store).collect()
+    assert SnapshotStore(spark, store).version() == 1
+    rows = [(r["audit"], r["table_name"], json.loads(r["row"])) for r in publish.quarantine(spark, out).collect()]
+    repeated = [row for audit, table, row in rows if (audit, table) == ("audit_primary_keys", "fare_attributes")
+                and row["fare_id"] == fare_id]
+    assert len(repeated) >= 2 and all(set(row) == set(fares.columns) and row["price"] for row in repeated)
+    assert [set(row) for audit, table, row in rows if (audit, table) == ("audit_foreign_keys", "routes")
+            and row["route_id"] == "stray"] == [set(routes.columns)]
+
+
 @pytest.mark.parametrize("rows_in,expected", [(["4.70"], "R$ 4,70"), (["1234.5"], "R$ 1234,50")])
 def test_price_label(spark, rows_in, expected):
     from transitlake.functions.money import brl_label, parse_price

@@ -91,6 +91,12 @@ def test_relational_round_trip_in_slices(spark):
                                       partition_column='"fk_id_consorcio"', num_partitions=3)
     assert back.rdd.getNumPartitions() == 3
     assert as_multiset(back.collect()) == as_multiset(linha.collect())
+    # a hash of the row makes even slices where one operator holds most lines
+    spread = linha.withColumn("fatia", F.pmod(F.xxhash64(*linha.columns), F.lit(1024)).cast("int"))
+    jdbc.write_relational_table(spread, url, "SPREAD", mode="errorifexists")
+    even = jdbc.read_relational_table(spark, url, table="SPREAD", partition_column='"fatia"', num_partitions=4)
+    slices = [r["count"] for r in even.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(slices) == linha.count() and max(slices) < 0.5 * sum(slices)
     q = jdbc.read_relational_table(spark, url, query='SELECT * FROM LINHA WHERE "tipo" IS NOT NULL')
     assert q.count() == linha.where(F.col("tipo").isNotNull()).count()
 

@@ -31,11 +31,6 @@ def line_type_label(col: Column | str) -> Column:
     return label.otherwise(c)
 
 
-def status_label(count: Column | str, yes: str, no: str) -> Column:
-    """``yes`` when the count is positive, else ``no``."""
-    return F.when(_col(count) > 0, F.lit(yes)).otherwise(F.lit(no))
-
-
 def percent_text(pct: Column | str) -> Column:
     """A share with one decimal, a point separator and a percent sign: ``66.7%``."""
     p = _col(pct)

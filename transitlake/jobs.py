@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.plans import audits, dashboard, lookups, publish, reports, snapshot
 from transitlake.plans.network import Network
@@ -257,8 +258,11 @@ def audit_types(spark: SparkSession, feed_dir: str | Network, fmt: str = "parque
 
 def default_store(spark: SparkSession, feed_dir: str) -> str:
     """The store a feed is loaded into when none is named: a folder under the
-    shared work folder, stable per feed so reloads replace the snapshot."""
-    digest = hashlib.sha1(feed_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    shared work folder for this feed as its files are now, so that a feed that
+    changed is loaded anew."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(feed_dir)
+    state = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+    digest = hashlib.sha1(f"{feed_dir.rstrip('/')} {state}".encode("utf-8")).hexdigest()[:16]
     return f"{shared_dir(spark)}/stores/{digest}"
 
 
@@ -275,6 +279,14 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
     return snapshot.append_feed_slice(spark, slice_dir, store_root, slice_id, fmt)
 
 
+def _loaded_store(spark: SparkSession, feed_dir: str, store_root: str | None, fmt: str) -> str:
+    """The store of a feed, which is loaded into it if it holds no snapshot."""
+    root = store_root or default_store(spark, feed_dir)
+    if not SnapshotStore(spark, root).manifest():
+        snapshot.load_feed_snapshot(spark, feed_dir, root, fmt)
+    return root
+
+
 # A default ad-hoc statement: line rows of one type per operator, type bound as a parameter.
 DEFAULT_ADHOC_SQL = """
 SELECT c.nome_consorcio, count(*) AS linhas
@@ -286,12 +298,11 @@ DEFAULT_ADHOC_ARGS = {"tipo": "regular"}
 
 
 def adhoc_sql_over_snapshot(spark: SparkSession, feed_dir: str, statement: str = DEFAULT_ADHOC_SQL,
-                            args: dict | None = None, store_root: str | None = None) -> DataFrame:
+                            args: dict | None = None, store_root: str | None = None,
+                            fmt: str = "parquet") -> DataFrame:
     """Run a parameterised SQL statement over the stored snapshot of a feed,
-    loading the feed first when the store holds no snapshot yet."""
-    root = store_root or default_store(spark, feed_dir)
-    if not SnapshotStore(spark, root).manifest():
-        snapshot.load_feed_snapshot(spark, feed_dir, root)
+    loading the feed first when it is not stored yet."""
+    root = _loaded_store(spark, feed_dir, store_root, fmt)
     return snapshot.run_sql(spark, root, statement, DEFAULT_ADHOC_ARGS if args is None else args)
 
 
@@ -309,9 +320,11 @@ def dashboard_snapshot(spark: SparkSession, feed_dir: str | Network, out_dir: st
 
 
 def validate_feed(spark: SparkSession, feed_dir: str, out_dir: str | None = None,
-                  fmt: str = "parquet") -> DataFrame:
-    """Run the four audits, writing reports and a quarantine of offending rows."""
-    return publish.validate_feed(spark, _net(spark, feed_dir, fmt), Feed(spark, feed_dir, fmt),
+                  fmt: str = "parquet", store_root: str | None = None) -> DataFrame:
+    """Run the four audits on the stored snapshot of a feed, writing reports and
+    a quarantine of offending raw rows; loads the feed if it is not stored yet."""
+    net = snapshot.stored_network(spark, _loaded_store(spark, feed_dir, store_root, fmt))
+    return publish.validate_feed(spark, net, Feed(spark, feed_dir, fmt),
                                  out_dir or new_run_dir(spark, "validation"))
 
 

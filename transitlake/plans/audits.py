@@ -17,7 +17,8 @@ from transitlake.functions.money import is_plain_price
 from transitlake.functions.times import is_service_time
 from transitlake.plans.network import Network
 from transitlake.schema import (DECIMAL_CHECKED, FOREIGN_KEYS, LENGTH_CHECKED,
-                                MAX_TEXT_LENGTH, PRIMARY_KEYS, TIME_CHECKED)
+                                MAX_TEXT_LENGTH, PRIMARY_KEYS, RAW_ORIGINS, RAW_TYPES,
+                                TIME_CHECKED)
 from transitlake.sources.feed import Feed
 
 AUDITS = ["audit_primary_keys", "audit_unique_agency_names", "audit_foreign_keys", "audit_types"]
@@ -115,41 +116,36 @@ def _as_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
 
 
-def quarantine_rows(net: Network, feed: Feed, primary_keys: DataFrame | None = None,
-                    agency_names: DataFrame | None = None,
-                    foreign_keys: DataFrame | None = None) -> DataFrame:
-    """The offending rows behind each audit as JSON text, tagged with the audit
-    and table: rows with a repeated or null key, rows of a repeated agency name,
-    child rows with a dangling reference, raw rows with an ill-typed value.
+def _rows_with(feed: Feed, columns: list[str], values: DataFrame) -> tuple[str, DataFrame]:
+    """The raw table behind ``columns`` of a network table (written
+    ``table.column``) and its rows that hold one of ``values``, null included."""
+    origins = [RAW_ORIGINS[column] for column in columns]
+    table = origins[0][0]
+    raw = feed.raw(table)
+    values = values.toDF(*[f"_value_{i}" for i in range(len(columns))])
+    same = [raw[name].cast(RAW_TYPES.get(name, "string")).cast("string").eqNullSafe(values[f"_value_{i}"])
+            for i, (_, name) in enumerate(origins)]
+    return table, raw.join(values, reduce(lambda a, b: a & b, same), "left_semi")
 
-    Pass the audits' results (for example as written) to match offenders
-    against them instead of recomputing the audits."""
-    primary_keys = primary_keys if primary_keys is not None else audit_primary_keys(net)
-    agency_names = agency_names if agency_names is not None else audit_unique_agency_names(net)
-    foreign_keys = foreign_keys if foreign_keys is not None else audit_foreign_keys(net)
-    frames = []
+
+def quarantine_rows(feed: Feed, primary_keys: DataFrame, agency_names: DataFrame,
+                    foreign_keys: DataFrame) -> DataFrame:
+    """The raw rows behind the audits' findings, whole and as JSON text, tagged
+    with the audit and their raw table: rows that hold a repeated or null key,
+    a repeated agency name, a dangling reference or an ill-typed value.
+
+    The first three audits are given by their results, for example as written."""
+    found = []
     for table, keys in PRIMARY_KEYS.items():
-        df = net.table(table)
-        bad = primary_keys.where(F.col("table_name") == table).select("key_1", "key_2")
-        cond = df[keys[0]].cast("string").eqNullSafe(bad["key_1"])
-        if len(keys) > 1:
-            cond = cond & df[keys[1]].cast("string").eqNullSafe(bad["key_2"])
-        frames.append(df.join(bad, cond, "left_semi").select(
-            F.lit("audit_primary_keys").alias("audit"), F.lit(table).alias("table_name"), _as_json(df)))
-    c = net.consorcio
-    names = agency_names.select(F.col("nome_consorcio").alias("_name"))
-    frames.append(c.join(names, c["nome_consorcio"] == names["_name"], "left_semi").select(
-        F.lit("audit_unique_agency_names").alias("audit"), F.lit("consorcio").alias("table_name"),
-        _as_json(c)))
+        bad = primary_keys.where(F.col("table_name") == table).select(*["key_1", "key_2"][:len(keys)])
+        found.append(("audit_primary_keys", *_rows_with(feed, [f"{table}.{key}" for key in keys], bad)))
+    found.append(("audit_unique_agency_names", *_rows_with(
+        feed, ["consorcio.nome_consorcio"], agency_names.select("nome_consorcio"))))
     for child, child_col, _, _ in FOREIGN_KEYS:
-        df = net.table(child)
         missing = foreign_keys.where(F.col("child") == f"{child}.{child_col}").select("missing_value")
-        frames.append(df.join(missing, df[child_col].cast("string") == missing["missing_value"],
-                              "left_semi").select(
-            F.lit("audit_foreign_keys").alias("audit"), F.lit(child).alias("table_name"), _as_json(df)))
+        found.append(("audit_foreign_keys", *_rows_with(feed, [f"{child}.{child_col}"], missing)))
     for table, checks in _type_checks().items():
-        raw = feed.raw(table)
         any_bad = reduce(lambda a, b: a | b, [bad for _, bad in checks])
-        frames.append(raw.where(any_bad).select(
-            F.lit("audit_types").alias("audit"), F.lit(table).alias("table_name"), _as_json(raw)))
-    return _union(frames)
+        found.append(("audit_types", table, feed.raw(table).where(any_bad)))
+    return _union([rows.select(F.lit(audit).alias("audit"), F.lit(table).alias("table_name"), _as_json(rows))
+                   for audit, table, rows in found])

@@ -19,7 +19,6 @@ the feed has them; the audits in ``transitlake.plans.audits`` report them.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,6 @@ from transitlake.functions.times import clock_time
 from transitlake.operators.first_seen import keep_first
 from transitlake.operators.positional import patch_nth_row
 from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
-from transitlake.session import checkpoint_table_dir
 from transitlake.sources.feed import POSITION, Feed
 
 
@@ -236,24 +234,6 @@ class Network:
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}
 
-    def checkpointed(self, parallelism: int = 4) -> "Network":
-        """The same tables written once as Parquet under the session's
-        checkpoint folder (``spark.checkpoint.dir``), for jobs that read each
-        table several times.  Lineage is cut there, so a lost executor costs a
-        re-read, not a rebuild, and later reads are columnar and pruned.  The
-        eight writes are independent jobs, submitted from a few threads so
-        Spark runs them side by side."""
-        folder = checkpoint_table_dir(self.spark)
-
-        def write(name):
-            path = f"{folder}/{name}"
-            self.table(name).write.mode("errorifexists").parquet(path)
-            return name, self.spark.read.schema(NETWORK_SCHEMAS[name]).parquet(path)
-
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            tables = dict(pool.map(write, LOAD_ORDER))
-        return Network.from_tables(self.spark, tables)
-
     def trip_rows(self) -> DataFrame:
         if self._trip_rows is not None:
             return self._trip_rows()

@@ -57,14 +57,13 @@ def dashboard_snapshot(spark: SparkSession, net: Network, out_dir: str,
 def validate_feed(spark: SparkSession, net: Network, feed: Feed, out_dir: str) -> DataFrame:
     """Run the four audits on one snapshot without changing it.
 
-    The network tables are checkpointed once (the audits read each several
-    times), each audit's rows are written as a report table
-    (``out_dir/reports/<audit>``), and the offending rows are matched against
-    the written reports into a quarantine table (``out_dir/quarantine``,
-    partitioned by audit) holding each row as JSON text with its table name.
+    ``net`` is best a stored snapshot, as the audits read each table several
+    times, and ``feed`` is what it was loaded from.  Each audit's rows are
+    written as a report table (``out_dir/reports/<audit>``), and the raw rows
+    behind the findings go to a quarantine table (``out_dir/quarantine``,
+    partitioned by audit), each as JSON text with its raw table's name.
     Returns one row per audit with its number of findings."""
     out = out_dir.rstrip("/")
-    net = net.checkpointed()
     results = {
         "audit_primary_keys": audits.audit_primary_keys(net),
         "audit_unique_agency_names": audits.audit_unique_agency_names(net),
@@ -78,7 +77,7 @@ def validate_feed(spark: SparkSession, net: Network, feed: Feed, out_dir: str) -
         counts = dict(pool.map(write_report, results))
     written = {name: spark.read.schema(df.schema).parquet(f"{out}/reports/{name}")
                for name, df in results.items()}
-    (audits.quarantine_rows(net, feed, written["audit_primary_keys"],
+    (audits.quarantine_rows(feed, written["audit_primary_keys"],
                             written["audit_unique_agency_names"], written["audit_foreign_keys"])
      .write.mode("errorifexists").partitionBy("audit").parquet(f"{out}/quarantine"))
     return spark.createDataFrame([(n, counts[n]) for n in audits.AUDITS],

@@ -80,6 +80,25 @@ FOREIGN_KEYS = [
     ("tarifa_consorcio", "fk_id_tarifa", "tarifa", "id_tarifa"),
 ]
 
+# Raw table and column that each key or reference column is taken from.
+RAW_ORIGINS = {
+    "consorcio.id_consorcio": ("agency", "agency_id"),
+    "consorcio.nome_consorcio": ("agency", "agency_name"),
+    "escala.id_escala": ("calendar", "service_id"),
+    "tarifa.id_tarifa": ("fare_attributes", "fare_id"),
+    "linha.id_linha": ("routes", "route_id"),
+    "linha.fk_id_consorcio": ("routes", "agency_id"),
+    "linha.fk_id_tarifa": ("fare_rules", "fare_id"),
+    "viagem.id_viagem": ("trips", "trip_id"),
+    "viagem.fk_id_linha": ("trips", "route_id"),
+    "viagem.fk_id_escala": ("trips", "service_id"),
+    "pontos_de_onibus.id_ponto": ("stops", "stop_id"),
+    "pontos_de_parada.fk_id_viagem": ("stop_times", "trip_id"),
+    "pontos_de_parada.fk_id_ponto": ("stop_times", "stop_id"),
+    "tarifa_consorcio.fk_id_consorcio": ("fare_attributes", "agency_id"),
+    "tarifa_consorcio.fk_id_tarifa": ("fare_attributes", "fare_id"),
+}
+
 # Declared maximum text length of the stored character columns.
 MAX_TEXT_LENGTH = 255
 
