@@ -1,80 +1,53 @@
 """Loading stop visits incrementally as stop-time files land.
 
 Stop-time files land in export order and Spark's file source takes them
-oldest first, so micro-batches follow the export.  Each partition first keeps
-only its first row per (trip, stop) (a stateless map-side combine, so copies
-of one pair cost one row per chunk in the shuffle).  Rows are then grouped by
-trip and handed to a stateful operator (``applyInPandasWithState``) whose
-state, kept in Spark's state store, is the set of stops already kept for that
-trip.  Each micro-batch keeps, per trip, the first row of every stop not kept
-before (by file modification time, file path, then row index in the file) and
-appends those rows through Spark's file sink.  A kept visit is never replaced
-by a later one.
-
-Checkpointed state and the file sink's commit log make the job exactly-once:
-stopping it at any point and running it again neither loses nor repeats a
-visit.  State grows with the number of (trip, stop) pairs; for large feeds
-run the session with the RocksDB state store provider.  Grouping by trip
-spreads a hub stop's visits over all trips, so no key is hot.
+oldest first, so micro-batches follow the export.  Each micro-batch is reduced
+to its first row per (trip, stop) -- by file modification time, file path, then
+row index in the file -- with an ordinary aggregate that combines before the
+shuffle.  Pairs that an earlier batch kept are then removed with an anti-join,
+so a kept visit is never replaced.  The stored visits are sorted by trip and
+read only in the batch's range of trips.
+
+Every batch is written once per batch id (:mod:`transitlake.streaming.batches`)
+and compared only with batches before it: stopping the job at any point and
+running it again neither loses nor repeats a visit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from transitlake.schema import NETWORK_SCHEMAS
+from transitlake.streaming.batches import batch_committed, read_batches, write_batch_once
 
 VISITS = NETWORK_SCHEMAS["pontos_de_parada"]
 STOP_TIME_SCHEMA = "trip_id string, stop_id string, stop_sequence int"
-STATE_SCHEMA = "stops array<string>"
-
-
-ORDER = ["_mtime", "_file", "_row"]
-
 
-def _first_per_pair(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
-    return rows.sort_values(ORDER, kind="stable").drop_duplicates(subset=keys, keep="first")
 
+def first_visits(rows: DataFrame) -> DataFrame:
+    """The first row of every (trip, stop) pair in ``rows``, as pontos_de_parada."""
+    place = F.struct("_mtime", "_file", "_row")
+    return rows.groupBy(F.col("trip_id").alias("fk_id_viagem"), F.col("stop_id").alias("fk_id_ponto")).agg(
+        F.min_by("stop_sequence", place).alias("sequencia"))
 
-def combine_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Map-side combine: within each Arrow chunk of a partition keep only the
-    first row per (trip, stop), so copies of one pair never travel together
-    through the shuffle."""
-    for rows in batches:
-        yield _first_per_pair(rows, ["trip_id", "stop_id"])
 
+def not_stored(visits: DataFrame, stored: DataFrame) -> DataFrame:
+    """``visits`` whose (trip, stop) pair ``stored`` does not hold."""
+    low, high = visits.agg(F.min("fk_id_viagem"), F.max("fk_id_viagem")).first()
+    near = stored.where(F.col("fk_id_viagem").isNull() | F.col("fk_id_viagem").between(F.lit(low), F.lit(high)))
+    near = near.select(F.col("fk_id_viagem").alias("_trip"), F.col("fk_id_ponto").alias("_stop"))
+    return visits.join(near, visits["fk_id_viagem"].eqNullSafe(near["_trip"])
+                       & visits["fk_id_ponto"].eqNullSafe(near["_stop"]), "left_anti")
 
-def keep_new_visits(key: tuple, batches: Iterator[pd.DataFrame],
-                    state: GroupState) -> Iterator[pd.DataFrame]:
-    """One trip's rows in this micro-batch → its visits to stops not kept before.
 
-    Chunks are reduced one at a time, so memory holds at most one row per
-    stop per chunk, whatever the trip's row count."""
-    seen = set(state.get[0]) if state.exists else set()
-    reduced = [_first_per_pair(chunk, ["stop_id"]) for chunk in batches]
-    firsts = _first_per_pair(pd.concat(reduced, ignore_index=True), ["stop_id"])
-    new = firsts[~firsts["stop_id"].isin(seen)]
-    if len(new):
-        seen.update(new["stop_id"].tolist())
-        state.update((sorted(seen, key=lambda s: (s is None, s or "")),))
-    yield pd.DataFrame({
-        "fk_id_viagem": new["trip_id"].astype(object),
-        "fk_id_ponto": new["stop_id"].astype(object),
-        "sequencia": new["stop_sequence"].astype("Int32"),
-    })
-
-
-def first_visit_stream(spark: SparkSession, landing_dir: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming plan: landed stop times → first visits not kept before.
+def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
+                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Drain the landing folder of Parquet stop-time files into the stored
+    visits at ``out_dir`` (``availableNow``), then return every stored visit.
 
-    Files are ordered as the file source takes them (modification time, then
-    path) and rows by their index in the file."""
+    Run it again after more files land or after a stop: the checkpoint resumes
+    at the first unprocessed file."""
     reader = spark.readStream.schema(STOP_TIME_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -83,29 +56,16 @@ def first_visit_stream(spark: SparkSession, landing_dir: str,
         F.col("_metadata.file_modification_time").alias("_mtime"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"))
-    combined = rows.mapInPandas(combine_in_partition, rows.schema)
-    return combined.groupBy("trip_id").applyInPandasWithState(
-        keep_new_visits, VISITS, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
 
-def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
-                            checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the landing folder of Parquet stop-time files into the stored
-    visits at ``out_dir`` (``availableNow``), then return every stored visit.
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        if batch_committed(out_dir, batch_id):
+            return
+        new = not_stored(first_visits(batch), read_batches(batch.sparkSession, out_dir, VISITS, before=batch_id))
+        write_batch_once(new.orderBy("fk_id_viagem", "fk_id_ponto"), out_dir, batch_id)
 
-    Run it again after more files land or after a stop: the checkpoint resumes
-    at the first unprocessed file with the state of every trip so far."""
-    query = (first_visit_stream(spark, landing_dir, max_files_per_trigger).writeStream
-             .format("parquet")
-             .option("path", out_dir)
+    query = (rows.writeStream.foreachBatch(keep_new)
              .option("checkpointLocation", checkpoint_dir)
-             .outputMode("append")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return stored_visits(spark, out_dir)
-
-
-def stored_visits(spark: SparkSession, out_dir: str) -> DataFrame:
-    """pontos_de_parada as committed by the stream so far."""
-    return spark.read.schema(VISITS).parquet(out_dir)
+    return read_batches(spark, out_dir, VISITS)
