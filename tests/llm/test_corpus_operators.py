@@ -15,7 +15,7 @@ from transitlake.llm.minhash_dedup import drop_near_duplicates, minhash_groups
 from transitlake.llm.packing import best_fit, pack_documents
 from transitlake.llm.personal_data import find_personal_data, spans_text, without_personal_data
 from transitlake.llm.projection_dedup import projection_groups
-from transitlake.llm.quality import quality_scores, train
+from transitlake.llm.quality import good_documents, quality_scores, train
 from transitlake.llm.source_mixing import mix_sources, mixed_documents
 from transitlake.llm.token_counts import document_token_counts
 from transitlake.llm.token_ids import tokenizer_file
@@ -179,6 +179,25 @@ def test_visible_text(spark):
     assert [r.text for r in page_texts(rows).collect()] == ["", ""]
 
 
+@pytest.mark.parametrize("stage", ["quality", "near-duplicates", "personal data", "mixing"])
+def test_stages_return_extra_columns_of_any_name(spark, stage):
+    """Columns named like working columns, and one with a dot, come back unchanged."""
+    extra = ["_doc", "_text", "_score", "_row", "_base", "_spans", "_fields", "_copy", "_copies", "copies", "hash", "size",
+             "kept", "rows", "mix", "place", "a.b"]
+    rows = [(i, f"{sentence(random.Random(i), 30)} user{i}@mail.example.com", "s", *range(len(extra))) for i in range(9)]
+    docs = spark.createDataFrame([*rows, (None, None, None, *range(len(extra)))],
+                                 "doc_id int, text string, source string, " + ", ".join(f"`{c}` int" for c in extra))
+    labels = spark.createDataFrame([(i, 1) for i in range(9)], "doc_id long, quality int")
+    run = {"quality": lambda: good_documents(docs, labels), "near-duplicates": lambda: drop_near_duplicates(docs),
+           "personal data": lambda: without_personal_data(docs), "mixing": lambda: mixed_documents(docs)}
+    found = run[stage]()
+    assert found.dtypes == docs.dtypes
+    found = found.collect()
+    assert found and all(tuple(r)[3:] == tuple(range(len(extra))) for r in found)
+    if stage in ("near-duplicates", "personal data"):
+        assert len(found) == 10
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOC)
     assert minhash_groups(none).count() == 0

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components, paired_blocks
-from transitlake.llm.tables import stored, text_slices
+from transitlake.llm.tables import stored, text_slices, whole_rows
 from transitlake.llm.words import mixed, shingle_sets
 
 BANDS, ROWS = 48, 6
@@ -145,10 +145,11 @@ def minhash_groups(docs: DataFrame, min_percent: int = 75) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns."""
     groups = minhash_groups(docs)
-    kept = groups.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("kept").alias("kept"))
-    known = docs.join(kept.where("kept").select("doc_id"), "doc_id").select(*docs.columns)
-    one = known.withColumn("_copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")))
-    return one.where("_copy = 1").drop("_copy").unionByName(docs.where("doc_id IS NULL"))
+    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    rows = whole_rows(docs, F.col("doc_id").cast("long"), F.xxhash64("text").alias("hash"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
+    one = rows.join(kept, "doc_id").withColumn("copy", copy).where("copy = 1")
+    return one.select("_doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_duplicate_documents(spark, sf_dir: str) -> DataFrame:

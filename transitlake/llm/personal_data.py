@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.tables import stored
+from transitlake.llm.tables import stored, whole_rows
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT = "context"
@@ -140,7 +140,7 @@ def spans_text(spans: Column) -> Column:
 def without_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with each span replaced by its kind, such as ``[email]``; null texts stay null."""
     names = F.array(*map(F.lit, (*KINDS, CONTEXT)))
-    found = find_personal_data(docs, docs.columns)
+    found = find_personal_data(whole_rows(docs, "text"), ["_doc"]).withColumn("text", F.col("_doc.text"))
 
     def step(state: Column, span: Column) -> Column:
         between = F.substring("text", state["at"] + 1, span["start"] - state["at"])
@@ -152,7 +152,8 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     masked = F.aggregate("_spans", start, step, lambda s: F.concat(
         s["out"], F.substring("text", s["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))).select(*docs.columns)
+    text = F.when(F.size("_spans") > 0, masked).otherwise(F.col("text"))
+    return found.select(F.col("_doc").withField("text", text).alias("_doc")).select("_doc.*")
 
 
 def personal_data_spans(spark, sf_dir: str) -> DataFrame:

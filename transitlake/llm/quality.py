@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.tables import text_slices
+from transitlake.llm.tables import text_slices, whole_rows
 from transitlake.llm.words import text_bytes
 
 CHUNK, WIDTH, FILTERS = 256, 5, 16
@@ -152,8 +152,8 @@ def quality_scores(docs: DataFrame, network: ByteNetwork, keep: list[str]) -> Da
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose score reaches KEEP_FROM, with all their columns."""
-    scored = quality_scores(docs, train(docs, labels), docs.columns)
-    return scored.where(F.col("_score") >= KEEP_FROM).select(*docs.columns)
+    scored = quality_scores(whole_rows(docs, "text"), train(docs, labels), ["_doc"])
+    return scored.where(F.col("_score") >= KEEP_FROM).select("_doc.*")
 
 
 def document_quality(spark, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import union_all
-from transitlake.llm.tables import stored
+from transitlake.llm.tables import stored, whole_rows
 
 BLOCK = 256
 """Documents that meet in one block of the reduction tree."""
@@ -130,13 +130,12 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
     """The mix itself: every document, with all its columns, as often as it is taken."""
-    copies = mix_sources(docs).groupBy("doc_id", "source", "size").agg(F.first("copies").alias("_copies")).where(
-        "_copies > 0").select(F.col("doc_id").alias("_id"), F.col("source").alias("_source"),
-                              F.col("size").alias("_size"), "_copies")
-    same = (F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-            & (word_count(F.col("text")) == F.col("_size")))
-    taken = docs.join(copies, same)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns)
+    key = ["doc_id", "source", "size"]
+    copies = mix_sources(docs).groupBy(*key).agg(F.first("copies").alias("copies")).where("copies > 0")
+    rows = whole_rows(docs, F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")).alias("rows")
+    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"mix.{name}")) for name in key]
+    taken = rows.join(copies.alias("mix"), same)
+    return taken.select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")
 
 
 def mixed_words(spark, sf_dir: str) -> DataFrame:

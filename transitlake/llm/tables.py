@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transitlake.session import checkpoint_table_dir
 
@@ -19,6 +20,12 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_rows(docs: DataFrame, *columns) -> DataFrame:
+    """Each row as one column ``_doc`` beside the given columns, so that no column
+    of ``docs`` clashes with a working column; ``select("_doc.*")`` gives it back."""
+    return docs.select(F.struct("*").alias("_doc"), *columns)
+
+
 def text_runs(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
     """Cut texts into runs (first, end) of about ``max_bytes``, so that working
     memory follows the text and not the number of rows.  A single longer text
