@@ -106,10 +106,11 @@ def minhash_groups(docs: DataFrame, min_percent: int = 75) -> DataFrame:
     sketches = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketches, SKETCH))
     classes = stored(sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                      .agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands")))
-    bucket = Window.partitionBy("band").orderBy("head")
-    links = (classes.select("head", F.explode("bands").alias("band"))
-             .withColumn("other", F.first("head").over(bucket))
-             .where("head <> other").select(F.col("head").alias("a"), F.col("other").alias("b")))
+    # least heads are pre-aggregated and joined back, so a bucket of any size can be split
+    buckets = classes.select("head", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.min("head").alias("other"), F.max("head").alias("last")).where("other < last")
+    links = (buckets.join(shared, "band").where("head <> other")
+             .select(F.col("head").alias("a"), F.col("other").alias("b")))
     candidates = connected_components(links)
 
     sizes = classes.groupBy(F.col("head").alias("node")).agg(F.sum("n_shingles").alias("n"))
