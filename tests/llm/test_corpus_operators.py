@@ -148,6 +148,22 @@ def test_embedding_groups_match_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903, 904))
 
 
+@pytest.mark.parametrize("sizes", [{}, {"WINDOW": 64, "BLOCK_ROWS": 64, "RUN_ROWS": 1000}])
+def test_isolated_pairs_of_vectors_with_a_common_direction(spark, monkeypatch, sizes):
+    """Found by comparing all pairs and, with small windows and blocks, by sorted passes."""
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"transitlake.llm.projection_dedup.{name}", size)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(5000, 64)) / 8 + np.eye(64)[0]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = rng.normal(size=(1000, 64))
+    aside -= (aside * x[:1000]).sum(1, keepdims=True) * x[:1000]
+    x[1000:2000] = 0.905 * x[:1000] + (1 - 0.905**2) ** 0.5 * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in projection_groups(table).collect()}
+    assert sum(found[i] == found[i + 1000] for i in range(1000)) >= 995
+
+
 def test_top_k_matches_brute_force(spark):
     x, table = vectors(spark)
     table = table.select("vec_id", whole_numbers(F.col("embedding")).alias("vector"))

@@ -1,28 +1,35 @@
 """Near-duplicate embeddings by sorted projection passes.
 
-Each pass draws random hyperplanes, writes the sides a vector lies on as one
-long hash and sorts all vectors by it, so similar vectors tend to lie close
-together.  Every vector is compared with a bounded window of its followers.
-Pairs verified in any pass are joined into groups, and links inside a group
-are then counted exactly.
+Each pass draws random hyperplanes through the centre of the vectors, writes
+the sides a vector lies on as one long hash and sorts all vectors by it, so
+similar vectors tend to lie close together.  Every vector is compared with a
+bounded window of its followers.  A sample of the vectors tells how crowded
+their surroundings are and so how many passes it takes; where comparing all
+pairs takes no more, all pairs are compared.  Verified pairs are joined into
+groups, and links inside a group are then counted exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, ceil, log, log2, pi
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components, paired_blocks
 from transitlake.llm.tables import stored
 
-WINDOW = 32
+WINDOW = 1024
+RUN_ROWS = 16_384
+"""Sorted rows that one task compares at once."""
+
 PARTITION_ROWS = 100_000
 BLOCK_ROWS = 4096
+SAMPLE_ROWS = 2048
+HASH_BITS = 64
 
 
 def usable(vector: Column) -> Column:
@@ -31,13 +38,48 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def passes_needed(rows: int, min_cosine: float, recall: float, window: int = WINDOW) -> int:
-    """Passes after which a pair at exactly ``min_cosine`` has met with probability ``recall``.
+def passes_needed(sample: np.ndarray, rows: int, min_cosine: float, recall: float, window: int, limit: int) -> int:
+    """Passes after which isolated pairs at exactly ``min_cosine`` have met with probability ``recall``.
 
-    Among ``rows`` sorted vectors, a pair falls into one window if its first
-    log2(rows / window) hyperplanes agree."""
-    shared = (1 - acos(min_cosine) / pi) ** max(1.0, log2(max(rows, 2) / window))
-    return ceil(log(1 - recall) / log(1 - shared))
+    ``sample`` holds some of the ``rows`` vectors, at length one.  Two vectors
+    lie on the same side of a hyperplane with a probability that follows from
+    their angle at the centre.  This gives the number of leading sides after
+    which those still beside a vector fit into one ``window``, and the chance that
+    a partner drawn at random is among them.  Returns 0 if that takes ``limit``
+    passes or more.
+    """
+    centre = sample.mean(0)
+
+    def centred(x: np.ndarray) -> np.ndarray:
+        x = x - centre
+        return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
+
+    def same_side(cosine: np.ndarray) -> np.ndarray:
+        return 1 - np.arccos(np.clip(cosine, -1, 1)) / np.pi
+
+    aside = np.random.default_rng(0).standard_normal(sample.shape)
+    aside -= (aside * sample).sum(1, keepdims=True) * sample
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-12)
+    partners = min_cosine * sample + max(0.0, 1 - min_cosine**2) ** 0.5 * aside
+    x = centred(sample)
+    together = same_side((x * centred(partners)).sum(1))
+
+    each = same_side(x @ x.T)
+    beside = (sample @ sample.T < min_cosine) * (rows / len(sample))
+    sides = np.zeros(len(sample))
+    for _ in range(HASH_BITS):
+        crowded = beside.sum(1) > window / 2
+        if not crowded.any():
+            break
+        sides += crowded
+        beside *= each
+    meet, missed, passes = together**sides, np.ones(len(sample)), 0
+    while missed.mean() > 1 - recall:
+        missed *= 1 - meet
+        passes += 1
+        if passes >= limit:
+            return 0
+    return passes
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -47,33 +89,35 @@ def unit_rows(vectors: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def spanning_links(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
-    """A subset of the links that joins the same nodes."""
-    head: dict[int, int] = {}
-
-    def top(x: int) -> int:
-        while head.setdefault(x, x) != x:
-            head[x] = x = head[head[x]]
-        return x
-
+def spanning_links(near: np.ndarray) -> np.ndarray:
+    """Some true cells (row, column) that join the same rows and columns as all of them."""
+    rows, columns = near.any(1), near.any(0)
     links = []
-    for x, y in zip(a.tolist(), b.tolist(), strict=True):
-        p, q = top(x), top(y)
-        if p != q:
-            head[max(p, q)] = min(p, q)
-            links.append((x, y))
-    return links
-
-
-def _hashed(passes: int):
+    for root in np.flatnonzero(rows).tolist():
+        reached = [root] if rows[root] else []
+        rows[root] = False
+        while reached:
+            row = reached.pop()
+            for column in np.flatnonzero(near[row] & columns).tolist():
+                columns[column] = False
+                more = np.flatnonzero(near[:, column] & rows).tolist()
+                rows[more] = False
+                reached += more
+                links += [(row, column), *((other, column) for other in more)]
+    return np.array(links, np.int64).reshape(-1, 2)
+
+
+def _hashed(plans: dict[int, tuple[int, np.ndarray]]):
+    """Hashes of each pass for the vector lengths in ``plans``, which has their passes and centres."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("length").to_numpy()
-            for length in np.unique(lengths):
+            for length in set(np.unique(lengths).tolist()) & plans.keys():
+                passes, centre = plans[length]
                 same = batch.filter(pa.array(lengths == length))
-                x = unit_rows(same.column("vector"))
+                x = unit_rows(same.column("vector")) - centre
                 for k in range(passes):
-                    planes = np.random.default_rng([k, int(length)]).standard_normal((int(length), 64))
+                    planes = np.random.default_rng([k, length]).standard_normal((length, HASH_BITS))
                     bits = np.packbits(x @ planes > 0, axis=1).view(">u8").astype(np.int64).ravel()
                     yield pa.record_batch([pa.array(np.full(len(x), k, np.int32)), same.column("length"),
                                            pa.array(bits), same.column("head"), same.column("vector")],
@@ -81,9 +125,12 @@ def _hashed(passes: int):
     return hashes
 
 
-def projection_groups(vectors: DataFrame, min_cosine: float = 0.9, recall: float = 0.95) -> DataFrame:
+def projection_groups(vectors: DataFrame, min_cosine: float = 0.9, recall: float = 0.999) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine``, whatever their labels.
 
+    A pair that no other vector links is found with probability ``recall`` at
+    exactly ``min_cosine``, and more surely above it.
+
     ``vectors`` has vec_id and embedding.  Returns one row per input row:
     vec_id, n_links (other rows linked directly), component_id (smallest vec_id
     reachable, itself included) and kept (vec_id = component_id).  Equal
@@ -96,36 +143,71 @@ def projection_groups(vectors: DataFrame, min_cosine: float = 0.9, recall: float
     fit = rows.where(usable(F.col("vector")) & F.col("vec_id").isNotNull())
     classes = stored(fit.groupBy("vector").agg(F.min("vec_id").alias("head"), F.count("*").alias("copies"))
                      .withColumn("length", F.size("vector")))
-    total = classes.count()
-    passes = passes_needed(total, min_cosine, recall)
-
-    order = ["pass", "length", "hash", "head"]
-    vector_type = classes.schema["vector"].dataType.simpleString()
-    hashed = classes.mapInArrow(_hashed(passes), f"pass int, length int, hash long, head long, vector {vector_type}")
-    parts = max(1, ceil(total * passes / PARTITION_ROWS))
-    in_order = stored(hashed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                      .withColumn("part", F.spark_partition_id())
-                      .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
-    # the first rows of each partition also follow the last rows of the one before
-    followers = in_order.where(F.col("place") < WINDOW).withColumn("part", F.col("part") - 1)
-
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in order]).combine_chunks()
+    totals = classes.groupBy("length").agg(F.count("*").alias("total"))
+    sample = classes.join(totals, "length").where(
+        F.pmod(F.xxhash64("head"), F.ceil(F.col("total") / SAMPLE_ROWS)) == 0)
+
+    def plan(table: pa.Table) -> pa.Table:
+        x, total = unit_rows(table["vector"].combine_chunks()), table["total"][0].as_py()
+        # comparing all pairs reads each vector once for every block
+        passes = passes_needed(x, total, min_cosine, recall, WINDOW, ceil(total / BLOCK_ROWS))
+        return pa.table({"length": table["length"][:1], "total": [total], "passes": [passes],
+                         "centre": [x.mean(0)]})
+
+    plans = stored(sample.groupBy("length").applyInArrow(plan, "length int, total long, passes long, centre array<double>"))
+    sorted_lengths = plans.where("passes > 0").collect()
+
+    def links(heads: pa.ChunkedArray, others: pa.ChunkedArray, x: np.ndarray, y: np.ndarray, same: bool) -> np.ndarray:
+        near = x @ y.T >= min_cosine
+        if same:
+            np.fill_diagonal(near, False)
+        cells = spanning_links(near)
+        return np.stack([heads.to_numpy()[cells[:, 0]], others.to_numpy()[cells[:, 1]]], 1)
+
+    def compare_blocks(table: pa.Table) -> pa.Table:
+        first, second = table["first"][0].as_py(), table["second"][0].as_py()
+        block = table["block"].to_numpy()
+        left, right = (table.filter(pa.array(block == b)) for b in (first, second))
+        pairs = np.zeros((0, 2), np.int64)
+        if left.num_rows and right.num_rows:
+            x, y = (unit_rows(side["vector"].combine_chunks()) for side in (left, right))
+            pairs = links(left["head"], right["head"], x, y, first == second)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    blocks = classes.join(plans.where("passes = 0").select("length", "total"), "length")
+    found = (paired_blocks(blocks, "length", "head", F.ceil(F.col("total") / BLOCK_ROWS))
+             .groupBy("length", "first", "second").applyInArrow(compare_blocks, "a long, b long"))
+
+    def compare_runs(table: pa.Table) -> pa.Table:
+        table = table.sort_by("place").combine_chunks()
         group = np.stack([table[c].to_numpy() for c in ("pass", "length")])
         cuts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
-        a, b = [], []
+        pairs = [np.zeros((0, 2), np.int64)]
         for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows], strict=True):
-            heads = table["head"].slice(i, j - i).to_numpy()
-            x = unit_rows(table["vector"].slice(i, j - i).combine_chunks())
-            for step in range(1, min(WINDOW + 1, j - i)):
-                near = np.einsum("ij,ij->i", x[:-step], x[step:]) >= min_cosine
-                a.append(heads[:-step][near])
-                b.append(heads[step:][near])
-        links = spanning_links(np.concatenate([*a, []]).astype(np.int64), np.concatenate([*b, []]).astype(np.int64))
-        links = np.array(links, np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    found = in_order.unionByName(followers).groupBy("part").applyInArrow(compare, "a long, b long")
+            heads, x = table["head"].slice(i, j - i), unit_rows(table["vector"].slice(i, j - i).combine_chunks())
+            for at in range(0, j - i, WINDOW):
+                pairs.append(links(heads[at:], heads[at:], x[at:at + WINDOW], x[at:at + 2 * WINDOW], True))
+        pairs = np.concatenate(pairs)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    if sorted_lengths:
+        order = ["pass", "length", "hash", "head"]
+        vector_type = classes.schema["vector"].dataType.simpleString()
+        hashed = classes.mapInArrow(_hashed({p.length: (p.passes, np.array(p.centre)) for p in sorted_lengths}),
+                                    f"pass int, length int, hash long, head long, vector {vector_type}")
+        parts = ceil(sum(p.total * p.passes for p in sorted_lengths) / PARTITION_ROWS)
+        in_order = stored(hashed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+                          .withColumn("part", F.spark_partition_id())
+                          .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
+        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+        before = in_order.groupBy("part").agg(F.count("*").alias("n")).select(
+            "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+        placed = in_order.join(F.broadcast(before), "part").withColumn("place", F.col("before") + F.col("place"))
+        # the first rows of each run also follow the last rows of the one before
+        run = F.floor(F.col("place") / RUN_ROWS)
+        runs = F.when(F.col("place") % RUN_ROWS < WINDOW, F.array(run, run - 1)).otherwise(F.array(run))
+        found = found.unionByName(placed.withColumn("run", F.explode(runs)).groupBy("run")
+                                  .applyInArrow(compare_runs, "a long, b long"))
     groups = connected_components(found).withColumnRenamed("node", "head")
 
     def count_links(table: pa.Table) -> pa.Table:
