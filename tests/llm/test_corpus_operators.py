@@ -195,6 +195,18 @@ def test_visible_text(spark):
     assert [r.text for r in page_texts(rows).collect()] == ["", ""]
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<head><title>t</title><p>Hello", "Hello"),
+    ("<head><meta charset=utf-8>\n<style>p {}</style>Hello <b>you</b>", "Hello you"),
+    ("<head><noscript><img src=x>no</noscript><title>t</title></head><body>Hello", "Hello"),
+    ('<a title="A hidden gem">text</a>', "text"),
+    ("<a title='set style=display:none here'>text</a>", "text"),
+    ("a<i class=x HIDDEN>b</i><i hidden=''>c</i><i style='color: red; Display : none'>d</i><i style=visibility:hidden>e</i>", "a"),
+])
+def test_only_hidden_text_is_left_out(page, text):
+    assert visible_text(page) == text
+
+
 @pytest.mark.parametrize("stage", ["quality", "near-duplicates", "personal data", "mixing"])
 def test_stages_return_extra_columns_of_any_name(spark, stage):
     """Columns named like working columns, and one with a dot, come back unchanged."""

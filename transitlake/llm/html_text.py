@@ -22,12 +22,16 @@ WIDEST_CELL = 60
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
-_HIDING = re.compile(r"\shidden(?=[\s=/]|$)|style\s*=\s*[\"']?[^\"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_ATTRIBUTE = re.compile(r"([^\s/=>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
+_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPAN = re.compile(r"\scolspan\s*=\s*[\"']?(\d{1,3})", re.I)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title iframe noembed noframes xmp".split())
 UNSEEN = frozenset("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+"""Any other element, and any text, ends a head that is still open."""
+
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure".split())
 BLOCKS = SPACED | frozenset(("address article aside body center dd details dialog div dt fieldset figcaption footer "
                              "form header hr html legend li main menu nav option section summary tr caption").split())
@@ -68,12 +72,17 @@ def build_tree(page: str) -> Element:
             if tag in scope:
                 return
 
+    def add_text(text: str) -> None:
+        if open_elements[-1].tag == "head" and text.strip():
+            close({"head"}, ())
+        open_elements[-1].children.append(text)
+
     while at < len(page):
         found = _TAG.search(page, at)
         if not found:
             break
         if found.start() > at:
-            open_elements[-1].children.append(html.unescape(page[at:found.start()]))
+            add_text(html.unescape(page[at:found.start()]))
         at = found.end()
         tag = (found[2] or "").lower()
         if not tag or tag == "html":
@@ -81,6 +90,8 @@ def build_tree(page: str) -> Element:
         if found[1]:
             close({tag}, () if tag in BLOCKS else _PARAGRAPH_SCOPE)
             continue
+        if open_elements[-1].tag == "head" and tag not in IN_HEAD:
+            close({"head"}, ())
         if tag in IMPLIED_ENDS:
             close(*IMPLIED_ENDS[tag])
         if tag in BLOCKS:
@@ -96,10 +107,21 @@ def build_tree(page: str) -> Element:
             open_elements.append(element)
             count[tag] += 1
     if at < len(page):
-        open_elements[-1].children.append(html.unescape(page[at:]))
+        add_text(html.unescape(page[at:]))
     return root
 
 
+def is_hidden(attributes: str) -> bool:
+    """Whether an element's attributes hide it."""
+    lower = attributes.lower()
+    if "hidden" not in lower and "style" not in lower:
+        return False
+    values: dict[str, str] = {}
+    for name, *value in _ATTRIBUTE.findall(lower):
+        values.setdefault(name, "".join(value))
+    return "hidden" in values or bool(_HIDING.search(html.unescape(values.get("style", ""))))
+
+
 class Page:
     """Text under construction: collapses white space and keeps blocks apart."""
 
@@ -174,7 +196,7 @@ def visible_text(page: str | None) -> str:
                 pages[-1].lines(item.strip("\n").split("\n"))
             else:
                 pages[-1].write(item)
-        elif item.tag not in UNSEEN and not _HIDING.search(item.attributes):
+        elif item.tag not in UNSEEN and not is_hidden(item.attributes):
             tag, out = item.tag, pages[-1]
             gap = 2 if tag in SPACED and not (lists and tag in _LISTS) else 1 if tag in BLOCKS or tag == "br" else 0
             out.line(gap) if gap else None
