@@ -63,6 +63,17 @@ def test_minhash_groups_match_all_pairs(docs):
     assert sorted(r.doc_id for r in kept.where("doc_id IS NOT NULL").collect()) == sorted(set(group.values()))
 
 
+def test_texts_that_share_an_id_are_different_documents(spark):
+    rng = random.Random(5)
+    texts = [sentence(rng, 40) for _ in range(4)]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[2]), (2, texts[1]), (3, texts[3]), (4, f"{texts[3]} more"), (5, ""), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([*rows[:3], rows[4], *rows[6:]], key=str)
+    found = {(r.doc_id, r.component_id) for r in minhash_groups(docs).collect()}
+    assert found == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 5)}
+
+
 def test_personal_data_spans_and_context(spark):
     known = [(i, f"é contact: user{i}@mail.example.com.", "x") for i in range(4)]
     rows = [*known, (9, "contact: desk-42 and 10.0.0.256 or 10.0.0.255", "x"), (10, None, "x"), (11, "", "x"),

@@ -32,7 +32,7 @@ _FACTOR = _rng.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2)
 _SHIFT = _rng.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 _BAND = _rng.integers(0, 2**63, (BANDS, ROWS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
-SKETCH = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+SKETCH = "doc_id long, hash long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -55,10 +55,10 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = mixed((minima * _BAND).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             ends = np.concatenate([[0], np.cumsum(sizes > 0) * BANDS]).astype(np.int32)
             yield pa.record_batch([
-                part.column("doc_id"), pa.array(sizes), pa.array(sums[:, 0].view(np.int64)),
+                part.column("doc_id"), part.column("hash"), pa.array(sizes), pa.array(sums[:, 0].view(np.int64)),
                 pa.array(sums[:, 1].view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.ravel().view(np.int64)))],
-                names=["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+                names=["doc_id", "hash", "n_shingles", "set_a", "set_b", "bands"])
 
 
 def similar_forest(ids: np.ndarray, sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
@@ -92,33 +92,27 @@ def similar_forest(ids: np.ndarray, sets: list[np.ndarray], min_percent: int) ->
     return links
 
 
-def minhash_groups(docs: DataFrame, min_percent: int = 75) -> DataFrame:
-    """Groups of documents linked by a shingle-set similarity of at least ``min_percent``.
+def _text_groups(docs: DataFrame, min_percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sketches of all rows, and the distinct texts with the first row of their group.
 
-    ``docs`` has doc_id and text.  Returns one row per input row: doc_id,
-    n_shingles, component_id (smallest doc_id reachable by links, itself
-    included) and kept (doc_id = component_id).  Exact copies are merged
-    before the search.  Texts that are null or without words have no shingles
-    and link with nothing.  Rows that share a doc_id count as one document.  A
-    row without doc_id links with nothing: its component_id is null and it is
-    kept.
-    """
-    sketches = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_sketches, SKETCH))
+    Every distinct set of shingles is a node of its own, whatever ids its rows
+    have.  ``least`` is the smallest doc_id of a group with its text's hash."""
+    rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("hash"))
+    sketches = stored(rows.mapInArrow(_sketches, SKETCH))
     classes = stored(sketches.where("doc_id IS NOT NULL AND n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                     .agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands")))
-    # least heads are pre-aggregated and joined back, so a bucket of any size can be split
-    buckets = classes.select("head", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").agg(F.min("head").alias("other"), F.max("head").alias("last")).where("other < last")
-    links = (buckets.join(shared, "band").where("head <> other")
-             .select(F.col("head").alias("a"), F.col("other").alias("b")))
+                     .agg(F.min(F.struct("doc_id", "hash")).alias("head"), F.first("bands").alias("bands"))
+                     .withColumn("node", F.monotonically_increasing_id()))
+    # least nodes are pre-aggregated and joined back, so a bucket of any size can be split
+    buckets = classes.select("node", F.explode("bands").alias("band"))
+    shared = buckets.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("last")).where("other < last")
+    links = (buckets.join(shared, "band").where("node <> other")
+             .select(F.col("node").alias("a"), F.col("other").alias("b")))
     candidates = connected_components(links)
 
-    sizes = classes.groupBy(F.col("head").alias("node")).agg(F.sum("n_shingles").alias("n"))
-    members = candidates.join(sizes, "node")
+    members = candidates.join(classes.select("node", "head.*", F.col("n_shingles").alias("n")), "node")
     groups = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n") / BLOCK_SHINGLES)).alias("blocks"))
     members = paired_blocks(members.join(groups, "component"), "component", "node", F.col("blocks"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").where("text IS NOT NULL")
 
     def compare(table: pa.Table) -> pa.Table:
         sets, ids = [], []
@@ -130,26 +124,44 @@ def minhash_groups(docs: DataFrame, min_percent: int = 75) -> DataFrame:
         pairs = np.array(similar_forest(np.array(ids), sets, min_percent), np.int64).reshape(-1, 2)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    confirmed = (texts.join(members.select("node", "component", "first", "second"), "node")
+    confirmed = (rows.where("text IS NOT NULL")
+                 .join(members.select("doc_id", "hash", "node", "component", "first", "second"), ["doc_id", "hash"])
                  .groupBy("component", "first", "second").applyInArrow(compare, "a long, b long"))
-    groups = connected_components(confirmed)
+    known = classes.drop("bands").join(connected_components(confirmed), "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    least = known.groupBy("component").agg(F.min("head").alias("least"))
+    return sketches, known.join(least, "component").select("set_a", "set_b", "n_shingles", "least")
 
-    heads = classes.select("set_a", "set_b", "n_shingles", "head")
-    final = sketches.drop("bands").join(heads, ["set_a", "set_b", "n_shingles"], "left").join(
-        groups.withColumnRenamed("node", "head"), "head", "left")
-    component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "head")).otherwise(F.col("doc_id"))
+
+def minhash_groups(docs: DataFrame, min_percent: int = 75) -> DataFrame:
+    """Groups of documents linked by a shingle-set similarity of at least ``min_percent``.
+
+    ``docs`` has doc_id and text.  Returns one row per input row: doc_id,
+    n_shingles, component_id (smallest doc_id reachable by links, itself
+    included) and kept (doc_id = component_id).  Exact copies are merged
+    before the search.  Texts that are null or without words have no shingles
+    and link with nothing.  Only texts link rows: different texts under one
+    doc_id are different documents.  A row without doc_id links with nothing:
+    its component_id is null and it is kept.
+    """
+    sketches, texts = _text_groups(docs, min_percent)
+    final = sketches.drop("bands").join(texts, ["set_a", "set_b", "n_shingles"], "left")
+    component = F.when(F.col("n_shingles") > 0, F.col("least.doc_id")).otherwise(F.col("doc_id"))
     return (final.withColumn("component_id", F.when(F.col("doc_id").isNotNull(), component))
             .select("doc_id", "n_shingles", "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
 
 
-def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of near-duplicates, with all its columns."""
-    groups = minhash_groups(docs)
-    kept = groups.where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+def drop_near_duplicates(docs: DataFrame, min_percent: int = 75) -> DataFrame:
+    """One document of each group of near-duplicates, with all its columns.
+
+    Rows without doc_id or without words are in no group and stay."""
+    sketches, texts = _text_groups(docs, min_percent)
+    wordless = sketches.where("doc_id IS NOT NULL AND n_shingles = 0").select("doc_id", "hash", F.lit(True).alias("all"))
+    kept = texts.select("least.*", F.lit(False).alias("all")).unionByName(wordless).distinct()
     rows = whole_rows(docs, F.col("doc_id").cast("long"), F.xxhash64("text").alias("hash"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("hash"))
-    one = rows.join(kept, "doc_id").withColumn("copy", copy).where("copy = 1")
+    copy = F.row_number().over(Window.partitionBy("doc_id", "hash").orderBy("all"))
+    one = rows.join(kept, ["doc_id", "hash"]).withColumn("copy", copy).where("copy = 1 OR all")
     return one.select("_doc.*").unionByName(docs.where("doc_id IS NULL"))
 
 
