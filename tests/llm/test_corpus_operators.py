@@ -104,6 +104,17 @@ def test_mixing_meets_targets_and_repeats(docs):
     assert mixed_documents(docs).count() == sum(r.copies for r in first)
 
 
+def test_repeated_rows_do_not_move_a_source_off_its_target(spark):
+    rows = [(None if i < 50 else i, "s", "word " * 100) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = mix_sources(docs, weights=(1,), share=1.23).collect()
+    assert len(mix) == 150
+    assert abs(sum(r.size * r.copies for r in mix) - 1.23 * 15_000) < 100
+    taken = mixed_documents(docs, weights=(1,), share=1.23)
+    assert taken.count() == sum(r.copies for r in mix)
+    assert taken.where("doc_id IS NULL").count() == sum(r.copies for r in mix if r.doc_id is None)
+
+
 def test_packing_is_an_exact_round_trip(docs):
     from tokenizers import Tokenizer
 

@@ -63,7 +63,7 @@ def _meet(state: Column, other: Column) -> Column:
     held = state["held"]
     s, p, t, q = held["words"], held["part"], other["words"], other["part"]
     gain, loss = F.least(s * (1 - p), t * q), F.least(s * p, t * (1 - q))
-    gains = _chance(held["doc_id"], other["doc_id"], s, t) * (gain + loss) < loss
+    gains = _chance(held["doc_id"], held["hash"], other["doc_id"], other["hash"], s, t) * (gain + loss) < loss
     filled, emptied = s * (1 - p) <= t * q, s * p <= t * (1 - q)
     settled = F.when(gains, filled).otherwise(emptied)
     held_part = F.when(gains, F.when(filled, 1.0).otherwise(p + gain / s)).otherwise(
@@ -75,41 +75,42 @@ def _meet(state: Column, other: Column) -> Column:
                     F.array_append(state["done"], F.when(settled, held).otherwise(other)).alias("done"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
-                max_repeats: int = 2) -> DataFrame:
-    """Decide how often the mix takes each document.
+def _row_key() -> list[Column]:
+    """What tells rows apart; those that agree in all of it are repeats of one document."""
+    return [F.col("doc_id").cast("long"), F.col("source"), word_count(F.col("text")).alias("size"),
+            F.xxhash64("text").alias("hash")]
 
-    ``docs`` has doc_id, source and text.  Returns one row per input row:
-    doc_id, source, size (words; 0 for null text), source_size, target (words
-    to take from its source) and copies, 0 to ``max_repeats``.  Expected copies
-    are target / source_size for every document of a source, and a source's
-    taken words miss its target by less than one document.  Rows that agree in
-    doc_id, source and size are decided together.  Decisions depend only on the
-    rows, so a rerun repeats them.
-    """
-    sized = stored(docs.select(F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")))
+
+def _decisions(docs: DataFrame, weights: tuple[int, ...], share: float, max_repeats: int) -> DataFrame:
+    """How often the mix takes each document and its repeats.
+
+    Of the ``rows`` equal rows, the first ``more`` are taken ``whole`` + 1
+    times and the others ``whole`` times."""
+    sized = stored(docs.select(*_row_key()))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = stored(source_targets(totals, weights, share, max_repeats))
 
-    units = (sized.groupBy("source", "doc_id", "size").agg(F.count("*").alias("rows"))
+    units = (sized.groupBy("source", "doc_id", "size", "hash").agg(F.count("*").alias("rows"))
              .join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
              .withColumn("each", F.coalesce(F.col("target") / F.nullif("source_size", F.lit(0)), F.lit(0.0)))
-             .select("place", "doc_id", "size", "rows", F.floor("each").alias("whole"),
-                     (F.col("each") - F.floor("each")).alias("part"),
-                     (F.col("size") * F.col("rows")).cast("double").alias("words")))
+             .withColumn("due", (F.col("each") - F.floor("each")) * F.col("rows"))
+             # only a single row is left to chance, whatever the number of repeats
+             .select("place", "doc_id", "size", "hash", "rows", F.floor("each").alias("whole"),
+                     F.floor("due").alias("more"), (F.col("due") - F.floor("due")).alias("part"),
+                     F.col("size").cast("double").alias("words")))
     units = stored(units)
     # nothing to balance: whole shares, and documents without words
     plain = units.where("part = 0 OR words = 0").withColumn(
-        "part", (_chance(F.col("doc_id"), F.col("place")) < F.col("part")).cast("double"))
-    unit = F.struct((-F.col("words")).alias("order"), "doc_id", "size", "rows", "whole", "words", "part")
+        "part", (_chance(F.col("doc_id"), F.col("hash"), F.col("place")) < F.col("part")).cast("double"))
+    unit = F.struct((-F.col("words")).alias("order"), "doc_id", "size", "hash", "rows", "whole", "more", "words", "part")
     current = units.where("part > 0 AND words > 0").select("place", unit.alias("unit"))
     counts = current.groupBy("place").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     current = current.join(counts, "place")
     blocks = counts.agg(F.max("blocks")).first()[0] or 0
 
-    done = [plain.select("place", "doc_id", "size", "rows", "whole", "part")]
+    done = [plain.select("place", "doc_id", "size", "hash", "rows", "whole", "more", "part")]
     while blocks:
-        block = F.pmod(F.xxhash64("unit.doc_id", "unit.size"), F.col("blocks"))
+        block = F.pmod(F.xxhash64("unit.doc_id", "unit.size", "unit.hash"), F.col("blocks"))
         gathered = current.groupBy("place", "blocks", block.alias("block")).agg(
             F.sort_array(F.collect_list("unit")).alias("units"))
         units_type = gathered.schema["units"].dataType
@@ -120,22 +121,52 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
         current = met.select("place", F.ceil(F.col("blocks") / BLOCK).alias("blocks"), F.col("met.held").alias("unit"))
         if blocks == 1:
             last = current.select("place", "unit.*")
-            done.append(last.withColumn("part", (_chance(F.col("doc_id"), F.col("words")) < F.col("part")).cast("double"))
+            done.append(last.withColumn("part", (_chance(F.col("doc_id"), F.col("hash"), F.col("words")) < F.col("part")).cast("double"))
                         .select(*done[0].columns))
         blocks = ceil(blocks / BLOCK) if blocks > 1 else 0
-    decided = union_all(done).withColumn("copies", (F.col("whole") + F.col("part")).cast("int"))
-    each = decided.withColumn("_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
-    return each.join(targets, "place").select("doc_id", "source", "size", "source_size", "target", "copies")
+    return union_all(done).withColumn("more", F.col("more") + F.col("part").cast("long")).join(targets, "place")
+
+
+def _copies(row: str) -> Column:
+    """Copies of the row with this number, from 1, among its repeats."""
+    return (F.col("whole") + (F.col(row) <= F.col("more")).cast("int")).cast("int")
+
+
+def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
+                max_repeats: int = 2) -> DataFrame:
+    """Decide how often the mix takes each document.
+
+    ``docs`` has doc_id, source and text.  Returns one row per input row:
+    doc_id, source, size (words; 0 for null text), source_size, target (words
+    to take from its source) and copies, 0 to ``max_repeats``.  Expected copies
+    are target / source_size for every document of a source, and a source's
+    taken words miss its target by less than one document.  Decisions depend
+    only on the rows, so a rerun repeats them.
+    """
+    each = _decisions(docs, weights, share, max_repeats).withColumn(
+        "_row", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows"))))
+    return each.select("doc_id", "source", "size", "source_size", "target", _copies("_row").alias("copies"))
 
 
-def mixed_documents(docs: DataFrame) -> DataFrame:
+def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5,
+                    max_repeats: int = 2) -> DataFrame:
     """The mix itself: every document, with all its columns, as often as it is taken."""
-    key = ["doc_id", "source", "size"]
-    copies = mix_sources(docs).groupBy(*key).agg(F.first("copies").alias("copies")).where("copies > 0")
-    rows = whole_rows(docs, F.col("doc_id").cast("long"), "source", word_count(F.col("text")).alias("size")).alias("rows")
-    same = [F.col(f"rows.{name}").eqNullSafe(F.col(f"mix.{name}")) for name in key]
-    taken = rows.join(copies.alias("mix"), same)
-    return taken.select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")
+    key = ["doc_id", "source", "size", "hash"]
+    mix = stored(_decisions(docs, weights, share, max_repeats).select(*key, "rows", "whole", "more"))
+    rows = whole_rows(docs, *_row_key())
+
+    def taken(rows: DataFrame, mix: DataFrame, copies: Column) -> DataFrame:
+        same = [F.col(f"each.{name}").eqNullSafe(F.col(f"mix.{name}")) for name in key]
+        found = rows.alias("each").join(mix.alias("mix"), same).withColumn("_copies", copies).where("_copies > 0")
+        return found.select("_doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("_doc.*")
+
+    split = mix.where("more > 0 AND more < rows")
+    alike = taken(rows, mix.where("(more = 0 OR more = rows) AND whole + more > 0"), _copies("rows"))
+    if split.isEmpty():
+        return alike
+    # only repeats that are not all taken equally often need numbers
+    numbered = rows.withColumn("row", F.row_number().over(Window.partitionBy(*key).orderBy("hash")))
+    return alike.unionByName(taken(numbered, split, _copies("row")))
 
 
 def mixed_words(spark, sf_dir: str) -> DataFrame:
