@@ -59,6 +59,9 @@ CASES = [
     (jobs.busiest_stops, ref.BUSIEST_STOPS),
     (jobs.lines_per_operator_and_type, ref.LINES_PER_OPERATOR_AND_TYPE),
     (jobs.service_span_per_line, ref.SERVICE_SPAN_PER_LINE),
+    (jobs.stop_calls_by_hour, ref.STOP_CALLS_BY_HOUR),
+    (jobs.fleet_requirement, ref.FLEET_REQUIREMENT),
+    (jobs.line_running_times, ref.LINE_RUNNING_TIMES),
     (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
     (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
     (jobs.validate_feed, ref.VALIDATE_FEED),

@@ -173,7 +173,7 @@ def test_validate_feed_quarantines_offenders(spark, scratch):
     findings = dict(publish.validate_feed(spark, net, Feed(spark, feed), out).collect())
     assert list(findings) == ["audit_primary_keys", "audit_unique_agency_names",
                               "audit_foreign_keys", "audit_types"]
-    assert findings["audit_types"] == 23
+    assert findings["audit_types"] == 27
     q = publish.quarantine(spark, out)
     assert q.where(F.col("audit") == "audit_unique_agency_names").count() >= 2 * findings["audit_unique_agency_names"]
     bad_prices = spark.read.parquet(f"{feed}/fare_attributes.parquet").count() - \

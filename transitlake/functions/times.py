@@ -43,6 +43,12 @@ def service_clock(seconds: Column | str) -> Column:
         F.floor(F.pmod(s, F.lit(3600)) / 60).cast("int"), F.pmod(s, F.lit(60)).cast("int")))
 
 
+def padded_service_clock(seconds: Column | str) -> Column:
+    """Like :func:`service_clock`, with at least two digits for the hours (``HH:MM:SS``)."""
+    clock = service_clock(seconds)
+    return F.when(F.length(clock) < 8, F.concat(F.lit("0"), clock)).otherwise(clock)
+
+
 def clock_time(col: Column | str) -> Column:
     """``HH:MM`` with hours modulo 24; ``00:00`` for null or malformed text."""
     c = _col(col)

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import audits, dashboard, lookups, publish, reports, snapshot
+from transitlake.plans import audits, dashboard, lookups, nearest, publish, reports, service, snapshot, travel
 from transitlake.plans.network import Network
 from transitlake.session import new_run_dir, shared_dir
 from transitlake.sources.feed import Feed
@@ -348,3 +348,31 @@ def lines_per_operator_and_type(spark: SparkSession, feed_dir: str | Network) ->
 def service_span_per_line(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """Earliest start and latest end of each line's service windows per calendar."""
     return reports.service_span_per_line(_feed(spark, feed_dir, fmt))
+
+
+# -- scheduled service ---------------------------------------------------------------------
+
+def stop_calls_by_hour(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    """Scheduled bus calls at every stop by service calendar and hour."""
+    return service.stop_calls_by_hour(_feed(spark, feed_dir, fmt))
+
+
+def fleet_requirement(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    """Buses that each operator needs at its busiest moment, per service calendar."""
+    return service.fleet_requirement(_feed(spark, feed_dir, fmt))
+
+
+def line_running_times(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    """How long each line's trips take in each direction and how fast they run."""
+    return service.line_running_times(_feed(spark, feed_dir, fmt))
+
+
+def travel_times_from_stop(spark: SparkSession, feed_dir: str | Network, start: str = "C0001", wait: int = 300,
+                           fmt: str = "parquet") -> DataFrame:
+    """Least travel time in seconds from one stop to every stop that buses reach."""
+    return travel.travel_times_from_stop(_feed(spark, feed_dir, fmt), start, int(wait))
+
+
+def nearest_stops(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    """Every stop's nearest other stop and the distance in metres."""
+    return nearest.nearest_stops(_feed(spark, feed_dir, fmt))

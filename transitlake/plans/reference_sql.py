@@ -303,7 +303,8 @@ AUDIT_TYPES = " UNION ALL ".join(
         ("fare_rules", "fare_id"), ("fare_rules", "route_id"), ("trips", "trip_id"),
         ("trips", "trip_headsign"), ("trips", "route_id"), ("trips", "service_id"),
         ("stops", "stop_id"), ("stops", "stop_name"), ("stops", "parent_station"),
-        ("stops", "platform_code"), ("stop_times", "stop_id")]]
+        ("stops", "platform_code"), ("stop_times", "trip_id"), ("stop_times", "stop_id"),
+        ("frequencies", "trip_id"), ("itinerario", "servico"), ("itinerario", "tipo_rota")]]
     + [r"""SELECT 'fare_attributes' AS table_name, 'price' AS column_name,
        CAST(count(*) FILTER (WHERE price IS NOT NULL AND NOT coalesce(
          regexp_matches(regexp_replace(price, '^\s+|\s+$', '', 'g'), '^[+-]?[0-9]+(\.[0-9]{0,2})?$')
@@ -406,3 +407,61 @@ SELECT fk_id_linha, fk_id_escala,
        CASE WHEN l IS NOT NULL THEN printf('%d:%02d:%02d', l // 3600, (l % 3600) // 60, l % 60) END AS ultimo_fim,
        janelas
 FROM span ORDER BY fk_id_linha NULLS FIRST, fk_id_escala NULLS FIRST"""
+
+
+def _seconds(column: str) -> str:
+    return f"""CASE WHEN regexp_matches({column}, '^[0-9]+:[0-5][0-9]:[0-5][0-9]$')
+      THEN CAST(split_part({column}, ':', 1) AS BIGINT) * 3600 + CAST(split_part({column}, ':', 2) AS BIGINT) * 60
+           + CAST(split_part({column}, ':', 3) AS BIGINT) END"""
+
+
+# Distinct trips, their spans, and every single run of every distinct service window.
+_SERVICE_CTES = f"""
+WITH t AS (SELECT DISTINCT trip_id, route_id, service_id, direction_id FROM trips),
+span AS (
+  SELECT trip_id, min({_seconds('departure_time')}) AS earliest, max({_seconds('arrival_time')}) AS latest,
+         max(shape_dist_traveled) - min(shape_dist_traveled) AS metres
+  FROM stop_times GROUP BY trip_id),
+timed AS (SELECT *, CASE WHEN latest > earliest THEN latest - earliest END AS running FROM span),
+windows AS (
+  SELECT DISTINCT trip_id, {_seconds('start_time')} AS s, {_seconds('end_time')} AS e, headway_secs AS h
+  FROM frequencies),
+runs AS (
+  SELECT trip_id, unnest(range(s, e, h)) AS start FROM windows WHERE s IS NOT NULL AND e IS NOT NULL AND h >= 1
+  UNION ALL
+  SELECT trip_id, earliest FROM t LEFT JOIN timed USING (trip_id)
+  WHERE trip_id NOT IN (SELECT trip_id FROM frequencies))
+"""
+
+STOP_CALLS_BY_HOUR = _SERVICE_CTES + f""",
+calls AS (SELECT DISTINCT trip_id, stop_id, stop_sequence, {_seconds('departure_time')} AS departure FROM stop_times)
+SELECT c.stop_id AS id_ponto, t.service_id AS id_escala,
+       CAST((r.start + c.departure - s.earliest) // 3600 AS INTEGER) AS hora, count(*) AS chamadas
+FROM calls c JOIN t USING (trip_id) JOIN runs r USING (trip_id) JOIN timed s USING (trip_id)
+GROUP BY ALL"""
+
+FLEET_REQUIREMENT = _SERVICE_CTES + """,
+line AS (SELECT DISTINCT route_id, agency_id FROM routes),
+trips_out AS (
+  SELECT l.agency_id, t.service_id, r.start, r.start + s.running AS back
+  FROM t JOIN runs r USING (trip_id) JOIN timed s USING (trip_id) LEFT JOIN line l USING (route_id)
+  WHERE s.running IS NOT NULL AND r.start IS NOT NULL),
+changes AS (
+  SELECT agency_id, service_id, moment, sum(n) AS n FROM (
+    SELECT agency_id, service_id, start AS moment, 1 AS n FROM trips_out
+    UNION ALL SELECT agency_id, service_id, back, -1 FROM trips_out)
+  GROUP BY ALL),
+buses AS (
+  SELECT agency_id, service_id, moment, sum(n) OVER (PARTITION BY agency_id, service_id ORDER BY moment) AS n
+  FROM changes)
+SELECT CAST(agency_id AS BIGINT) AS fk_id_consorcio, service_id AS fk_id_escala, CAST(n AS BIGINT) AS veiculos,
+       printf('%02d:%02d:%02d', moment // 3600, moment % 3600 // 60, moment % 60) AS pico
+FROM buses QUALIFY row_number() OVER (PARTITION BY agency_id, service_id ORDER BY n DESC, moment) = 1"""
+
+LINE_RUNNING_TIMES = _SERVICE_CTES + """
+SELECT t.route_id AS id_linha, CAST(t.direction_id AS INTEGER) AS sentido, count(*) AS viagens,
+       count(*) FILTER (WHERE s.running IS NULL) AS viagens_sem_tempo, min(s.running) / 60 AS minutos_min,
+       avg(s.running) / 60 AS minutos_medio, max(s.running) / 60 AS minutos_max,
+       sum(s.metres) FILTER (WHERE s.running IS NOT NULL) * 3.6
+         / sum(s.running) FILTER (WHERE s.metres IS NOT NULL) AS velocidade_kmh
+FROM t LEFT JOIN timed s USING (trip_id) GROUP BY ALL"""

@@ -27,6 +27,10 @@ RAW_TYPES = {
     "sunday": "int",
     "stop_sequence": "int",
     "direction_id": "int",
+    "headway_secs": "int",
+    "shape_dist_traveled": "double",
+    "stop_lat": "double",
+    "stop_lon": "double",
 }
 
 
@@ -102,9 +106,8 @@ RAW_ORIGINS = {
 # Declared maximum text length of the stored character columns.
 MAX_TEXT_LENGTH = 255
 
-# Raw text columns that feed a 255-character column, per raw table.  Route,
-# calendar and stop ids are checked wherever they occur; fare ids only in the
-# fare tables (routes carry a stale copy) and trip ids only in trips.
+# Raw text columns that are stored in a 255-character column, or are matched
+# with one, per raw table.  The routes' own fare ids are stale and not checked.
 LENGTH_CHECKED = [
     ("agency", "agency_name"),
     ("agency", "agency_url"),
@@ -125,7 +128,11 @@ LENGTH_CHECKED = [
     ("stops", "stop_name"),
     ("stops", "parent_station"),
     ("stops", "platform_code"),
+    ("stop_times", "trip_id"),
     ("stop_times", "stop_id"),
+    ("frequencies", "trip_id"),
+    ("itinerario", "servico"),
+    ("itinerario", "tipo_rota"),
 ]
 # Raw columns that feed a DECIMAL(10,2) column.
 DECIMAL_CHECKED = [("fare_attributes", "price")]

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "spark.transitlake.outputDir"
@@ -63,3 +63,11 @@ def checkpoint_table_dir(spark: SparkSession) -> str:
     if not checkpoint:
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
     return f"{checkpoint.rstrip('/')}/transitlake-tables/{uuid.uuid4().hex}"
+
+
+def stored_table(df: DataFrame) -> DataFrame:
+    """Write ``df`` under the shared checkpoint folder and return it as read back,
+    so that loops neither repeat earlier steps nor carry their plans along."""
+    path = checkpoint_table_dir(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
