@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from transitlake.plans import reports
 from transitlake.plans.network import Network
+from transitlake.plans.snapshot import append_rows, stored_network
+from transitlake.sources.store import SnapshotStore
 from transitlake.streaming import batches, stop_status, stop_visits, trips
 
 from conftest import feed_dir
@@ -26,13 +28,23 @@ def land(spark, src_table, landing, parts, pieces=4):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_stream_stop_visits_equals_batch(spark, scratch, scale):
     feed = feed_dir(scale)
-    landing, out, ckpt = (os.path.join(scratch, n) for n in ("landing", "out", "ckpt"))
+    landing, store, ckpt = (os.path.join(scratch, n) for n in ("landing", "store", "ckpt"))
     land(spark, f"{feed}/stop_times.parquet", landing, [0, 1])
-    stop_visits.stream_load_stop_visits(spark, landing, out, ckpt, max_files_per_trigger=1)
+    stop_visits.stream_load_stop_visits(spark, landing, store, ckpt, max_files_per_trigger=1)
     land(spark, f"{feed}/stop_times.parquet", landing, [2, 3])
-    got = stop_visits.stream_load_stop_visits(spark, landing, out, ckpt, max_files_per_trigger=1)
-    expected = Network.from_feed(spark, feed).pontos_de_parada
-    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    got = stop_visits.stream_load_stop_visits(spark, landing, store, ckpt, max_files_per_trigger=1)
+    expected = as_multiset(Network.from_feed(spark, feed).pontos_de_parada.collect())
+    assert as_multiset(got.collect()) == expected
+    assert as_multiset(stored_network(spark, store).pontos_de_parada.collect()) == expected
+
+
+def test_replayed_batch_of_visits_is_stored_once(spark, scratch):
+    store = SnapshotStore(spark, scratch)
+    new = spark.createDataFrame([("T1", "S1", 1)], store.read_or_empty("pontos_de_parada").schema)
+    for _ in range(2):
+        append_rows(store, "pontos_de_parada", lambda stored: new, "stream#0")
+    append_rows(store, "pontos_de_parada", lambda stored: stop_visits.not_stored(new, stored), "stream#1")
+    assert store.read("pontos_de_parada").count() == 1
 
 
 def test_replayed_batch_is_written_once(spark, scratch):

@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import audits, dashboard, lookups, nearest, publish, reports, service, snapshot, travel
+from transitlake.plans import audits, dashboard, enforcement, lookups, nearest, publish, reports, service, snapshot, travel
 from transitlake.plans.network import Network
 from transitlake.session import new_run_dir, shared_dir
 from transitlake.sources.feed import Feed
@@ -273,6 +273,23 @@ def load_feed_snapshot(spark: SparkSession, feed_dir: str, store_root: str | Non
                                        fmt)
 
 
+def load_enforced_snapshot(spark: SparkSession, feed_dir: str, store_root: str | None = None,
+                           quarantine_dir: str | None = None, fmt: str = "parquet") -> DataFrame:
+    """Load a feed with the declared keys and references in force; refused rows
+    go to a quarantine."""
+    out = new_run_dir(spark, "enforced")
+    return enforcement.load_enforced_snapshot(spark, Network.from_feed(spark, feed_dir, fmt),
+                                              store_root or f"{out}/store", quarantine_dir or f"{out}/quarantine")
+
+
+def dashboard_from_text_feed(spark: SparkSession, feed_dir: str, store_root: str | None = None) -> DataFrame:
+    """Store the network of a text feed, whose fields may hold line breaks, and
+    answer the dashboard's headline reports from the stored tables."""
+    root = store_root or f"{new_run_dir(spark, 'text-feed')}/store"
+    snapshot.load_feed_snapshot(spark, feed_dir, root, "csv", multiline=True)
+    return dashboard.headline_numbers(snapshot.stored_network(spark, root))
+
+
 def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slice_id: str,
                       fmt: str = "parquet") -> DataFrame:
     """Append one feed slice to the stored snapshot; returns the changed tables' totals."""

@@ -7,6 +7,8 @@ Brazilian reais (``R$ 4,70``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,22 @@ from transitlake.plans import reports
 from transitlake.plans.network import Network
 
 
+def headline_numbers(net: Network) -> DataFrame:
+    """Six reports as one table: report, item (an operator, status or price) and amount."""
+    price = F.col("valor").cast("decimal(10,2)").cast("string")
+    answers = [
+        ("lines_per_agency", reports.lines_per_agency(net), F.col("nome_consorcio"), "total_linhas"),
+        ("trips_per_agency", reports.trips_per_agency(net), F.col("nome_consorcio"), "total_viagens"),
+        ("lines_per_price", reports.lines_per_price(net), price, "total_linhas"),
+        ("line_status", reports.line_status(net), F.col("status_linha"), "quantidade"),
+        ("stop_status", reports.stop_status(net), F.col("status_ponto"), "quantidade"),
+        ("average_fare", reports.average_fare(net), F.lit(None).cast("string"), "media_valor"),
+    ]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(name).alias("report"), item.alias("item"), F.col(amount).cast("double").alias("amount"))
+        for name, rows, item, amount in answers])
+
+
 def agency_line_shares(net: Network) -> DataFrame:
     """Each operator's share of line rows, with a ``66.7%`` label."""
     rows = with_percent_of_total(reports.lines_per_agency(net), "total_linhas")

@@ -32,11 +32,14 @@ from transitlake.sources.feed import POSITION, Feed
 
 
 def build_agencies(agency: DataFrame) -> DataFrame:
-    """consorcio: one row per agency row; id, name and site kept exactly."""
+    """consorcio: one row per agency row; id, name and site kept exactly.
+
+    The rows' file order (``_pos``) stays if it is given."""
     return agency.select(
         F.col("agency_id").cast("bigint").alias("id_consorcio"),
         F.col("agency_name").alias("nome_consorcio"),
-        F.col("agency_url").alias("site"))
+        F.col("agency_url").alias("site"),
+        *([POSITION] if POSITION in agency.columns else []))
 
 
 def build_calendars(calendar: DataFrame, weekend_ids: Iterable[str] | None = None) -> DataFrame:
@@ -192,8 +195,10 @@ class Network:
 
     @classmethod
     def from_feed(cls, spark: SparkSession, feed_dir: str, fmt: str = "parquet",
-                  weekend_ids: Iterable[str] | None = None) -> "Network":
-        feed = Feed(spark, feed_dir, fmt)
+                  weekend_ids: Iterable[str] | None = None, multiline: bool = False) -> "Network":
+        """The network of a raw feed.  ``multiline`` accepts text files with line
+        breaks inside quoted fields; such files are not split over tasks."""
+        feed = Feed(spark, feed_dir, fmt, multiline)
         builders = {
             "consorcio": lambda: build_agencies(feed.table("agency")),
             "escala": lambda: build_calendars(

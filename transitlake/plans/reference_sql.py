@@ -351,6 +351,17 @@ VALIDATE_FEED = " UNION ALL ".join(
         ("audit_unique_agency_names", AUDIT_UNIQUE_AGENCY_NAMES),
         ("audit_foreign_keys", AUDIT_FOREIGN_KEYS), ("audit_types", AUDIT_TYPES)])
 
+# The dashboard's headline reports as one table.
+HEADLINE_NUMBERS = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, {item} AS item, CAST({amount} AS DOUBLE) AS amount FROM ({sql})"
+    for name, item, amount, sql in [
+        ("lines_per_agency", "nome_consorcio", "total_linhas", LINES_PER_AGENCY),
+        ("trips_per_agency", "nome_consorcio", "total_viagens", TRIPS_PER_AGENCY),
+        ("lines_per_price", "CAST(CAST(valor AS DECIMAL(10,2)) AS VARCHAR)", "total_linhas", LINES_PER_PRICE),
+        ("line_status", "status_linha", "quantidade", LINE_STATUS),
+        ("stop_status", "status_ponto", "quantidade", STOP_STATUS),
+        ("average_fare", "CAST(NULL AS VARCHAR)", "media_valor", AVERAGE_FARE)])
+
 # The default ad-hoc statement (regular line rows per operator) over the stored tables.
 ADHOC_REGULAR_LINES_PER_OPERATOR = _with("""
 SELECT c.nome_consorcio, count(*) AS linhas

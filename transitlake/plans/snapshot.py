@@ -4,6 +4,7 @@
   feed and publish them as the new current snapshot, parents before children.
 * :func:`append_feed_slice` — add one slice of a feed to the current snapshot
   without reloading what is already stored.
+* :func:`clean_up_snapshots` — free the storage that earlier loads still take up.
 * :func:`run_sql` — run a user's parameterised SQL over the stored tables.
 
 A load that stops part way publishes nothing (see
@@ -13,6 +14,8 @@ exactly the tables a clean load writes.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.plans.network import Network
@@ -48,9 +51,9 @@ def load_network(spark: SparkSession, net: Network, store_root: str) -> DataFram
 
 
 def load_feed_snapshot(spark: SparkSession, feed_dir: str, store_root: str,
-                       fmt: str = "parquet") -> DataFrame:
+                       fmt: str = "parquet", multiline: bool = False) -> DataFrame:
     """Full refresh from a raw feed folder into the store at ``store_root``."""
-    return load_network(spark, Network.from_feed(spark, feed_dir, fmt), store_root)
+    return load_network(spark, Network.from_feed(spark, feed_dir, fmt, multiline=multiline), store_root)
 
 
 def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slice_id: str,
@@ -89,6 +92,32 @@ def append_feed_slice(spark: SparkSession, slice_dir: str, store_root: str, slic
                                  RESULT_SCHEMA)
 
 
+def append_rows(store: SnapshotStore, table: str, new_rows: Callable[[DataFrame], DataFrame], slice_id: str) -> None:
+    """Append the rows that ``new_rows`` makes of one stored table to that table,
+    unless a slice of this name is already part of the snapshot."""
+    current = store.manifest()
+    slices = list(next(iter(current.values()))["slices"]) if current else []
+    if slice_id in slices:
+        return
+    run = store.begin()
+    entries = {name: (list(row["paths"]), row["row_count"]) for name, row in current.items()}
+    path, count = run.write(table, new_rows(store.read_or_empty(table)), SORT_KEYS.get(table))
+    paths, total = entries.get(table, ([], 0))
+    entries[table] = (paths + [path], total + count)
+    store.commit(run, entries, slices + [slice_id])
+
+
+def clean_up_snapshots(spark: SparkSession, store_root: str) -> DataFrame:
+    """Delete what this process stored and the current snapshot does not use.
+
+    Returns one row per table: table_name, row_count (rows of the current
+    snapshot, read afterwards) and removed_rows."""
+    store = SnapshotStore(spark, store_root)
+    removed = store.clean_up()
+    return spark.createDataFrame([(name, df.count(), removed[name]) for name, df in store.tables().items()],
+                                 "table_name string, row_count bigint, removed_rows bigint")
+
+
 def stored_network(spark: SparkSession, store_root: str) -> Network:
     """The current snapshot of the store as a :class:`Network`."""
     return Network.from_tables(spark, SnapshotStore(spark, store_root).tables())

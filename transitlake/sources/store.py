@@ -11,8 +11,9 @@ last, says which folders make up the current snapshot::
 Spark's output committer publishes a folder's files only when its job
 commits, so a manifest version is visible either whole or not at all; a run
 that stops before committing its manifest is never read.  A table may consist
-of several folders (appended slices).  Old versions are kept: their folders
-are what earlier manifests point at.  One writer at a time is assumed.
+of several folders (appended slices).  Old versions stay until
+:meth:`SnapshotStore.clean_up` frees their storage.  One writer at a time is
+assumed.
 """
 
 from __future__ import annotations
@@ -31,6 +32,15 @@ MANIFEST_SCHEMA = ("version bigint, table_name string, paths array<string>, row_
                    "slices array<string>, run_id string")
 RESULT_SCHEMA = "table_name string, row_count bigint"
 
+_runs_here: dict[str, list["StoreRun"]] = {}
+"""The runs that this process began, by store."""
+
+
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder wherever Spark can write; nothing happens if it is gone."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
@@ -68,6 +78,10 @@ class SnapshotStore:
     def read(self, table: str) -> DataFrame:
         return self._read(self.current(), table)
 
+    def read_or_empty(self, table: str) -> DataFrame:
+        """Like :meth:`read`, but without rows where nothing is stored yet."""
+        return self._read(self.manifest(), table)
+
     def _read(self, rows: dict, table: str) -> DataFrame:
         if table not in rows:
             return self.spark.createDataFrame([], NETWORK_SCHEMAS[table])
@@ -89,12 +103,41 @@ class SnapshotStore:
         The folder carries the run's id, so what a stopped commit left behind
         is never in the way of the next."""
         version = self.version() + 1
+        run.manifest = f"{self.root}/_manifests/v{version:020d}-{run.run_id}"
         rows = [(version, name, list(paths), int(count), list(slices), run.run_id)
                 for name, (paths, count) in entries.items()]
         (self.spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").json(f"{self.root}/_manifests/v{version:020d}-{run.run_id}"))
+         .write.mode("errorifexists").json(run.manifest))
         return version
 
+    def clean_up(self) -> dict[str, int]:
+        """Free the storage of all runs that the current snapshot does not use,
+        stopped ones included, and return the number of rows removed per table.
+
+        Only folders that this process wrote itself are deleted.  Manifests go
+        before the tables they name, and each table is either whole or gone
+        from the count, so a clean-up that stops can simply run again."""
+        rows = self.current()
+        used = {path for row in rows.values() for path in row["paths"]}
+        current = next(iter(rows.values()))["run_id"]
+        removed = dict.fromkeys(LOAD_ORDER, 0)
+        runs = _runs_here.get(self.root, [])
+        for run in runs:
+            if run.manifest and run.run_id != current:
+                _delete_folder(self.spark, run.manifest)
+                run.manifest = None
+        for run in runs:
+            for table in list(run.written):
+                if run.path(table) not in used:
+                    old = self._read({table: {"paths": [run.path(table)]}}, table).count()
+                    _delete_folder(self.spark, run.path(table))
+                    run.written.remove(table)
+                    removed[table] += old
+            if not run.written:
+                _delete_folder(self.spark, f"{self.root}/data/{run.run_id}")
+        _runs_here[self.root] = [run for run in runs if run.written or run.manifest]
+        return removed
+
 
 class StoreRun:
     """The folders written by one load; invisible until committed."""
@@ -103,6 +146,9 @@ class StoreRun:
         self.store = store
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         self.run_id = f"{stamp}-{uuid.uuid4().hex[:12]}"
+        self.written: list[str] = []
+        self.manifest: str | None = None
+        _runs_here.setdefault(store.root, []).append(self)
 
     def path(self, table: str) -> str:
         return f"{self.store.root}/data/{self.run_id}/{table}"
@@ -113,6 +159,7 @@ class StoreRun:
         With ``sort_by`` each file holds its own range of those columns, so a
         lookup by them opens few files."""
         path = self.path(table)
+        self.written.append(table)
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in NETWORK_SCHEMAS[table].fields])
         if sort_by:
             out = out.orderBy(*sort_by)

@@ -8,9 +8,11 @@ shuffle.  Pairs that an earlier batch kept are then removed with an anti-join,
 so a kept visit is never replaced.  The stored visits are sorted by trip and
 read only in the batch's range of trips.
 
-Every batch is written once per batch id (:mod:`transitlake.streaming.batches`)
-and compared only with batches before it: stopping the job at any point and
-running it again neither loses nor repeats a visit.
+The visits are appended to ``pontos_de_parada`` in the snapshot store, each
+batch as a slice of its own.  A slice becomes visible with the manifest that
+also records its name, and a slice already recorded is not appended again:
+stopping the job at any point and running it again neither loses nor repeats a
+visit.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.schema import NETWORK_SCHEMAS
-from transitlake.streaming.batches import batch_committed, read_batches, write_batch_once
+from transitlake.plans.snapshot import append_rows
+from transitlake.sources.store import SnapshotStore
 
-VISITS = NETWORK_SCHEMAS["pontos_de_parada"]
+VISITS = "pontos_de_parada"
 STOP_TIME_SCHEMA = "trip_id string, stop_id string, stop_sequence int"
 
 
@@ -41,10 +43,10 @@ def not_stored(visits: DataFrame, stored: DataFrame) -> DataFrame:
                        & visits["fk_id_ponto"].eqNullSafe(near["_stop"]), "left_anti")
 
 
-def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
+def stream_load_stop_visits(spark: SparkSession, landing_dir: str, store_root: str,
                             checkpoint_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Drain the landing folder of Parquet stop-time files into the stored
-    visits at ``out_dir`` (``availableNow``), then return every stored visit.
+    """Drain the landing folder of Parquet stop-time files into the visits
+    stored at ``store_root`` (``availableNow``), then return every stored visit.
 
     Run it again after more files land or after a stop: the checkpoint resumes
     at the first unprocessed file."""
@@ -58,14 +60,13 @@ def stream_load_stop_visits(spark: SparkSession, landing_dir: str, out_dir: str,
         F.col("_metadata.row_index").alias("_row"))
 
     def keep_new(batch: DataFrame, batch_id: int) -> None:
-        if batch_committed(out_dir, batch_id):
-            return
-        new = not_stored(first_visits(batch), read_batches(batch.sparkSession, out_dir, VISITS, before=batch_id))
-        write_batch_once(new.orderBy("fk_id_viagem", "fk_id_ponto"), out_dir, batch_id)
+        store = SnapshotStore(batch.sparkSession, store_root)
+        append_rows(store, VISITS, lambda stored: not_stored(first_visits(batch), stored),
+                    f"{checkpoint_dir.rstrip('/')}#{batch_id}")
 
     query = (rows.writeStream.foreachBatch(keep_new)
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return read_batches(spark, out_dir, VISITS)
+    return SnapshotStore(spark, store_root).read(VISITS)
