@@ -207,7 +207,7 @@ def periodic_runs(docs: DataFrame, keep: list[str], min_words: int = MIN_WORDS)
         for batch in batches:
             for part in text_slices(batch, "_text", 1 << 20):
                 words, numbers, starts = _numbered(part.column("_text").to_pylist())
-                ends = np.append(starts[1:], len(numbers) + 1) - 1
+                ends = np.append(starts[1:], len(numbers)) - 1
                 runs = find_runs(numbers, int((ends - starts).max(initial=0)))
                 runs = runs.where(runs.end - runs.start >= min_words)
                 dropped = np.zeros(len(numbers) + 1, np.int64)
