@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -210,9 +210,11 @@ def training_texts(docs: DataFrame) -> tuple[list[str], list[str]]:
 
     Documents whose crc32(doc_id as text) mod 3 is 1 stay held out."""
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL AND crc32(string(doc_id)) % 3 <> 1")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang", turn.alias("turn")).where(F.col("turn") <= SAMPLE_ROWS)
-    chosen = chosen.orderBy("turn", "lang").limit(SAMPLE_ROWS).select("doc_id").distinct()
+    sizes = known.groupBy("lang").agg(F.count("*").alias("total"))
+    wanted = SAMPLE_ROWS / max(sizes.count(), 1)
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 31)) / (1 << 31)
+    chosen = (known.select("doc_id", "lang").join(sizes, "lang").where(draw < wanted / F.col("total"))
+              .select("doc_id").distinct().orderBy(draw, "doc_id").limit(SAMPLE_ROWS))
     spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
     at = F.pmod(F.xxhash64(F.lit("stretch"), "doc_id"), spare).cast("int") + 1
     stretches = known.join(F.broadcast(chosen), "doc_id").select(
