@@ -165,14 +165,14 @@ def test_embedding_groups_match_all_pairs(spark):
     x, table = vectors(spark)
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     links = (unit @ unit.T >= 0.9).sum(1) - 1
-    found = {r.vec_id: r for r in projection_groups(table, recall=0.999).collect()}
+    found = {r.vec_id: r for r in projection_groups(table).collect()}
     assert [found[i].n_links for i in range(120)] == links.tolist()
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in (900, 901, 902, 903, 904))
 
 
-@pytest.mark.parametrize("sizes", [{}, {"WINDOW": 64, "BLOCK_ROWS": 64, "RUN_ROWS": 1000}])
+@pytest.mark.parametrize("sizes", [{}, {"WINDOW": 64, "RUN_ROWS": 1000, "PARTITION_ROWS": 9000}])
 def test_isolated_pairs_of_vectors_with_a_common_direction(spark, monkeypatch, sizes):
-    """Found by comparing all pairs and, with small windows and blocks, by sorted passes."""
+    """Found with the sizes as they are and with small windows, which take more passes."""
     for name, size in sizes.items():
         monkeypatch.setattr(f"transitlake.llm.projection_dedup.{name}", size)
     rng = np.random.default_rng(4)

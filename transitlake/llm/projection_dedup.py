@@ -4,9 +4,10 @@ Each pass draws random hyperplanes through the centre of the vectors, writes
 the sides a vector lies on as one long hash and sorts all vectors by it, so
 similar vectors tend to lie close together.  Every vector is compared with a
 bounded window of its followers.  A sample of the vectors tells how crowded
-their surroundings are and so how many passes it takes; where comparing all
-pairs takes no more, all pairs are compared.  Verified pairs are joined into
-groups, and links inside a group are then counted exactly.
+their surroundings are and so how many passes it takes.  A few passes run at a
+time, so that no more copies of the vectors than that are on their way at once,
+and only verified links are kept.  These are joined into groups, and links
+inside a group are then counted exactly.
 """
 
 from __future__ import annotations
@@ -16,17 +17,18 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components, paired_blocks
 from transitlake.llm.tables import stored
 
 WINDOW = 1024
-RUN_ROWS = 16_384
-"""Sorted rows that one task compares at once."""
+RUN_ROWS = 8192
+"""Sorted rows that a task gathers before it compares them."""
 
-PARTITION_ROWS = 100_000
+PASSES_AT_ONCE = 4
+PARTITION_ROWS = 50_000
 BLOCK_ROWS = 4096
 SAMPLE_ROWS = 2048
 HASH_BITS = 64
@@ -38,15 +40,14 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def passes_needed(sample: np.ndarray, rows: int, min_cosine: float, recall: float, window: int, limit: int) -> int:
+def passes_needed(sample: np.ndarray, rows: int, min_cosine: float, recall: float, window: int) -> int:
     """Passes after which isolated pairs at exactly ``min_cosine`` have met with probability ``recall``.
 
     ``sample`` holds some of the ``rows`` vectors, at length one.  Two vectors
     lie on the same side of a hyperplane with a probability that follows from
     their angle at the centre.  This gives the number of leading sides after
     which those still beside a vector fit into one ``window``, and the chance that
-    a partner drawn at random is among them.  Returns 0 if that takes ``limit``
-    passes or more.
+    a partner drawn at random is among them.
     """
     centre = sample.mean(0)
 
@@ -77,9 +78,7 @@ def passes_needed(sample: np.ndarray, rows: int, min_cosine: float, recall: floa
     while missed.mean() > 1 - recall:
         missed *= 1 - meet
         passes += 1
-        if passes >= limit:
-            return 0
-    return passes
+    return max(passes, 1)
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
@@ -107,16 +106,17 @@ def spanning_links(near: np.ndarray) -> np.ndarray:
     return np.array(links, np.int64).reshape(-1, 2)
 
 
-def _hashed(plans: dict[int, tuple[int, np.ndarray]]):
-    """Hashes of each pass for the vector lengths in ``plans``, which has their passes and centres."""
+def _hashed(plans: dict[int, tuple[int, np.ndarray]], numbers: range):
+    """Hashes of the passes in ``numbers`` for the vector lengths in ``plans``, which has
+    the passes they take and their centres."""
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths = batch.column("length").to_numpy()
-            for length in set(np.unique(lengths).tolist()) & plans.keys():
+            for length in np.unique(lengths).tolist():
                 passes, centre = plans[length]
                 same = batch.filter(pa.array(lengths == length))
                 x = unit_rows(same.column("vector")) - centre
-                for k in range(passes):
+                for k in range(numbers.start, min(numbers.stop, passes)):
                     planes = np.random.default_rng([k, length]).standard_normal((length, HASH_BITS))
                     bits = np.packbits(x @ planes > 0, axis=1).view(">u8").astype(np.int64).ravel()
                     yield pa.record_batch([pa.array(np.full(len(x), k, np.int32)), same.column("length"),
@@ -125,6 +125,46 @@ def _hashed(plans: dict[int, tuple[int, np.ndarray]]):
     return hashes
 
 
+def near_links(heads: np.ndarray, x: np.ndarray, others: np.ndarray, y: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Links (head, other head) that join all rows of ``x`` and ``y`` with a cosine of at
+    least ``min_cosine``; ``y`` begins with the rows of ``x``."""
+    near = x @ y.T >= min_cosine
+    np.fill_diagonal(near, False)
+    cells = spanning_links(near)
+    return np.stack([heads[cells[:, 0]], others[cells[:, 1]]], 1)
+
+
+def _compared(min_cosine: float, window: int, run_rows: int):
+    """Links between each of the sorted rows and its followers within a window.
+
+    Windows end with a partition, whose borders fall elsewhere in every pass."""
+    def compare(rows: pa.Table) -> pa.RecordBatch:
+        group = np.stack([rows[c].to_numpy() for c in ("pass", "length")])
+        cuts = (np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1).tolist()
+        pairs = [np.zeros((0, 2), np.int64)]
+        for i, j in zip([0, *cuts], [*cuts, rows.num_rows], strict=True):
+            heads = rows["head"].to_numpy()[i:j]
+            x = unit_rows(rows["vector"].slice(i, j - i).combine_chunks())
+            for at in range(0, j - i, window):
+                ahead = slice(at, at + 2 * window)
+                pairs.append(near_links(heads[at:at + window], x[at:at + window], heads[ahead], x[ahead], min_cosine))
+        pairs = np.unique(np.concatenate(pairs), axis=0)
+        return pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, new = [], 0
+        for batch in batches:
+            held.append(batch)
+            new += batch.num_rows
+            if new >= run_rows:
+                rows = pa.Table.from_batches(held)
+                yield compare(rows)
+                held, new = rows.slice(max(rows.num_rows - window, 0)).to_batches(), 0
+        if new:
+            yield compare(pa.Table.from_batches(held))
+    return neighbours
+
+
 def projection_groups(vectors: DataFrame, min_cosine: float = 0.9, recall: float = 0.999) -> DataFrame:
     """Link vectors whose cosine is at least ``min_cosine``, whatever their labels.
 
@@ -149,65 +189,22 @@ def projection_groups(vectors: DataFrame, min_cosine: float = 0.9, recall: float
 
     def plan(table: pa.Table) -> pa.Table:
         x, total = unit_rows(table["vector"].combine_chunks()), table["total"][0].as_py()
-        # comparing all pairs reads each vector once for every block
-        passes = passes_needed(x, total, min_cosine, recall, WINDOW, ceil(total / BLOCK_ROWS))
+        passes = passes_needed(x, total, min_cosine, recall, WINDOW)
         return pa.table({"length": table["length"][:1], "total": [total], "passes": [passes],
                          "centre": [x.mean(0)]})
 
-    plans = stored(sample.groupBy("length").applyInArrow(plan, "length int, total long, passes long, centre array<double>"))
-    sorted_lengths = plans.where("passes > 0").collect()
-
-    def links(heads: pa.ChunkedArray, others: pa.ChunkedArray, x: np.ndarray, y: np.ndarray, same: bool) -> np.ndarray:
-        near = x @ y.T >= min_cosine
-        if same:
-            np.fill_diagonal(near, False)
-        cells = spanning_links(near)
-        return np.stack([heads.to_numpy()[cells[:, 0]], others.to_numpy()[cells[:, 1]]], 1)
-
-    def compare_blocks(table: pa.Table) -> pa.Table:
-        first, second = table["first"][0].as_py(), table["second"][0].as_py()
-        block = table["block"].to_numpy()
-        left, right = (table.filter(pa.array(block == b)) for b in (first, second))
-        pairs = np.zeros((0, 2), np.int64)
-        if left.num_rows and right.num_rows:
-            x, y = (unit_rows(side["vector"].combine_chunks()) for side in (left, right))
-            pairs = links(left["head"], right["head"], x, y, first == second)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    blocks = classes.join(plans.where("passes = 0").select("length", "total"), "length")
-    found = (paired_blocks(blocks, "length", "head", F.ceil(F.col("total") / BLOCK_ROWS))
-             .groupBy("length", "first", "second").applyInArrow(compare_blocks, "a long, b long"))
-
-    def compare_runs(table: pa.Table) -> pa.Table:
-        table = table.sort_by("place").combine_chunks()
-        group = np.stack([table[c].to_numpy() for c in ("pass", "length")])
-        cuts = np.flatnonzero((group[:, 1:] != group[:, :-1]).any(0)) + 1
-        pairs = [np.zeros((0, 2), np.int64)]
-        for i, j in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows], strict=True):
-            heads, x = table["head"].slice(i, j - i), unit_rows(table["vector"].slice(i, j - i).combine_chunks())
-            for at in range(0, j - i, WINDOW):
-                pairs.append(links(heads[at:], heads[at:], x[at:at + WINDOW], x[at:at + 2 * WINDOW], True))
-        pairs = np.concatenate(pairs)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    if sorted_lengths:
-        order = ["pass", "length", "hash", "head"]
-        vector_type = classes.schema["vector"].dataType.simpleString()
-        hashed = classes.mapInArrow(_hashed({p.length: (p.passes, np.array(p.centre)) for p in sorted_lengths}),
+    plans = sample.groupBy("length").applyInArrow(plan, "length int, total long, passes long, centre array<double>").collect()
+    vector_type = classes.schema["vector"].dataType.simpleString()
+    order = ["pass", "length", "hash", "head"]
+    found = classes.select(F.col("head").alias("a"), F.col("head").alias("b")).limit(0)
+    for first in range(0, max((p.passes for p in plans), default=0), PASSES_AT_ONCE):
+        numbers = range(first, first + PASSES_AT_ONCE)
+        hashed = classes.mapInArrow(_hashed({p.length: (p.passes, np.array(p.centre)) for p in plans}, numbers),
                                     f"pass int, length int, hash long, head long, vector {vector_type}")
-        parts = ceil(sum(p.total * p.passes for p in sorted_lengths) / PARTITION_ROWS)
-        in_order = stored(hashed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-                          .withColumn("part", F.spark_partition_id())
-                          .withColumn("place", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))))
-        earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-        before = in_order.groupBy("part").agg(F.count("*").alias("n")).select(
-            "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
-        placed = in_order.join(F.broadcast(before), "part").withColumn("place", F.col("before") + F.col("place"))
-        # the first rows of each run also follow the last rows of the one before
-        run = F.floor(F.col("place") / RUN_ROWS)
-        runs = F.when(F.col("place") % RUN_ROWS < WINDOW, F.array(run, run - 1)).otherwise(F.array(run))
-        found = found.unionByName(placed.withColumn("run", F.explode(runs)).groupBy("run")
-                                  .applyInArrow(compare_runs, "a long, b long"))
+        parts = ceil(sum(p.total * len(range(first, min(numbers.stop, p.passes))) for p in plans) / PARTITION_ROWS)
+        in_order = hashed.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        links = in_order.mapInArrow(_compared(min_cosine, WINDOW, RUN_ROWS), "a long, b long")
+        found = found.unionByName(stored(links))
     groups = connected_components(found).withColumnRenamed("node", "head")
 
     def count_links(table: pa.Table) -> pa.Table:
