@@ -3,6 +3,8 @@
 All texts, addresses and numbers are made up for these tests."""
 
 import random
+import re
+import time
 from itertools import combinations
 
 import numpy as np
@@ -92,6 +94,46 @@ def test_personal_data_spans_and_context(spark):
     assert masked[10] is None
 
 
+def test_words_around_known_values_reveal_others(spark):
+    rng = random.Random(9)
+    rows = [f"{sentence(rng, 5)} you can reach me at user{i}@mail.example.com any time {sentence(rng, 4)}" for i in range(60)]
+    rows += [f"{sentence(rng, 5)} build {rng.randrange(10**6)}.{i} at {rng.randrange(1000, 9999)} {sentence(rng, 9)}" for i in range(150)]
+    rows += ["you can Reach me at  jane.doe any time, not at 4711.08", "we reach the build 4712.33 at noon"]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(4)
+    masked = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
+    assert masked[210] == "you can Reach me at  [context] any time, not at 4711.08"
+    assert masked[211] == rows[211]
+    assert all("[email]" in masked[i] for i in range(60)) and all(masked[i] == rows[i] for i in range(60, 210))
+
+
+def plain_spans(text):
+    """Spans found by shape, as the expressions are stated, with Python's own matching."""
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    kinds = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda v: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda v: max(map(int, v.split("."))) <= 255),
+             "card": (r"[0-9]([\x20-]?[0-9])+", lambda v: 14 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda v: 10 <= len(digits(v)) <= 15)}
+    found = [(m.start(), place, m.end(), kind) for place, (kind, (pattern, right)) in enumerate(kinds.items())
+             for m in re.finditer(pattern, text) if right(m[0])]
+    return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(found))
+
+
+def test_spans_found_by_shape_match_plain_expressions(spark):
+    rng = random.Random(10)
+    pieces = ["4111 1111 1111 1111", "4111-1111-1111-1112", "10.0.0.1", "256.1.1.1", "1.2.3.4.5.6.7.8", "+1 (555) 555-0100",
+              "+49.30", "a.b@c.de", "x@y", "@", "+", "é", "\U0001f600", " ", " ", ", ", "\n", "7", "00", "b@c.d@e.f", "-", "."]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(1, 200))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = find_personal_data(docs, ["doc_id"]).select("doc_id", spans_text(F.col("_base")).alias("spans")).collect()
+    assert {r.doc_id: r.spans for r in found} == {i: plain_spans(text) for i, text in enumerate(texts)}
+
+
 def test_mixing_meets_targets_and_repeats(docs):
     first, again = (sorted(mix_sources(docs).collect(), key=str) for _ in range(2))
     assert first == again and len(first) == docs.count()
@@ -229,6 +271,29 @@ def test_only_hidden_text_is_left_out(page, text):
     assert visible_text(page) == text
 
 
+@pytest.mark.parametrize(("page", "text"), [
+    ("<p><a title=it's>Hello</a> world</p><p>don't</p><p>end</p>", "Hello world\n\ndon't\n\nend"),
+    ("<p class='x > y' id = \"a>b\">one</p>two", "one\n\ntwo"),
+    ("<p title='all > this > is='>one</p>two", "one\n\ntwo"),
+    ("<p title=\"never closed>one</p>two", "one\n\ntwo"),
+    ("1 < 2 <b>and</b> a<b", "1 < 2 and a<b"),
+    ("<!-- <p>no</p> -->yes<!DOCTYPE x><?php 1 ?></ >!", "yes!"),
+    ("<script>if (a</b) '</p>'</script >shown", "shown"),
+])
+def test_stray_quotes_and_signs_hide_no_text(page, text):
+    assert visible_text(page) == text
+
+
+@pytest.mark.parametrize("piece", ["<a ", "<a x='", "<a x=\"'", "</a", "<!", "<script>a</script", "<!-- x", "<p a='>", "a<b =\"x>"])
+def test_long_broken_pages_take_time_in_proportion(piece):
+    def seconds(times):
+        begin = time.process_time()
+        visible_text(piece * times)
+        return time.process_time() - begin
+
+    assert seconds(80_000) < 8 * seconds(20_000) + 0.5
+
+
 @pytest.mark.parametrize("stage", ["quality", "near-duplicates", "personal data", "mixing"])
 def test_stages_return_extra_columns_of_any_name(spark, stage):
     """Columns named like working columns, and one with a dot, come back unchanged."""

@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 WIDEST_CELL = 60
 """Longer cells do not widen their column."""
 
-_TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>", re.S)
+_MARKUP = re.compile(r"<(?:!--|[!?/a-zA-Z])")
+_COMMENT = re.compile(r"<!--.*?(?:-->|\Z)", re.S)
+# A quote opens a value only right behind an equals sign.
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>")
+_PLAIN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*+)>")
+_OTHER_TAG = re.compile(r"<()()[^>]*+()>")
 _ATTRIBUTE = re.compile(r"([^\s/=>]++)(?:\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s>]*+)))?")
 _HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 _SPAN = re.compile(r"\scolspan\s*=\s*[\"']?(\d{1,3})", re.I)
@@ -54,8 +58,36 @@ class Element:
     children: list = field(default_factory=list)
 
 
+class Markup:
+    """The tags and comments of a page, in time proportional to its length.
+
+    A tag whose quotes do not close ends at the next ``>``, as do all tags after
+    it; a ``<`` without any ``>`` behind it is text."""
+
+    def __init__(self, page: str):
+        self.page, self.end, self.quotes_close = page, page.rfind(">") + 1, True
+
+    def next(self, at: int) -> re.Match | None:
+        """The next tag or comment; group 2 is the tag's name, if it has one."""
+        start = _MARKUP.search(self.page, at)
+        if start and start[0] == "<!--":
+            return _COMMENT.match(self.page, start.start())
+        if not start or start.start() >= self.end:
+            return None
+        found = _TAG.match(self.page, start.start()) if self.quotes_close else None
+        if not found and (plain := _PLAIN_TAG.match(self.page, start.start())):
+            self.quotes_close, found = False, plain
+        return found or _OTHER_TAG.match(self.page, start.start())
+
+    def end_of(self, tag: str, at: int) -> tuple[int, int]:
+        """Where the text of an element without markup ends, and its end tag."""
+        found = re.compile(rf"</{re.escape(tag)}[^>]*+>", re.I).search(self.page, at, max(self.end, at))
+        return found.span() if found else (len(self.page),) * 2
+
+
 def build_tree(page: str) -> Element:
     """Parse a page, adding the end tags it leaves out."""
+    markup = Markup(page)
     root = Element("html")
     open_elements, at = [root], 0
     count = Counter()  # open elements by tag, so that deep pages are not searched in vain
@@ -78,13 +110,13 @@ def build_tree(page: str) -> Element:
         open_elements[-1].children.append(text)
 
     while at < len(page):
-        found = _TAG.search(page, at)
+        found = markup.next(at)
         if not found:
             break
         if found.start() > at:
             add_text(html.unescape(page[at:found.start()]))
         at = found.end()
-        tag = (found[2] or "").lower()
+        tag = found[2].lower() if found.re.groups else ""
         if not tag or tag == "html":
             continue
         if found[1]:
@@ -99,10 +131,10 @@ def build_tree(page: str) -> Element:
         element = Element(tag, found[3])
         open_elements[-1].children.append(element)
         if tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}[^>]*>", re.I).search(page, at)
-            text = page[at:end.start() if end else len(page)]
+            end, behind = markup.end_of(tag, at)
+            text = page[at:end]
             element.children.append(html.unescape(text) if tag in ("title", "textarea") else text)
-            at = end.end() if end else len(page)
+            at = behind
         elif tag not in VOID:
             open_elements.append(element)
             count[tag] += 1
