@@ -68,7 +68,7 @@ def test_unpack_archives_counts_rows_and_refuses_escapes(spark, scratch):
 
 
 def test_archives_of_equal_names_and_capital_endings_are_kept_apart(spark, scratch):
-    names = ["north/feed.zip", "south/feed.zip", "south/OTHER.ZIP", "south/other.zip"]
+    names = ["north/feed.zip", "south/feed.zip", "south/OTHER.ZIP", "south/other.zip", "south/my feed 5%.zip"]
     for rows, name in enumerate(names):
         path = os.path.join(scratch, "landed", name)
         os.makedirs(os.path.dirname(path), exist_ok=True)

@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.sources.paths import filesystem
+
 MANIFEST_SCHEMA = "archive string, member string, data_rows bigint"
 CHUNK = 8 << 20
 
@@ -38,18 +40,13 @@ def safe_member_path(member: str) -> str | None:
     return posixpath.join(*parts)
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-    return fs.FileSystem.from_uri(uri)
-
-
 def _unpack_batches(out_dir: str):
     def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out_fs, out_root = _filesystem(out_dir)
+        out_fs, out_root = filesystem(out_dir)
         for batch in batches:
             rows = []
             for path, archive in zip(batch["path"], batch["archive"], strict=True):
-                in_fs, in_path = _filesystem(path)
+                in_fs, in_path = filesystem(path)
                 with in_fs.open_input_file(in_path) as raw, zipfile.ZipFile(raw) as zf:
                     for info in zf.infolist():
                         if info.is_dir():
@@ -84,7 +81,7 @@ def unpack_feed_archives(spark: SparkSession, archives: str, out_dir: str,
     must be new or empty, so every file under it belongs to this run (a
     retried task rewrites only its own members)."""
     from pyarrow import fs
-    out_fs, out_root = _filesystem(out_dir)
+    out_fs, out_root = filesystem(out_dir)
     info = out_fs.get_file_info(out_root)
     if info.type != fs.FileType.NotFound and out_fs.get_file_info(fs.FileSelector(out_root)):
         raise ValueError(f"output folder {out_dir} is not empty")

@@ -13,8 +13,8 @@ column, before any shuffle can lose it:
 * Parquet: one ``bigint``, ``file ordinal << 40 | _metadata.row_index``.  The
   ordinal is the file's rank among the table's files in path order, taken
   from the file listing Spark already holds on the driver and attached with a
-  join on the file path (broadcast while the measured listing stays under
-  512 MB).  A single
+  join on the file path.  Spark knows the listing's size and broadcasts it if it
+  is small enough.  A single
   ``bigint`` keeps "first by position" a plain hash aggregate.
 * CSV: one ``decimal(38,0)`` built from the file ordinal, the split's start
   offset and ``monotonically_increasing_id()``, which increases along each
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +36,6 @@ from transitlake.sources.csv import read_csv_table
 
 POSITION = "_pos"
 ROW_BITS = 40
-# The file listing (path and ordinal per file) is broadcast to number the
-# files while its measured size stays under this bound -- about five million
-# files; a larger listing is joined without a hint.  Joining without a
-# broadcast would shuffle the whole scan by file, so the bound is generous.
-BROADCAST_LISTING_BYTES = 512 << 20
 
 
 def _same_path_form(path: str) -> str:
@@ -47,17 +43,14 @@ def _same_path_form(path: str) -> str:
     return re.sub(r"^([A-Za-z][A-Za-z0-9+.-]*):///", r"\1:/", path)
 
 
-def _file_ordinals(df: DataFrame, scan: DataFrame) -> DataFrame:
+def _file_ordinals(scan: DataFrame, files: list[str]) -> DataFrame:
     """``scan`` (which carries ``_path``) with ``_file_ord``, the rank of its
-    file among ``df``'s files in path order."""
-    files = sorted({_same_path_form(f) for f in df.inputFiles()})
+    file among ``files`` in path order."""
     if len(files) <= 1:
         return scan.withColumn("_file_ord", F.lit(0).cast("bigint"))
-    ordinals = df.sparkSession.createDataFrame(list(zip(files, range(len(files)))),
-                                               "_file string, _file_ord bigint")
-    listing_bytes = sum(len(f.encode("utf-8")) + 16 for f in files)
-    if listing_bytes <= BROADCAST_LISTING_BYTES:
-        ordinals = F.broadcast(ordinals)
+    ordered = sorted({_same_path_form(f) for f in files})
+    # an Arrow table becomes a local relation, whose size the planner knows
+    ordinals = scan.sparkSession.createDataFrame(pa.table({"_file": ordered, "_file_ord": range(len(ordered))}))
     joined = scan.join(ordinals, scan["_path"] == ordinals["_file"], "left")
     return joined.withColumn("_file_ord", F.when(
         F.col("_file_ord").isNull(),
@@ -76,17 +69,18 @@ def with_position(df: DataFrame, columns: list[str], fmt: str) -> DataFrame:
     CSV: ``decimal(38,0)`` ((file ordinal << 40) + split offset) << 33 | row in
     the split's partition, the low bits of ``monotonically_increasing_id()``,
     which is taken in the projection right above the scan."""
+    files = df.inputFiles()
     if fmt == "parquet":
-        if len(df.inputFiles()) <= 1:
+        if len(files) <= 1:
             return df.select(*columns, F.col("_metadata.row_index").alias(POSITION))
         scan = df.select(*columns, _path_column(), F.col("_metadata.row_index").alias("_row"))
-        numbered = _file_ordinals(df, scan)
+        numbered = _file_ordinals(scan, files)
         position = F.shiftleft(F.col("_file_ord"), ROW_BITS) + F.col("_row")
         return numbered.select(*columns, position.alias(POSITION))
     scan = df.select(*columns, _path_column(),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_mono"))
-    numbered = _file_ordinals(df, scan)
+    numbered = _file_ordinals(scan, files)
     split = (F.shiftleft(F.col("_file_ord"), ROW_BITS) + F.col("_block")).cast("decimal(38,0)")
     row = F.col("_mono").bitwiseAND(F.lit((1 << 33) - 1)).cast("decimal(38,0)")
     position = (split * F.lit(1 << 33).cast("decimal(38,0)") + row).cast("decimal(38,0)")
