@@ -2,12 +2,16 @@
 
 All texts, addresses and numbers are made up for these tests."""
 
+import math
 import random
 import re
 import time
+import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -17,7 +21,7 @@ from transitlake.llm.minhash_dedup import drop_near_duplicates, minhash_groups
 from transitlake.llm.packing import best_fit, pack_documents
 from transitlake.llm.personal_data import find_personal_data, spans_text, without_personal_data
 from transitlake.llm.projection_dedup import projection_groups
-from transitlake.llm.quality import good_documents, quality_scores, train
+from transitlake.llm.quality import CHUNK, WIDTH, ByteNetwork, good_documents, quality_scores, train
 from transitlake.llm.source_mixing import mix_sources, mixed_documents
 from transitlake.llm.token_counts import document_token_counts
 from transitlake.llm.token_ids import tokenizer_file
@@ -178,6 +182,21 @@ def test_best_fit_takes_the_tightest_window():
 
 def test_language_model_counts_and_scores(docs):
     rows = document_likelihood(docs).collect()
+    end = object()
+    words = {r.doc_id: [*(re.sub("[A-Z]", lambda c: c[0].lower(), r.text or "").encode().split()), end]
+             for r in docs.collect() if r.doc_id is not None}
+    learned = Counter(w for r in docs.collect() if r.doc_id is not None and zlib.crc32(str(r.doc_id).encode()) % 5 != 1
+                      for w in words[r.doc_id])
+    total = sum(learned.values())
+    for row in rows:
+        if row.doc_id is not None:
+            own = words[row.doc_id]
+            assert (row.n_tokens, row.n_known) == (len(own), sum(w in learned for w in own))
+            extra = row.train_tokens - total  # a row without doc_id may be learned from as well
+            assert 0 <= extra <= 3
+            if not extra:
+                assert row.base_score == pytest.approx(sum(
+                    math.log10((learned[w] + 0.5) / (total + 0.5 * (len(learned) + 1))) for w in own))
     assert len(rows) == docs.count()
     assert all(np.isfinite(r.score) and np.isfinite(r.base_score) and r.score < 0 for r in rows)
     assert {r.n_tokens for r in rows if r.doc_id in (18, 19, 20)} == {1}
@@ -193,6 +212,23 @@ def test_quality_learns_from_labels(spark):
     assert 0 <= scored[998] == scored[999] <= 1
 
 
+def test_byte_network_matches_a_loop_over_all_windows():
+    rng = np.random.default_rng(6)
+    network = ByteNetwork.fresh()
+    network.floor[:] = rng.normal(size=len(network.floor))
+    texts = ["", "a", "é" * 300, "".join(map(chr, rng.integers(32, 127, 700))), "x" * 256]
+    found = network.scores(pa.array([*texts, None]))
+    for text, score in zip([*texts, ""], found, strict=True):
+        data = text.encode()
+        peaks = []
+        for at in range(0, max(len(data), 1), CHUNK):
+            places = [[*data[at + k:at + k + WIDTH], *[0] * WIDTH][:WIDTH] for k in range(CHUNK)]
+            peaks.append(np.max([sum(network.filters[j, b] for j, b in enumerate(p)) for p in places], axis=0))
+        active = np.maximum(np.array(peaks) + network.floor, 0)
+        total = np.concatenate([active.mean(0), active.max(0)]) @ network.weights + network.bias[0]
+        assert score == pytest.approx(1 / (1 + np.exp(-total)), rel=1e-4)
+
+
 def vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(120, 8))
@@ -250,6 +286,24 @@ def test_token_counts_across_blocks(spark, scratch, monkeypatch):
     assert [(r.document, r.start, r.n_tokens) for r in found] == [(0, 0, 1), (1, 2, 7), (2, 10, 0), (3, 11, 1)]
 
 
+def test_token_counts_match_a_plain_scan(spark, scratch, monkeypatch):
+    monkeypatch.setattr("transitlake.llm.token_counts.BLOCK_BYTES", 64)
+    rng, expected = np.random.default_rng(7), set()
+    for name, size, ends in (("a b", 1000, 9), ("c%20d", 333, 2), ("e", 90, 50), ("none", 0, 9)):
+        ids = rng.integers(0, ends, size).astype("<u2")
+        ids.tofile(f"{scratch}/{name}.bin")
+        cuts = [-1, *np.flatnonzero(ids == 1).tolist(), size]
+        documents = [(a + 1, b - a - 1) for a, b in zip(cuts, cuts[1:], strict=False)]
+        documents = documents[:-1] if documents[-1][1] == 0 else documents
+        expected |= {(f"{name}.bin", i, start, n) for i, (start, n) in enumerate(documents)}
+    found = document_token_counts(spark, f"{scratch}/*.bin", end_id=1).collect()
+    assert {(r.file.rpartition("/")[2], r.document, r.start, r.n_tokens) for r in found} == expected
+    with open(f"{scratch}/e.bin", "ab") as more:
+        more.write(b"x")
+    with pytest.raises(Exception, match="ends within a token id"):
+        document_token_counts(spark, f"{scratch}/*.bin", end_id=1).collect()
+
+
 def test_visible_text(spark):
     page = ("<title>t</title><p>One <b>two</b>three<p hidden>no<ul><li>a<li>b</ul><table><tr><td>fig<td>1<tr><td>plum"
             "<td>22</table><script>x='</p>'</script>A &amp; B")
@@ -320,4 +374,8 @@ def test_empty_tables(spark):
     assert find_personal_data(none, ["doc_id"]).count() == 0
     assert pack_documents(none, tokenizer_file()).count() == 0
     assert document_likelihood(none).count() == 0
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for found in (good_documents(none, labels), drop_near_duplicates(none), without_personal_data(none), mixed_documents(none)):
+        assert (found.columns, found.count()) == (none.columns, 0)
+    assert page_texts(spark.createDataFrame([], "page_id long, html string")).count() == 0
     assert projection_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0

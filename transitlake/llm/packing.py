@@ -144,7 +144,8 @@ def pack_documents(docs: DataFrame, tokenizer: str) -> DataFrame:
                 turn += len(row)
 
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
-    return pieces.groupBy("pack").applyInArrow(_pack, PACKED)
+    # as many tasks as groups, so that a task's share does not grow with the input
+    return pieces.repartition(groups, "pack").groupBy("pack").applyInArrow(_pack, PACKED)
 
 
 def packed_documents(spark, sf_dir: str) -> DataFrame:

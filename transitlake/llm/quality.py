@@ -24,6 +24,9 @@ CHUNKS_AT_ONCE = 256
 SAMPLE_ROWS = 4096
 """Largest number of labelled documents that the network is fitted on."""
 
+SAMPLE_CHARS = 16_384
+"""Of a longer text, the network is fitted on a stretch of so many characters."""
+
 STEPS, BATCH_DOCS, RATE = 800, 32, 0.01
 KEEP_FROM = 0.3
 
@@ -126,11 +129,14 @@ def train(docs: DataFrame, labels: DataFrame) -> ByteNetwork:
     """Fit the network on at most SAMPLE_ROWS documents with a quality label.
 
     Labels count only where crc32(doc_id as text) mod 5 is not 0; the rest stay
-    held out.  The sample is the labelled documents with the lowest hash."""
+    held out.  The sample is the labelled documents with the lowest hash, each
+    with a stretch of at most SAMPLE_CHARS characters from anywhere in its text."""
     usable = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL AND crc32(string(doc_id)) % 5 <> 0")
     chosen = (usable.groupBy("doc_id").agg(F.max("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
+    spare = F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1
+    at = F.pmod(F.xxhash64(F.lit("stretch"), "doc_id"), spare).cast("int") + 1
+    rows = (docs.select("doc_id", F.substring("text", at, F.lit(SAMPLE_CHARS)).alias("text")).join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text")
             .limit(SAMPLE_ROWS).toArrow().combine_chunks())
     return fit(pa.concat_arrays(rows["text"].chunks or [pa.array([], pa.string())]),
                rows["quality"].to_numpy().astype(float))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.tables import stored
+from transitlake.sources.paths import filesystem
 
 BLOCK_BYTES = 16 << 20
 
@@ -27,19 +28,20 @@ def document_token_counts(spark: SparkSession, files: str, end_id: int, id_bytes
     Ids are little-endian unsigned numbers of ``id_bytes`` bytes.  Returns file,
     document (its number in the file, from 0), start (ids before it) and
     n_tokens, without the end.  Ids behind a file's last end form a last
-    document; empty files have none.  Documents without tokens count 0.
+    document; empty files have none.  Documents without tokens count 0.  A file
+    that ends within an id is an error.
     """
+    cut_off = F.raise_error(F.concat(F.col("path"), F.lit(" ends within a token id")))
     listed = spark.read.format("binaryFile").load(files).select(
-        F.col("path").alias("file"), F.floor(F.col("length") / id_bytes).alias("ids"))
+        F.col("path").alias("file"),
+        F.when(F.col("length") % id_bytes != 0, cut_off).otherwise(F.floor(F.col("length") / id_bytes)).alias("ids"))
     step = BLOCK_BYTES // id_bytes
     blocks = listed.where("ids > 0").select("file", "ids", F.explode(F.expr(f"sequence(0L, ids - 1, {step}L)")).alias("at"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         for batch in batches:
             for row in batch.to_pylist():
-                system, path = fs.FileSystem.from_uri(row["file"])
+                system, path = filesystem(row["file"])
                 with system.open_input_file(path) as source:
                     source.seek(row["at"] * id_bytes)
                     size = min(step, row["ids"] - row["at"])
