@@ -24,7 +24,7 @@ from transitlake.llm.projection_dedup import projection_groups
 from transitlake.llm.quality import CHUNK, WIDTH, ByteNetwork, good_documents, quality_scores, train
 from transitlake.llm.source_mixing import mix_sources, mixed_documents
 from transitlake.llm.token_counts import document_token_counts
-from transitlake.llm.token_ids import tokenizer_file
+from transitlake.llm.token_ids import WordEncoder, read_text, tokenizer_file
 from transitlake.llm.topk_search import top_k, whole_numbers
 
 DOC = "doc_id long, text string, source string, spans string, component int"
@@ -176,6 +176,19 @@ def test_packing_is_an_exact_round_trip(docs):
         assert (sequence.offset == sequence.n.cumsum() - sequence.n).all()
 
 
+def test_words_encode_as_the_tokenizer_encodes_them():
+    from tokenizers import Tokenizer
+
+    letters = "".join(c for c in map(chr, range(0x20, 0x250)) if not c.isspace())
+    rng = random.Random(12)
+    words = [*letters, *(a + b for a in "aé." for b in letters), "ação", "œuvre,", "größe..", "ÉTÉ", "it's", "ﬁ", "été2", "日本"]
+    words += ["".join(rng.choices(letters[60:], k=rng.randrange(1, 9))) for _ in range(3000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    ids, ends = WordEncoder(read_text(tokenizer_file())).encode(pa.array(words))
+    for word, a, b in zip(words, ends, ends[1:], strict=False):
+        assert ids[a:b].tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_best_fit_takes_the_tightest_window():
     assert best_fit([7, 6, 3, 2, 1], window=10) == [[0, 2], [1, 3, 4]]
 

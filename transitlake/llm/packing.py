@@ -21,7 +21,7 @@ from transitlake.llm.token_ids import read_text, shared_encoder, tokenizer_file
 
 WINDOW = 4096
 END_ID = 2
-GROUP_BYTES = 32 << 20
+GROUP_BYTES = 16 << 20
 """Text that is packed together in one task."""
 
 MOST_PADDING = 256

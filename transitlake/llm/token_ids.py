@@ -19,6 +19,11 @@ WORDS_AT_ONCE = 20_000
 _AS_IS = "<\\||\\|>|[̀-ͯ]"
 
 
+# Byte-level tokenizers write printable bytes as themselves and number the others from 256.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_SIGNS = dict(zip((b for b in range(256) if b not in _PRINTABLE), range(256, 512), strict=False))
+
+
 class WordEncoder:
     """Encodes each distinct word once and assembles texts from word ids.
 
@@ -37,17 +42,19 @@ class WordEncoder:
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def _encoded(self, words: list[str]) -> list[list[int]]:
-        """The ids of each word.  Plain lower-case words, with or without closing
+        """The ids of each word.  Words of Latin letters, with or without closing
         points or commas, need none of the tokenizer's normalising and splitting."""
         merge = self.tokenizer.model.tokenize
         found: list = [None] * len(words)
         others = []
         for at, word in enumerate(words):
-            stem = word.rstrip(".,")
-            if stem.isascii() and stem.isalpha() and stem.islower():
+            stem = word.rstrip(".,").lower()
+            if stem.isalpha() and max(stem) < "\u0180":
+                if not stem.isascii():
+                    stem = stem.encode().decode("latin-1").translate(_BYTE_SIGNS)
                 found[at] = [t.id for t in merge(stem)]
-                if len(stem) < len(word):
-                    found[at] += [t.id for t in merge(word[len(stem):])]
+                if word[-1] in ".,":
+                    found[at] += [t.id for t in merge(word[len(word.rstrip(".,")):])]
             else:
                 others.append(at)
         for i in range(0, len(others), WORDS_AT_ONCE):
