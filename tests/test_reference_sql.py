@@ -62,6 +62,9 @@ CASES = [
     (jobs.stop_calls_by_hour, ref.STOP_CALLS_BY_HOUR),
     (jobs.fleet_requirement, ref.FLEET_REQUIREMENT),
     (jobs.line_running_times, ref.LINE_RUNNING_TIMES),
+    (jobs.complete_stop_times, ref.COMPLETE_STOP_TIMES),
+    (jobs.scheduled_kilometres, ref.SCHEDULED_KILOMETRES),
+    (jobs.lines_covered_by_others, ref.LINES_COVERED_BY_OTHERS),
     (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
     (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
     (jobs.validate_feed, ref.VALIDATE_FEED),

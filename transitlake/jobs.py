@@ -15,7 +15,20 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import audits, dashboard, enforcement, lookups, nearest, publish, reports, service, snapshot, travel
+from transitlake.plans import (
+    audits,
+    coverage,
+    dashboard,
+    enforcement,
+    lookups,
+    nearest,
+    publish,
+    reports,
+    service,
+    snapshot,
+    timetables,
+    travel,
+)
 from transitlake.plans.network import Network
 from transitlake.session import new_run_dir, shared_dir
 from transitlake.sources.feed import Feed
@@ -393,3 +406,20 @@ def travel_times_from_stop(spark: SparkSession, feed_dir: str | Network, start:
 def nearest_stops(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
     """Every stop's nearest other stop and the distance in metres."""
     return nearest.nearest_stops(_feed(spark, feed_dir, fmt))
+
+
+def complete_stop_times(spark: SparkSession, feed_dir: str | Network, fmt: str = "parquet") -> DataFrame:
+    """Arrival and departure at every stop of every trip, missing ones estimated."""
+    return timetables.complete_stop_times(_feed(spark, feed_dir, fmt))
+
+
+def scheduled_kilometres(spark: SparkSession, feed_dir: str | Network, first: str = "2026-01-01",
+                         last: str = "2026-12-31", fmt: str = "parquet") -> DataFrame:
+    """Departures and kilometres that each operator is scheduled to run on each date."""
+    return service.scheduled_kilometres(_feed(spark, feed_dir, fmt), first, last)
+
+
+def lines_covered_by_others(spark: SparkSession, feed_dir: str | Network, share: float = 0.8,
+                            fmt: str = "parquet") -> DataFrame:
+    """Lines of whose stops another line serves at least the given share."""
+    return coverage.lines_covered_by_others(_feed(spark, feed_dir, fmt), float(share))

@@ -476,3 +476,48 @@ SELECT t.route_id AS id_linha, CAST(t.direction_id AS INTEGER) AS sentido, count
        sum(s.metres) FILTER (WHERE s.running IS NOT NULL) * 3.6
          / sum(s.running) FILTER (WHERE s.metres IS NOT NULL) AS velocidade_kmh
 FROM t LEFT JOIN timed s USING (trip_id) GROUP BY ALL"""
+
+
+COMPLETE_STOP_TIMES = f"""
+WITH calls AS (
+  SELECT trip_id, stop_sequence, min({_seconds('arrival_time')}) AS a, max({_seconds('departure_time')}) AS d,
+         max(shape_dist_traveled) AS m, row_number() OVER (PARTITION BY trip_id ORDER BY stop_sequence) AS n
+  FROM stop_times GROUP BY trip_id, stop_sequence),
+timed AS (SELECT trip_id, n, m, coalesce(a, d) AS a, coalesce(d, a) AS d FROM calls WHERE a IS NOT NULL OR d IS NOT NULL),
+gaps AS (
+  SELECT c.trip_id, c.stop_sequence, c.n, c.m,
+         (SELECT max(t.n) FROM timed t WHERE t.trip_id = c.trip_id AND t.n < c.n) AS p,
+         (SELECT min(t.n) FROM timed t WHERE t.trip_id = c.trip_id AND t.n > c.n) AS q
+  FROM calls c WHERE a IS NULL AND d IS NULL),
+estimated AS (
+  SELECT g.trip_id, g.stop_sequence, b.d + (e.a - b.d) * CASE
+    WHEN b.m <> e.m AND g.m >= least(b.m, e.m) AND g.m <= greatest(b.m, e.m) THEN (g.m - b.m) / (e.m - b.m)
+    ELSE (g.n - g.p) / (g.q - g.p) END AS t
+  FROM gaps g LEFT JOIN timed b ON b.trip_id = g.trip_id AND b.n = g.p
+              LEFT JOIN timed e ON e.trip_id = g.trip_id AND e.n = g.q)
+SELECT DISTINCT s.trip_id AS id_viagem, s.stop_sequence AS sequencia, s.stop_id AS id_ponto,
+       CAST(coalesce(c.a, c.d, g.t) AS DOUBLE) AS chegada, CAST(coalesce(c.d, c.a, g.t) AS DOUBLE) AS partida,
+       c.a IS NULL AND c.d IS NULL AS sem_horario
+FROM stop_times s JOIN calls c USING (trip_id, stop_sequence) LEFT JOIN estimated g USING (trip_id, stop_sequence)"""
+
+_WEEKDAY_FLAG = "[monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(day)]"
+SCHEDULED_KILOMETRES = _SERVICE_CTES + f""",
+line AS (SELECT DISTINCT route_id, agency_id FROM routes),
+days AS (SELECT CAST(unnest(range(DATE '2026-01-01', DATE '2027-01-01', INTERVAL 1 DAY)) AS DATE) AS day),
+dates AS (
+  SELECT DISTINCT service_id, day FROM calendar, days
+  WHERE {_WEEKDAY_FLAG} = 1 AND day >= CAST(try_strptime(start_date, '%Y%m%d') AS DATE)
+    AND (end_date IS NULL OR day <= CAST(try_strptime(end_date, '%Y%m%d') AS DATE)))
+SELECT CAST(l.agency_id AS BIGINT) AS fk_id_consorcio, d.day AS data, count(*) AS partidas,
+       count(*) FILTER (WHERE s.metres IS NULL) AS partidas_sem_distancia, sum(s.metres) / 1000 AS quilometros
+FROM t JOIN runs r USING (trip_id) JOIN dates d USING (service_id)
+     LEFT JOIN timed s USING (trip_id) LEFT JOIN line l USING (route_id)
+GROUP BY ALL"""
+
+LINES_COVERED_BY_OTHERS = """
+WITH served AS (SELECT DISTINCT route_id, stop_id FROM trips JOIN stop_times USING (trip_id)),
+sizes AS (SELECT route_id, count(*) AS n FROM served GROUP BY route_id)
+SELECT a.route_id AS id_linha, b.route_id AS id_linha_cobertura, n AS pontos, count(*) AS pontos_comuns,
+       count(*) / n AS cobertura
+FROM served a JOIN served b ON a.stop_id = b.stop_id AND a.route_id <> b.route_id JOIN sizes s ON s.route_id = a.route_id
+GROUP BY a.route_id, b.route_id, n HAVING count(*) / n >= 0.8"""

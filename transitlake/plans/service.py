@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from transitlake.functions.times import padded_service_clock, service_seconds
 from transitlake.sources.feed import Feed
 
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+
 
 def distinct_trips(feed: Feed, columns: list[str]) -> DataFrame:
     """One row per trip_id with ``columns``; rows that share an id are copies."""
@@ -22,6 +24,12 @@ def distinct_trips(feed: Feed, columns: list[str]) -> DataFrame:
     return trips.groupBy("trip_id").agg(F.min(F.struct(*columns)).alias("_trip")).select("trip_id", "_trip.*")
 
 
+def trips_with_operator(feed: Feed) -> DataFrame:
+    """Distinct trips with their calendar and the operator of their line (null if unknown)."""
+    routes = feed.table("routes", ["route_id", "agency_id"]).groupBy("route_id").agg(F.min("agency_id").alias("agency_id"))
+    return distinct_trips(feed, ["route_id", "service_id"]).join(routes, "route_id", "left")
+
+
 def trip_spans(feed: Feed) -> DataFrame:
     """Each trip's earliest departure, running time and distance in metres.
 
@@ -87,8 +95,7 @@ def fleet_requirement(feed: Feed) -> DataFrame:
     Departures and returns are summed per second before the running total, so
     a window over one operator and calendar holds at most one row for each
     second of the service day, however many buses run."""
-    routes = feed.table("routes", ["route_id", "agency_id"]).groupBy("route_id").agg(F.min("agency_id").alias("agency_id"))
-    trips = distinct_trips(feed, ["route_id", "service_id"]).join(routes, "route_id", "left")
+    trips = trips_with_operator(feed)
     group = ["agency_id", "service_id"]
     runs = (trip_runs(feed, trips, trip_spans(feed)).where("running IS NOT NULL AND first IS NOT NULL")
             .groupBy(*group, "first", "headway", "runs", "running").agg(F.count("*").alias("n")))
@@ -124,3 +131,40 @@ def line_running_times(feed: Feed) -> DataFrame:
         (total("metres") / total("running") * 3.6).alias("velocidade_kmh")).select(
             F.col("route_id").alias("id_linha"), F.col("direction_id").cast("int").alias("sentido"),
             "viagens", "viagens_sem_tempo", "minutos_min", "minutos_medio", "minutos_max", "velocidade_kmh")
+
+
+def service_dates(feed: Feed, first: str, last: str) -> DataFrame:
+    """Dates from ``first`` to ``last`` on which each calendar runs.
+
+    A calendar runs from its start date to its end date (none: for good) on the
+    weekdays it flags.  One with a malformed date never runs."""
+    calendar = feed.table("calendar", ["service_id", "start_date", "end_date", *WEEKDAYS])
+
+    def day(column: str) -> Column:
+        return F.when(F.col(column).rlike(r"^[0-9]{8}\z"), F.try_to_date(column, "yyyyMMdd"))
+
+    opened = F.greatest(day("start_date"), F.lit(first).cast("date"))
+    until = F.when(F.col("end_date").isNull(), F.lit(last).cast("date")).when(
+        day("end_date").isNotNull(), F.least(day("end_date"), F.lit(last).cast("date")))
+    spans = calendar.where(day("start_date").isNotNull()).withColumns({"opened": opened, "until": until}).where(
+        "opened <= until")
+    dates = spans.withColumn("date", F.explode(F.sequence("opened", "until")))
+    return dates.where(F.get(F.array(*WEEKDAYS), F.weekday("date")) == 1).select("service_id", "date").distinct()
+
+
+def scheduled_kilometres(feed: Feed, first: str = "2026-01-01", last: str = "2026-12-31") -> DataFrame:
+    """Bus departures and kilometres that each operator is scheduled to run on
+    each date from ``first`` to ``last``.
+
+    A trip is as long as its stops' distances reach.  Runs of trips without any
+    distance are counted apart; the kilometres are null if there are no others.
+    A run after midnight belongs to the date its service began.  Runs are summed
+    per operator and calendar before they meet the calendar's dates."""
+    runs = trip_runs(feed, trips_with_operator(feed), trip_spans(feed).select("trip_id", "earliest", "metres"))
+    daily = runs.groupBy("agency_id", "service_id").agg(
+        F.sum("runs").alias("runs"), F.sum(F.when(F.col("metres").isNull(), F.col("runs")).otherwise(0)).alias("unmeasured"),
+        F.sum(F.col("runs") * F.col("metres")).alias("metres"))
+    return daily.join(service_dates(feed, first, last), "service_id").groupBy(
+        F.col("agency_id").cast("bigint").alias("fk_id_consorcio"), F.col("date").alias("data")).agg(
+            F.sum("runs").alias("partidas"), F.sum("unmeasured").alias("partidas_sem_distancia"),
+            (F.sum("metres") / 1000).alias("quilometros"))

@@ -24,6 +24,11 @@ RAW_TABLES = {
 RAW_TYPES = {
     "agency_id": "bigint",
     "monday": "int",
+    "tuesday": "int",
+    "wednesday": "int",
+    "thursday": "int",
+    "friday": "int",
+    "saturday": "int",
     "sunday": "int",
     "stop_sequence": "int",
     "direction_id": "int",
