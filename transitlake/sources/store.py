@@ -1,4 +1,4 @@
-"""A versioned store of the network tables in a shared folder.
+"""A versioned store of tables, by default the network tables, in a shared folder.
 
 Readers must never see a table that mixes two loads, and a load stopped half
 way must leave nothing visible.  Plain Parquet folders cannot be replaced
@@ -24,8 +24,9 @@ import uuid
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
+from transitlake.schema import NETWORK_SCHEMAS
 from transitlake.sources.records import write_counted
 
 MANIFEST_SCHEMA = ("version bigint, table_name string, paths array<string>, row_count bigint, "
@@ -43,9 +44,10 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
 
 
 class SnapshotStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] = NETWORK_SCHEMAS):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.schemas = schemas
 
     # -- reading ---------------------------------------------------------------------
     def manifest(self) -> dict:
@@ -84,13 +86,13 @@ class SnapshotStore:
 
     def _read(self, rows: dict, table: str) -> DataFrame:
         if table not in rows:
-            return self.spark.createDataFrame([], NETWORK_SCHEMAS[table])
-        return self.spark.read.schema(NETWORK_SCHEMAS[table]).parquet(*rows[table]["paths"])
+            return self.spark.createDataFrame([], self.schemas[table])
+        return self.spark.read.schema(self.schemas[table]).parquet(*rows[table]["paths"])
 
     def tables(self) -> dict[str, DataFrame]:
         """All tables of one version, even while another load commits."""
         rows = self.current()
-        return {name: self._read(rows, name) for name in LOAD_ORDER}
+        return {name: self._read(rows, name) for name in self.schemas}
 
     # -- writing ---------------------------------------------------------------------
     def begin(self) -> "StoreRun":
@@ -120,7 +122,7 @@ class SnapshotStore:
         rows = self.current()
         used = {path for row in rows.values() for path in row["paths"]}
         current = next(iter(rows.values()))["run_id"]
-        removed = dict.fromkeys(LOAD_ORDER, 0)
+        removed = dict.fromkeys(self.schemas, 0)
         runs = _runs_here.get(self.root, [])
         for run in runs:
             if run.manifest and run.run_id != current:
@@ -160,7 +162,7 @@ class StoreRun:
         lookup by them opens few files."""
         path = self.path(table)
         self.written.append(table)
-        out = df.select(*[F.col(f.name).cast(f.dataType) for f in NETWORK_SCHEMAS[table].fields])
+        out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.store.schemas[table].fields])
         if sort_by:
             out = out.orderBy(*sort_by)
         return path, write_counted(out, path)
