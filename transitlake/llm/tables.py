@@ -39,8 +39,12 @@ def text_runs(offsets: np.ndarray, max_bytes: int) -> Iterator[tuple[int, int]]:
 
 
 def text_slices(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut a record batch into runs of rows holding about ``max_bytes`` of text."""
+    """Cut a record batch into runs of rows holding about ``max_bytes`` of text.
+
+    Behind the last run, memory that Arrow keeps for later goes back to the
+    system: Python workers outlive their tasks, and what they keep adds up."""
     texts = batch.column(batch.schema.get_field_index(column)).cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     for start, end in text_runs(offsets, max_bytes):
         yield batch.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
