@@ -65,6 +65,7 @@ CASES = [
     (jobs.complete_stop_times, ref.COMPLETE_STOP_TIMES),
     (jobs.scheduled_kilometres, ref.SCHEDULED_KILOMETRES),
     (jobs.lines_covered_by_others, ref.LINES_COVERED_BY_OTHERS),
+    (jobs.split_feed_by_agency, ref.SPLIT_FEED_BY_AGENCY),
     (jobs.load_feed_snapshot, ref.LOAD_FEED_SNAPSHOT),
     (jobs.dashboard_snapshot, ref.DASHBOARD_SNAPSHOT),
     (jobs.validate_feed, ref.VALIDATE_FEED),

@@ -22,6 +22,7 @@ from transitlake.plans import (
     enforcement,
     lookups,
     nearest,
+    operator_feeds,
     publish,
     reports,
     service,
@@ -423,3 +424,10 @@ def lines_covered_by_others(spark: SparkSession, feed_dir: str | Network, share:
                             fmt: str = "parquet") -> DataFrame:
     """Lines of whose stops another line serves at least the given share."""
     return coverage.lines_covered_by_others(_feed(spark, feed_dir, fmt), float(share))
+
+
+def split_feed_by_agency(spark: SparkSession, feed_dir: str | Network, out_dir: str | None = None,
+                         fmt: str = "parquet") -> DataFrame:
+    """Write a feed of its own for every operator; returns the row counts per operator and table."""
+    return operator_feeds.split_feed_by_agency(spark, _feed(spark, feed_dir, fmt),
+                                               out_dir or new_run_dir(spark, "operator-feeds"))

@@ -521,3 +521,29 @@ SELECT a.route_id AS id_linha, b.route_id AS id_linha_cobertura, n AS pontos, co
        count(*) / n AS cobertura
 FROM served a JOIN served b ON a.stop_id = b.stop_id AND a.route_id <> b.route_id JOIN sizes s ON s.route_id = a.route_id
 GROUP BY a.route_id, b.route_id, n HAVING count(*) / n >= 0.8"""
+
+
+SPLIT_FEED_BY_AGENCY = """
+WITH RECURSIVE op AS (SELECT DISTINCT agency_id AS o FROM agency),
+r AS (SELECT DISTINCT agency_id AS o, route_id, route_short_name FROM routes WHERE agency_id IN (SELECT o FROM op)),
+ro AS (SELECT DISTINCT o, route_id FROM r),
+t AS (SELECT DISTINCT o, trip_id FROM ro JOIN trips USING (route_id)),
+f AS (SELECT DISTINCT o, fare_id FROM ro JOIN fare_rules USING (route_id)),
+a AS (SELECT o, o AS agency_id FROM op UNION SELECT o, agency_id FROM f JOIN fare_attributes USING (fare_id)),
+s AS (SELECT DISTINCT o, stop_id FROM t JOIN stop_times USING (trip_id)
+      UNION SELECT s.o, p.parent_station FROM s JOIN stops p USING (stop_id) WHERE p.parent_station IS NOT NULL),
+dealt AS (
+  SELECT o, 'agency' AS name FROM a JOIN agency USING (agency_id)
+  UNION ALL SELECT o, 'calendar' FROM op, calendar
+  UNION ALL SELECT agency_id, 'routes' FROM routes WHERE agency_id IN (SELECT o FROM op)
+  UNION ALL SELECT o, 'fare_rules' FROM ro JOIN fare_rules USING (route_id)
+  UNION ALL SELECT o, 'itinerario' FROM (SELECT DISTINCT o, route_short_name AS servico FROM r) JOIN itinerario USING (servico)
+  UNION ALL SELECT o, 'stops' FROM s JOIN stops USING (stop_id)
+  UNION ALL SELECT o, 'stop_times' FROM t JOIN stop_times USING (trip_id)
+  UNION ALL SELECT o, 'fare_attributes' FROM f JOIN fare_attributes USING (fare_id)
+  UNION ALL SELECT o, 'trips' FROM ro JOIN trips USING (route_id)
+  UNION ALL SELECT o, 'frequencies' FROM t JOIN frequencies USING (trip_id)),
+names AS (SELECT unnest(['agency', 'calendar', 'routes', 'fare_rules', 'itinerario', 'stops', 'stop_times',
+                         'fare_attributes', 'trips', 'frequencies']) AS name)
+SELECT CAST(op.o AS BIGINT) AS id_consorcio, names.name AS table_name, count(dealt.o) AS row_count
+FROM op CROSS JOIN names LEFT JOIN dealt ON dealt.o = op.o AND dealt.name = names.name GROUP BY ALL"""

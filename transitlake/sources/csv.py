@@ -36,6 +36,13 @@ def csv_options(multiline: bool = False) -> dict[str, str]:
     }
 
 
+def write_options() -> dict[str, str]:
+    """Options for text that :func:`read_csv_table` reads back exactly: null as an
+    empty field, empty text as a quoted one, nothing trimmed."""
+    return {"header": "true", "quote": '"', "escape": '"', "emptyValue": '""',
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_csv_table(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Every column of a headed text table as strings, header names cleaned of a BOM."""
     df = spark.read.options(**csv_options(multiline)).csv(path)

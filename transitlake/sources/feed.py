@@ -91,7 +91,8 @@ class Feed:
     """One raw feed snapshot in a folder.
 
     ``fmt`` is ``"parquet"`` for ``<name>.parquet`` tables or ``"csv"`` for the
-    exported text files named in ``RAW_TABLES``.
+    exported text files named in ``RAW_TABLES``.  Where ``path`` holds
+    ``{file}``, the file's name goes there instead of behind the path.
     """
 
     def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet",
@@ -104,9 +105,8 @@ class Feed:
         self.multiline = multiline
 
     def location(self, name: str) -> str:
-        if self.fmt == "parquet":
-            return f"{self.path}/{name}.parquet"
-        return f"{self.path}/{RAW_TABLES[name][0]}"
+        file = f"{name}.parquet" if self.fmt == "parquet" else RAW_TABLES[name][0]
+        return self.path.replace("{file}", file) if "{file}" in self.path else f"{self.path}/{file}"
 
     def raw(self, name: str) -> DataFrame:
         """The whole raw table as exported, all columns."""
