@@ -47,6 +47,14 @@ def test_replayed_batch_of_visits_is_stored_once(spark, scratch):
     assert store.read("pontos_de_parada").count() == 1
 
 
+def test_stored_visits_are_never_broadcast(spark, scratch):
+    rows = spark.createDataFrame([("T1", "S1", 1)], SnapshotStore(spark, scratch).schemas["pontos_de_parada"])
+    rows.write.parquet(f"{scratch}/visits")
+    kept = stop_visits.not_stored(rows, spark.read.parquet(f"{scratch}/visits"))
+    assert kept.isEmpty()
+    assert "BroadcastHashJoin" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replayed_batch_is_written_once(spark, scratch):
     df = spark.createDataFrame([("T1", "S1", 1)], "fk_id_viagem string, fk_id_ponto string, sequencia int")
     assert batches.write_batch_once(df, scratch, 0)

@@ -35,10 +35,13 @@ def first_visits(rows: DataFrame) -> DataFrame:
 
 
 def not_stored(visits: DataFrame, stored: DataFrame) -> DataFrame:
-    """``visits`` whose (trip, stop) pair ``stored`` does not hold."""
+    """``visits`` whose (trip, stop) pair ``stored`` does not hold.
+
+    Sorted visits take little room in their files and many times that in
+    memory, so the merge hint keeps them from being broadcast."""
     low, high = visits.agg(F.min("fk_id_viagem"), F.max("fk_id_viagem")).first()
     near = stored.where(F.col("fk_id_viagem").isNull() | F.col("fk_id_viagem").between(F.lit(low), F.lit(high)))
-    near = near.select(F.col("fk_id_viagem").alias("_trip"), F.col("fk_id_ponto").alias("_stop"))
+    near = near.select(F.col("fk_id_viagem").alias("_trip"), F.col("fk_id_ponto").alias("_stop")).hint("merge")
     return visits.join(near, visits["fk_id_viagem"].eqNullSafe(near["_trip"])
                        & visits["fk_id_ponto"].eqNullSafe(near["_stop"]), "left_anti")
 
