@@ -26,7 +26,7 @@ def new_visited_stops(spark: SparkSession, batch: DataFrame, out_dir: str, batch
     ids = batch.where(F.col("trip_id").isNotNull() & F.col("stop_id").isNotNull()) \
         .select(F.col("stop_id").alias("fk_id_ponto")).distinct()
     stored = read_batches(spark, out_dir, VISITED, before=batch_id).select(
-        F.col("fk_id_ponto").alias("_s"))
+        F.col("fk_id_ponto").alias("_s")).hint("merge")  # files far smaller than their rows in memory
     return ids.join(stored, ids["fk_id_ponto"] == stored["_s"], "left_anti")
 
 
