@@ -121,3 +121,8 @@ def test_windows_are_reduced_to_the_trips_before_the_join(net, job):
 def test_scans_read_only_needed_columns(net):
     text = plan_text(reports.stop_status(net))
     assert "ReadSchema: struct<trip_id:string,stop_id:string>" in text
+
+
+def test_service_windows_are_never_broadcast(spark):
+    trips = Network.from_feed(spark, feed_dir()).viagem
+    assert "BroadcastHashJoin" not in trips._jdf.queryExecution().executedPlan().toString()

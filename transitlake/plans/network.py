@@ -158,8 +158,11 @@ def build_trips(trips: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def with_windows(t: DataFrame, frequencies: DataFrame) -> DataFrame:
-    """Trip-level rows joined to their service windows, as viagem."""
-    w = window_clock(frequencies)
+    """Trip-level rows joined to their service windows, as viagem.
+
+    Windows grow with the trips and take many times their files' size in memory,
+    so the merge hint keeps them from being broadcast through the driver."""
+    w = window_clock(frequencies).hint("merge")
     joined = t.join(w, t["id_viagem"] == w["_window_trip"], "left")
     return joined.select(
         "id_viagem", "nome_destino", "sentido", "fk_id_linha", "fk_id_escala",
