@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from transitlake import jobs
 from transitlake.plans import nearest, releases
 from transitlake.plans.network import Network
+from transitlake.session import bucketed_table
 from transitlake.sources.feed import Feed
 
 from conftest import feed_dir
@@ -123,3 +124,13 @@ def test_repeated_rows_change_nothing(spark, scratch, job):
         rows = spark.read.parquet(f"{feed}/{name}.parquet")
         rows.unionByName(rows).orderBy(F.rand(3)).write.parquet(f"{scratch}/{name}.parquet")
     assert as_multiset(job(spark, scratch).collect()) == as_multiset(job(spark, feed).collect())
+
+
+def test_bucketed_tables_are_not_shuffled_again(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
+    with bucketed_table(rows, "k") as table:
+        largest = table.groupBy("k").agg(F.max("id").alias("id"))
+        assert "Exchange" not in largest._jdf.queryExecution().executedPlan().toString()
+        assert dict(largest.collect()) == {k: max(range(k, 100, 7)) for k in range(7)}
+        name = table.inputFiles() and [t.name for t in spark.catalog.listTables() if t.name.startswith("transitlake_")]
+    assert name and not any(spark.catalog.tableExists(n) for n in name)

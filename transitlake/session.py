@@ -9,6 +9,8 @@ falls back to a machine-local temporary folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,3 +73,19 @@ def stored_table(df: DataFrame) -> DataFrame:
     path = checkpoint_table_dir(df.sparkSession)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def bucketed_table(df: DataFrame, *columns: str) -> Iterator[DataFrame]:
+    """``df`` written under the shared checkpoint folder in buckets of ``columns``, so
+    that joins and windows by them need not shuffle it again.
+
+    Only inside the ``with`` block: the catalog knows the table no longer than that."""
+    spark = df.sparkSession
+    name, buckets = f"transitlake_{uuid.uuid4().hex}", int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartition(buckets, *columns).write.format("parquet").option("path", checkpoint_table_dir(spark))
+     .bucketBy(buckets, *columns).saveAsTable(name))
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
