@@ -126,3 +126,7 @@ def test_scans_read_only_needed_columns(net):
 def test_service_windows_are_never_broadcast(spark):
     trips = Network.from_feed(spark, feed_dir()).viagem
     assert "BroadcastHashJoin" not in trips._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_visits_with_a_dangling_reference_are_counted(net):
+    assert "Join type: LeftSemi" in plan_text(audits.audit_foreign_keys(net))

@@ -19,6 +19,7 @@ from transitlake.plans.network import Network
 from transitlake.schema import (DECIMAL_CHECKED, FOREIGN_KEYS, LENGTH_CHECKED,
                                 MAX_TEXT_LENGTH, PRIMARY_KEYS, RAW_ORIGINS, RAW_TYPES,
                                 TIME_CHECKED)
+from transitlake.session import stored_table
 from transitlake.sources.feed import Feed
 
 AUDITS = ["audit_primary_keys", "audit_unique_agency_names", "audit_foreign_keys", "audit_types"]
@@ -70,11 +71,33 @@ def missing_references(child: DataFrame, child_col: str, parent: DataFrame,
     return values.join(keys, values[child_col] == keys["_parent"], "left_anti")
 
 
+def _dangling_references(net: Network, child: str, child_col: str, parent: str, parent_col: str) -> DataFrame:
+    """:func:`missing_references` between two tables of the network.
+
+    The rows that trips and stop visits are built from tell the missing values.
+    These are stored, so that only the rows that hold one are joined to their
+    windows or reduced to first visits, in order to be counted."""
+    parents = net.trip_rows() if parent == "viagem" else net.table(parent)
+    if child not in ("viagem", "pontos_de_parada"):
+        return missing_references(net.table(child), child_col, parents, parent_col)
+    rows = net.trip_rows() if child == "viagem" else net.visit_pairs()
+    # stored first, as the search for missing ones could else be moved to where every row is shuffled
+    used = stored_table(rows.select(child_col).distinct())
+    values = stored_table(missing_references(used, child_col, parents, parent_col).select(
+        F.col(child_col).alias("_missing")))
+
+    def dangling(rows: DataFrame) -> DataFrame:
+        return rows.join(values, rows[child_col] == values["_missing"], "left_semi")
+
+    found = net.trips_where(dangling) if child == "viagem" else dangling(net.table(child))
+    return found.groupBy(child_col).agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def audit_foreign_keys(net: Network) -> DataFrame:
     """References between the eight tables that point at nothing."""
     frames = []
     for child, child_col, parent, parent_col in FOREIGN_KEYS:
-        missing = missing_references(net.table(child), child_col, net.table(parent), parent_col)
+        missing = _dangling_references(net, child, child_col, parent, parent_col)
         frames.append(missing.select(
             F.lit(f"{child}.{child_col}").alias("child"),
             F.col(child_col).cast("string").alias("missing_value"),
