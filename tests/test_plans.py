@@ -128,5 +128,11 @@ def test_service_windows_are_never_broadcast(spark):
     assert "BroadcastHashJoin" not in trips._jdf.queryExecution().executedPlan().toString()
 
 
+def test_sorted_visits_are_shuffled_once(net):
+    visits = net.table_to_store("pontos_de_parada").orderBy("fk_id_viagem", "fk_id_ponto")
+    assert visits._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(visits.collect()) == sorted(net.pontos_de_parada.collect())
+
+
 def test_only_visits_with_a_dangling_reference_are_counted(net):
     assert "Join type: LeftSemi" in plan_text(audits.audit_foreign_keys(net))

@@ -239,6 +239,15 @@ class Network:
             self._built[name] = self._builders[name]()
         return self._built[name]
 
+    def table_to_store(self, name: str) -> DataFrame:
+        """A table for a load, which sorts the stop visits by trip and stop.
+
+        From a feed, the stop times are dealt out by ranges of these before they are
+        reduced to first visits, so that the largest table is shuffled only once."""
+        if name != "pontos_de_parada" or self.feed is None:
+            return self.table(name)
+        return build_stop_visits(self.feed.table("stop_times", position=True).repartitionByRange("trip_id", "stop_id"))
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}
 

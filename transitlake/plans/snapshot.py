@@ -35,7 +35,7 @@ def write_tables(store: SnapshotStore, net: Network, tables: list[str]):
     run = store.begin()
     written = {}
     for name in [t for t in LOAD_ORDER if t in tables]:
-        written[name] = run.write(name, net.table(name), SORT_KEYS.get(name))
+        written[name] = run.write(name, net.table_to_store(name), SORT_KEYS.get(name))
     return run, written
 
 
