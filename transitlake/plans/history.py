@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from transitlake.operators.ranges import dealt_by_range
 from transitlake.plans.network import Network
 from transitlake.plans.snapshot import SORT_KEYS
 from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
-from transitlake.session import stored_table
+from transitlake.sources.feed import POSITION
 from transitlake.sources.store import SnapshotStore
 
 PERIOD = [T.StructField("valido_de", T.DateType()), T.StructField("valido_ate", T.DateType())]
@@ -45,6 +46,27 @@ def _store(spark: SparkSession, history_root: str) -> SnapshotStore:
     return SnapshotStore(spark, history_root, HISTORY_SCHEMAS)
 
 
+def _with_stored(net: Network, table: str, stored: DataFrame) -> DataFrame:
+    """The rows of a release and those in force; rows of the release carry no date
+    yet, which tells them from stored ones.
+
+    Tables that are stored in order are dealt out by it here, once for all later steps.
+    Stop times are so before they are reduced to first visits, as they are the largest table."""
+    fields, keys = NETWORK_SCHEMAS[table].fields, SORT_KEYS.get(table)
+    stop_times = net.stop_times() if table == "pontos_de_parada" else None
+    if stop_times is None:
+        release = net.table(table).select(*[F.col(f.name).cast(f.dataType) for f in fields])
+        both = stored.unionByName(release.withColumn("valido_de", F.lit(None).cast("date")))
+        return both.repartitionByRange(*keys) if keys else both
+    visits = stop_times.select(F.col("trip_id").alias("fk_id_viagem"), F.col("stop_id").alias("fk_id_ponto"),
+                               F.col("stop_sequence").cast("int").alias("sequencia"), POSITION)
+    both = stored.withColumn("_stored", F.struct("sequencia")).unionByName(visits, allowMissingColumns=True)
+    first = F.min_by("sequencia", POSITION)
+    return dealt_by_range(both, *keys).groupBy(*keys, "_stored", "valido_de").agg(first.alias("_first")).select(
+        *keys, F.when(F.col("_stored").isNull(), F.col("_first")).otherwise(F.col("_stored.sequencia"))
+        .alias("sequencia"), "valido_de")
+
+
 def add_release(spark: SparkSession, net: Network, history_root: str, since: str) -> None:
     """Add the network of a release in force from ``since`` (``YYYY-MM-DD``).
 
@@ -62,24 +84,19 @@ def add_release(spark: SparkSession, net: Network, history_root: str, since: str
     run = store.begin()
     entries = {name: (list(row["paths"]), row["row_count"]) for name, row in current.items()}
     for table in LOAD_ORDER:
-        fields = NETWORK_SCHEMAS[table].fields
-        columns = [f.name for f in fields]
-        release = net.table(table).select(*[F.col(f.name).cast(f.dataType) for f in fields])
-        # rows of the release carry no date yet, which tells them from stored ones
-        both = store.read_or_empty(_in_force(table)).select(*columns, "valido_de").unionByName(
-            release.withColumn("valido_de", F.lit(None).cast("date")))
-        rows = both.groupBy(*columns).agg(F.min("valido_de").alias("valido_de"),
-                                          F.bool_or(F.col("valido_de").isNull()).alias("_released"))
-        if releases:
-            rows = stored_table(rows)
-            ended = rows.where("NOT _released").withColumn("valido_ate", start)
-            path, count = run.write(_ended(table), ended, SORT_KEYS.get(table))
-            paths, total = entries.get(_ended(table), ([], 0))
-            if count or not paths:
-                entries[_ended(table)] = (paths + [path], total + count)
-        path, count = run.write(_in_force(table), rows.where("_released").withColumns(
-            {"valido_de": F.coalesce("valido_de", start), "valido_ate": F.lit(None)}), SORT_KEYS.get(table))
-        entries[_in_force(table)] = ([path], count)
+        columns = NETWORK_SCHEMAS[table].names
+        in_force, ended = _in_force(table), _ended(table)
+        stored = store.read_or_empty(in_force).select(*columns, "valido_de")
+        rows = _with_stored(net, table, stored).groupBy(*columns).agg(
+            F.min("valido_de").alias("valido_de"), F.bool_or(F.col("valido_de").isNull()).alias("_released"))
+        written = run.write_parts(rows.select(
+            *columns, F.coalesce("valido_de", start).alias("valido_de"),
+            F.when(~F.col("_released"), start).alias("valido_ate"),
+            F.when(F.col("_released"), in_force).otherwise(ended).alias("parte")),
+            "parte", [in_force, ended], SORT_KEYS.get(table))
+        entries[in_force] = written[in_force]
+        paths, total = entries.get(ended, ([], 0))
+        entries[ended] = (paths + written[ended][0], total + written[ended][1])
     store.commit(run, entries, [*releases, since])
 
 

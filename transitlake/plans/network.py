@@ -27,6 +27,7 @@ from transitlake.functions.money import parse_price
 from transitlake.functions.times import clock_time
 from transitlake.operators.first_seen import keep_first
 from transitlake.operators.positional import patch_nth_row
+from transitlake.operators.ranges import dealt_by_range
 from transitlake.schema import LOAD_ORDER, NETWORK_SCHEMAS
 from transitlake.sources.feed import POSITION, Feed
 
@@ -195,6 +196,7 @@ class Network:
         self._visit_pairs = visit_pairs
         self._windows = windows
         self.feed: Feed | None = None
+        self._stop_times: Callable[[], DataFrame] | None = None
 
     @classmethod
     def from_feed(cls, spark: SparkSession, feed_dir: str, fmt: str = "parquet",
@@ -225,6 +227,7 @@ class Network:
 
         net = cls(spark, builders, trip_rows, visit_pairs, lambda: feed.table("frequencies"))
         net.feed = feed
+        net._stop_times = lambda: feed.table("stop_times", position=True)
         return net
 
     @classmethod
@@ -234,6 +237,17 @@ class Network:
             raise ValueError(f"missing network tables {missing}")
         return cls(spark, {name: (lambda df=df: df) for name, df in tables.items()})
 
+    def with_tables(self, tables: dict[str, DataFrame]) -> "Network":
+        """This network with some tables replaced."""
+        net = Network.from_tables(self.spark, self.tables() | tables)
+        if "pontos_de_parada" not in tables:
+            net._stop_times = self._stop_times
+        return net
+
+    def stop_times(self) -> DataFrame | None:
+        """The stop times, with their file order, that pontos_de_parada is built from, if there are any."""
+        return self._stop_times() if self._stop_times else None
+
     def table(self, name: str) -> DataFrame:
         if name not in self._built:
             self._built[name] = self._builders[name]()
@@ -244,9 +258,9 @@ class Network:
 
         From a feed, the stop times are dealt out by ranges of these before they are
         reduced to first visits, so that the largest table is shuffled only once."""
-        if name != "pontos_de_parada" or self.feed is None:
+        if name != "pontos_de_parada" or self._stop_times is None:
             return self.table(name)
-        return build_stop_visits(self.feed.table("stop_times", position=True).repartitionByRange("trip_id", "stop_id"))
+        return build_stop_visits(dealt_by_range(self._stop_times(), "trip_id", "stop_id"))
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in LOAD_ORDER}

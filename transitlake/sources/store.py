@@ -22,7 +22,7 @@ import datetime
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,6 +43,11 @@ def _delete_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] = NETWORK_SCHEMAS):
         self.spark = spark
@@ -85,7 +90,7 @@ class SnapshotStore:
         return self._read(self.manifest(), table)
 
     def _read(self, rows: dict, table: str) -> DataFrame:
-        if table not in rows:
+        if table not in rows or not rows[table]["paths"]:
             return self.spark.createDataFrame([], self.schemas[table])
         return self.spark.read.schema(self.schemas[table]).parquet(*rows[table]["paths"])
 
@@ -129,12 +134,12 @@ class SnapshotStore:
                 _delete_folder(self.spark, run.manifest)
                 run.manifest = None
         for run in runs:
-            for table in list(run.written):
-                if run.path(table) not in used:
-                    old = self._read({table: {"paths": [run.path(table)]}}, table).count()
-                    _delete_folder(self.spark, run.path(table))
-                    run.written.remove(table)
-                    removed[table] += old
+            for table, path in list(run.written.items()):
+                if path not in used:
+                    # a stopped job may have left no folder, and rows set aside belong to no table
+                    if table in removed and _exists(self.spark, path):
+                        removed[table] += self._read({table: {"paths": [path]}}, table).count()
+                    run.discard(table)
             if not run.written:
                 _delete_folder(self.spark, f"{self.root}/data/{run.run_id}")
         _runs_here[self.root] = [run for run in runs if run.written or run.manifest]
@@ -148,7 +153,7 @@ class StoreRun:
         self.store = store
         stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         self.run_id = f"{stamp}-{uuid.uuid4().hex[:12]}"
-        self.written: list[str] = []
+        self.written: dict[str, str] = {}
         self.manifest: str | None = None
         _runs_here.setdefault(store.root, []).append(self)
 
@@ -161,8 +166,32 @@ class StoreRun:
         With ``sort_by`` each file holds its own range of those columns, so a
         lookup by them opens few files."""
         path = self.path(table)
-        self.written.append(table)
+        self.written[table] = path
         out = df.select(*[F.col(f.name).cast(f.dataType) for f in self.store.schemas[table].fields])
         if sort_by:
             out = out.orderBy(*sort_by)
         return path, write_counted(out, path)
+
+    def write_parts(self, df: DataFrame, column: str, tables: list[str],
+                    sort_by: list[str] | None = None) -> dict[str, tuple[list[str], int]]:
+        """Write several tables with one job; ``column`` holds the table of each row.
+
+        Rows stay in the partitions they are dealt to, sorted by ``sort_by`` in each.
+        Returns the paths and number of rows per table; one without rows has no path."""
+        folder = self.path(f"{tables[0]}-parts")
+        paths = {table: f"{folder}/{column}={table}" for table in tables}
+        self.written |= paths
+        observation = Observation()
+        counts = [F.count_if(F.col(column) == table).alias(table) for table in tables]
+        (df.observe(observation, *counts).sortWithinPartitions(column, *(sort_by or []))
+         .write.mode("errorifexists").partitionBy(column).parquet(folder))
+        found = {table: int(observation.get[table]) for table in tables}
+        for table in tables:
+            if not found[table]:
+                del self.written[table]
+        return {table: ([paths[table]] if found[table] else [], found[table]) for table in tables}
+
+    def discard(self, table: str) -> None:
+        """Delete what this run wrote of a table."""
+        _delete_folder(self.store.spark, self.written[table])
+        del self.written[table]
