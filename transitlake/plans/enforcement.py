@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.plans.network import Network, build_agencies
@@ -24,29 +24,47 @@ MISSING_REFERENCE, KEY = "missing reference", "key"
 RESULT_SCHEMA = "table_name string, accepted_rows bigint, missing_reference_rows bigint, key_rows bigint"
 
 
-def _offered(net: Network, table: str) -> DataFrame:
-    """The built rows of a table with ``_id``, which tells equal rows apart and,
-    for operators, follows the feed's row order."""
-    if table == "consorcio":
-        agency = net.feed.table("agency", position=True)
-        return build_agencies(agency).withColumnRenamed(POSITION, "_id")
-    return net.table(table).withColumn("_id", F.monotonically_increasing_id())
+def _unknown(net: Network, table: str, column: str, known: DataFrame) -> DataFrame:
+    """The distinct values of a reference that name no accepted row.
 
+    They are few unless the feed is broken, so they are found and stored first:
+    joining them then moves no row of the table."""
+    if table == "pontos_de_parada":
+        rows = net.visit_pairs()
+    else:
+        rows = net.trip_rows() if table == "viagem" else net.table(table)
+    named = rows.select(F.col(column).alias("_unknown")).where("_unknown IS NOT NULL").distinct()
+    return stored_table(named.join(known, named["_unknown"] == known[known.columns[0]], "left_anti"))
 
-def _with_missing(rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+
+def _with_missing(net: Network, rows: DataFrame, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
     """``rows`` with ``_missing``: whether a reference that is not null names no accepted row."""
     missing = F.lit(False)
     for number, (child, column, parent, key) in enumerate(FOREIGN_KEYS):
         if child == table:
-            known = accepted[parent].select(F.col(key).alias(f"_known_{number}"))
-            rows = rows.join(known, rows[column] == known[f"_known_{number}"], "left")
-            missing = missing | (F.col(column).isNotNull() & F.col(f"_known_{number}").isNull())
-    return rows.withColumn("_missing", missing).select(*NETWORK_SCHEMAS[table].names, "_id", "_missing")
+            unknown = _unknown(net, table, column, accepted[parent].select(key)).toDF(f"_unknown_{number}")
+            rows = rows.join(unknown, rows[column] == unknown[f"_unknown_{number}"], "left")
+            missing = missing | F.col(f"_unknown_{number}").isNotNull()
+    return rows.withColumn("_missing", missing)
+
+
+def _judged_agencies(net: Network) -> DataFrame:
+    """The operators with ``_missing`` and ``_first``, whether they are accepted in the feed's row order."""
+    rows = stored_table(build_agencies(net.feed.table("agency", position=True)).withColumnRenamed(POSITION, "_id"))
+    first = first_of_each_agency(rows).withColumn("_first", F.lit(True))
+    return rows.join(first, "_id", "left").withColumns(
+        {"_missing": F.lit(False), "_first": F.coalesce("_first", F.lit(False))})
 
 
-def first_of_each_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``_id`` of the first row of every complete key."""
-    return rows.dropna(subset=keys).groupBy(*keys).agg(F.min("_id").alias("_id")).select("_id")
+def _judged(net: Network, table: str, accepted: dict[str, DataFrame]) -> DataFrame:
+    """The built rows of a table with ``_missing`` and ``_first``, whether they are the first of a complete key."""
+    keys, order = PRIMARY_KEYS[table], SORT_KEYS.get(table)
+    rows = _with_missing(net, net.table_to_store(table), table, accepted)
+    complete = reduce(Column.__and__, [F.col(key).isNotNull() for key in keys])
+    number = F.row_number().over(Window.partitionBy(*keys, "_missing").orderBy(*keys))
+    judged = rows.withColumn("_first", complete & (number == 1))
+    # stop visits are dealt out by their key already
+    return judged.repartitionByRange(*order) if order and order != keys else judged
 
 
 def first_of_each_agency(rows: DataFrame) -> DataFrame:
@@ -69,6 +87,11 @@ def first_of_each_agency(rows: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, accepted).select("_id")
 
 
+def _rows(spark: SparkSession, table: str, paths: list[str]) -> DataFrame:
+    schema = NETWORK_SCHEMAS[table]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def load_enforced_snapshot(spark: SparkSession, net: Network, store_root: str, quarantine_dir: str) -> DataFrame:
     """Load the network of a feed into the store, refusing rows that break a key or reference.
 
@@ -78,19 +101,24 @@ def load_enforced_snapshot(spark: SparkSession, net: Network, store_root: str, q
     store = SnapshotStore(spark, store_root)
     run, entries, accepted, counts = store.begin(), {}, {}, []
     for table in LOAD_ORDER:
-        judged = stored_table(_with_missing(_offered(net, table), table, accepted))
-        fit = judged.where("NOT _missing")
-        first = first_of_each_agency(fit) if table == "consorcio" else first_of_each_key(fit, PRIMARY_KEYS[table])
-        path, kept = run.write(table, judged.join(first, "_id", "left_semi"), SORT_KEYS.get(table))
-        entries[table] = ([path], kept)
-        accepted[table] = spark.read.schema(NETWORK_SCHEMAS[table]).parquet(path)
-        judged.join(first, "_id", "left_anti").select(
-            F.lit(table).alias("table_name"),
-            F.when(F.col("_missing"), MISSING_REFERENCE).otherwise(KEY).alias("reason"),
-            F.to_json(F.struct(*NETWORK_SCHEMAS[table].names), {"ignoreNullFields": "false"}).alias("row"),
-        ).write.mode("errorifexists").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
-        total, missing = judged.agg(F.count("*"), F.count_if("_missing")).first()
-        counts.append((table, kept, missing, total - kept - missing))
+        judged = _judged_agencies(net) if table == "consorcio" else _judged(net, table, accepted)
+        schema, orphans, clashes = NETWORK_SCHEMAS[table], f"{table}_sem_referencia", f"{table}_sem_chave"
+        parts = run.write_parts(judged.select(
+            *[F.col(f.name).cast(f.dataType) for f in schema.fields],
+            F.when(F.col("_missing"), orphans).when(F.col("_first"), table).otherwise(clashes).alias("parte")),
+            "parte", [table, orphans, clashes], SORT_KEYS.get(table))
+        entries[table] = parts[table]
+        accepted[table] = _rows(spark, table, parts[table][0])
+        reduce(DataFrame.unionByName, [
+            _rows(spark, table, parts[part][0]).select(
+                F.lit(table).alias("table_name"), F.lit(reason).alias("reason"),
+                F.to_json(F.struct(*schema.names), {"ignoreNullFields": "false"}).alias("row"))
+            for part, reason in [(orphans, MISSING_REFERENCE), (clashes, KEY)]
+        ]).write.mode("errorifexists").parquet(f"{quarantine_dir.rstrip('/')}/{table}")
+        for part in (orphans, clashes):
+            if parts[part][1]:
+                run.discard(part)
+        counts.append((table, *[parts[part][1] for part in (table, orphans, clashes)]))
     store.commit(run, entries, slices=[])
     return spark.createDataFrame(counts, RESULT_SCHEMA)
 
