@@ -31,7 +31,7 @@ def operator_feed_path(out: str, operator: int) -> str:
 
 def _needed_by(feed: Feed, table: str, column: str, owners: DataFrame, key: str, wanted: str) -> DataFrame:
     """Distinct (operator, ``wanted``) of the rows of ``table`` whose ``column`` an operator has as ``key``."""
-    rows = feed.raw(table).select(F.col(column).alias(key), F.col(wanted).alias("_wanted")).distinct()
+    rows = feed.raw(table).select(F.col(column).alias(key), F.col(wanted).alias("_wanted"))
     return rows.join(owners, key).select(OPERATOR, F.col("_wanted").alias(wanted)).where(
         F.col(wanted).isNotNull()).distinct()
 
@@ -83,7 +83,7 @@ def split_feed_by_agency(spark: SparkSession, feed: Feed, out: str) -> DataFrame
         raw = feed.raw(table)
 
         def dealt(rows: DataFrame) -> DataFrame:
-            """``rows`` once for each operator that needs them."""
+            """``rows``, which hold at least the table's key, once for each operator that needs them."""
             if table == "calendar":
                 everyone = operators.agg(F.collect_set(OPERATOR)).scalar()
                 return rows.withColumn(OPERATOR, F.explode(everyone))
@@ -94,7 +94,10 @@ def split_feed_by_agency(spark: SparkSession, feed: Feed, out: str) -> DataFrame
         path = f"{out.rstrip('/')}/{file}"
         in_order = dealt(with_position(raw, raw.columns, feed.fmt)).orderBy(OPERATOR, POSITION).drop(POSITION)
         in_order.write.partitionBy(OPERATOR).options(**write_options()).csv(path)
-        found = dealt(raw).groupBy(OPERATOR).agg(F.count("*").alias("row_count"))
+        # counted per key first, so that no more than the keys are shuffled again
+        keys = [needed[table][0]] if table in needed else []
+        found = dealt(raw.groupBy(*keys).agg(F.count("*").alias("_rows"))).groupBy(OPERATOR).agg(
+            F.sum("_rows").alias("row_count"))
         count = stored_table(operators.join(found, OPERATOR, "left").select(
             OPERATOR, F.lit(table).alias("table_name"), F.coalesce("row_count", F.lit(0)).alias("row_count")))
         # an operator without rows still gets the table's header
