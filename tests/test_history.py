@@ -5,11 +5,16 @@ All rows are made up for the tests."""
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
+from transitlake.operators import ranges
 from transitlake.plans import history, reports
 from transitlake.plans.network import Network
 from transitlake.schema import NETWORK_SCHEMAS
 
+from conftest import feed_dir
+from rows import as_multiset
+
 DATES = ["2026-01-01", "2026-02-01", "2026-03-01"]
 
 
@@ -44,3 +49,16 @@ def test_releases_are_added_in_order(spark, scratch):
     with pytest.raises(ValueError):
         history.add_release(spark, network(spark, []), scratch, "2026-01-01")
     assert history.history_periods(spark, scratch).isEmpty()
+
+
+def test_a_release_shuffles_its_stop_times_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ranges, "FEW_ROWS", 1000)  # several partitions even for a small feed
+    net = Network.from_feed(spark, feed_dir("sf0.001"))
+    visits = net.pontos_de_parada
+    stored = visits.limit(50).withColumn("valido_de", F.lit("2026-01-01").cast("date"))
+    stored.write.parquet(scratch + "/stored")
+    both = history._with_stored(net, "pontos_de_parada", spark.read.parquet(scratch + "/stored"))
+    rows = both.groupBy(*visits.columns).agg(F.bool_or(F.col("valido_de").isNull()).alias("released"))
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange rangepartitioning") == 1
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
+    assert as_multiset(rows.where("released").drop("released").collect()) == as_multiset(visits.collect())
