@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from transitlake import jobs
+from transitlake.operators import ranges
 from transitlake.plans import dashboard, enforcement, snapshot
 from transitlake.plans.network import Network
 from transitlake.schema import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, RAW_TABLES
@@ -55,6 +56,14 @@ def test_enforced_load(spark, scratch, scale):
         for reason, n in zip((enforcement.MISSING_REFERENCE, enforcement.KEY), numbers) if n}
 
 
+def test_judging_stop_visits_shuffles_them_once(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "FEW_ROWS", 1000)  # several partitions even for a small feed
+    net = Network.from_feed(spark, feed_dir("sf0.001"))
+    accepted = {"viagem": net.viagem, "pontos_de_onibus": net.pontos_de_onibus}
+    plan = enforcement._judged(net, "pontos_de_parada", accepted)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning") == 1 and "Exchange hashpartitioning" not in plan
+
+
 def test_agencies_are_accepted_in_order(spark):
     rows = [(1, "A"), (2, "A"), (2, "B"), (1, "C"), (3, "C"), (4, None), (5, None), (None, "D"), (6, "D"), (3, "E")]
     df = spark.createDataFrame([(*row, i) for i, row in enumerate(rows)],
