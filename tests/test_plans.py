@@ -111,6 +111,20 @@ def test_search_filters_visits_before_keeping_first(net):
     assert partial and "Join type: LeftSemi" in blocks[partial[0] - 1]
 
 
+@pytest.mark.parametrize("job", [lookups.itinerary])
+def test_visits_are_filtered_first_even_if_trips_are_too_many_to_broadcast(spark, net, job):
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        blocks = nodes(plan_text(job(net)))
+    finally:
+        spark.conf.set(broadcast, before)
+    # the narrowed trips come out of the join in the two steps below the aggregate
+    partial = next(i for i, b in blocks.items() if "partial_min_by" in b)
+    assert any("Join type: LeftSemi" in blocks[i] for i in (partial - 1, partial - 2))
+
+
 @pytest.mark.parametrize("job", [lookups.timetable, lookups.first_trips])
 def test_windows_are_reduced_to_the_trips_before_the_join(net, job):
     text = plan_text(job(net))

@@ -63,9 +63,7 @@ def itinerary(net: Network, number: str = DEFAULT_NUMBER, direction: int = 0,
     """Distinct (stop name, position) over all trips of that number and
     direction, by position then name.  One position may carry several names.
     With ``limit`` only the first rows in that order."""
-    trip_ids = trips_of_number(net, number, direction).select("id_viagem").distinct()
-    visits = net.pontos_de_parada.join(
-        trip_ids, net.pontos_de_parada["fk_id_viagem"] == trip_ids["id_viagem"], "left_semi")
+    visits = net.visits_of(trips_of_number(net, number, direction))
     stops = net.pontos_de_onibus.select("id_ponto", "nome_ponto")
     named = visits.join(stops, visits["fk_id_ponto"] == stops["id_ponto"])
     result = named.select("nome_ponto", "sequencia").distinct().orderBy(

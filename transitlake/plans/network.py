@@ -285,6 +285,19 @@ class Network:
         windows = windows.join(ids, windows["trip_id"] == ids["_kept_trip"], "left_semi")
         return with_windows(kept, windows)
 
+    def visits_of(self, trips: DataFrame) -> DataFrame:
+        """pontos_de_parada's rows for the trips of ``trips`` (``id_viagem``).
+
+        From a feed, the stop times are narrowed before they are reduced to first
+        visits, however many trips there are: reducing all of them takes memory in
+        proportion to the whole feed."""
+        ids = trips.select(F.col("id_viagem").alias("_kept_trip")).distinct()
+        stop_times = self.stop_times()
+        if stop_times is None:
+            visits = self.table("pontos_de_parada")
+            return visits.join(ids, visits["fk_id_viagem"] == ids["_kept_trip"], "left_semi")
+        return build_stop_visits(stop_times.join(ids, stop_times["trip_id"] == ids["_kept_trip"], "left_semi"))
+
     def visit_pairs(self) -> DataFrame:
         if self._visit_pairs is not None:
             return self._visit_pairs()
