@@ -111,7 +111,7 @@ def test_search_filters_visits_before_keeping_first(net):
     assert partial and "Join type: LeftSemi" in blocks[partial[0] - 1]
 
 
-@pytest.mark.parametrize("job", [lookups.itinerary])
+@pytest.mark.parametrize("job", [lookups.itinerary, lookups.itinerary_search])
 def test_visits_are_filtered_first_even_if_trips_are_too_many_to_broadcast(spark, net, job):
     broadcast = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(broadcast)

@@ -87,9 +87,7 @@ def itinerary_search(net: Network, number: str = DEFAULT_NUMBER) -> DataFrame:
     ids = line_ids_with_number(net, number)
     trips = net.trip_rows().join(ids, F.col("fk_id_linha") == ids["id_linha"], "left_semi")
     trips = trips.join(directions, "sentido", "left_semi").select("id_viagem", "sentido").distinct()
-    ids = trips.select(F.col("id_viagem").alias("_trip")).distinct()
-    # narrowed first, so that only these trips' visits are reduced to first ones
-    visits = net.pontos_de_parada.join(ids, F.col("fk_id_viagem") == ids["_trip"], "left_semi")
+    visits = net.visits_of(trips)
     visits = visits.join(trips, visits["fk_id_viagem"] == trips["id_viagem"])
     stops = net.pontos_de_onibus.select("id_ponto", "nome_ponto")
     named = visits.join(stops, visits["fk_id_ponto"] == stops["id_ponto"])
