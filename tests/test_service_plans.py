@@ -6,12 +6,14 @@ import heapq
 import math
 import os
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from transitlake import jobs
+from transitlake.operators import ranges
 from transitlake.plans import nearest, releases
 from transitlake.plans.network import Network
 from transitlake.session import bucketed_table
@@ -134,3 +136,13 @@ def test_bucketed_tables_are_not_shuffled_again(spark):
         assert dict(largest.collect()) == {k: max(range(k, 100, 7)) for k in range(7)}
         name = table.inputFiles() and [t.name for t in spark.catalog.listTables() if t.name.startswith("transitlake_")]
     assert name and not any(spark.catalog.tableExists(n) for n in name)
+
+
+def test_releases_are_compared_with_a_bounded_number_of_rows_in_each_task(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "MOST_ROWS", 100)
+    earlier = spark.range(1000).selectExpr("id AS id_ponto", "'Centro' AS nome_ponto")
+    later = earlier.selectExpr("id_ponto + 1 AS id_ponto", "IF(id_ponto = 6, 'Porto', nome_ponto) AS nome_ponto")
+    changes = releases.changed_ids(earlier, later, "id_ponto")
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"rangepartitioning\(id_ponto#\d+L ASC NULLS FIRST, 20\)", plan) and plan.count("Exchange ") == 1
+    assert sorted(map(tuple, changes.collect())) == [(0, "removed"), (7, "changed"), (1000, "added")]

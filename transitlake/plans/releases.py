@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.operators.ranges import dealt_by_range
+
 COMPARED = {"linha": "id_linha", "viagem": "id_viagem", "pontos_de_onibus": "id_ponto"}
 """Compared tables and the id that their rows are matched by."""
 
@@ -19,9 +21,10 @@ def changed_ids(earlier: DataFrame, later: DataFrame, key: str) -> DataFrame:
     Equal rows of both releases fall together in one aggregate over all columns
     (null equal to null), which notes the releases that have them; a second one
     per id then sees whether any row is missing on a side.  Neither order nor
-    repeats matter, and no row is joined with another."""
+    repeats matter, and no row is joined with another.  Both aggregates run where
+    the rows are dealt to, a bounded number in each task."""
     sides = earlier.withColumn("_side", F.lit(EARLIER)).unionByName(later.withColumn("_side", F.lit(LATER)))
-    rows = sides.groupBy(*earlier.columns).agg(F.bit_or("_side").alias("_sides"))
+    rows = dealt_by_range(sides, key).groupBy(*earlier.columns).agg(F.bit_or("_side").alias("_sides"))
     ids = rows.groupBy(F.col(key).alias("id")).agg(
         F.bit_or("_sides").alias("_any"), F.bit_and("_sides").alias("_every"))
     both = EARLIER | LATER
